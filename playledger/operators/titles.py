@@ -16,8 +16,12 @@ from pyspark.sql import functions as F
 
 
 def rank_titles(titles: DataFrame) -> DataFrame:
-    """Number each track's title rows 1.. in ascending title order, nulls first (``rn``)."""
-    order = Window.partitionBy("track_id").orderBy(F.asc_nulls_first("track_title"))
+    """Number each track's title rows 1.. in ascending title order, nulls first (``rn``).
+
+    Rows with equal titles take consecutive numbers; the artist name breaks
+    such ties so that numbering is repeatable.
+    """
+    order = Window.partitionBy("track_id").orderBy(F.asc_nulls_first("track_title"), F.asc_nulls_first("artist_name"))
     return titles.select("track_id", "track_title", "artist_name", F.row_number().over(order).alias("rn"))
 
 
@@ -35,20 +39,31 @@ def chosen_titles(titles: DataFrame) -> DataFrame:
     return agg.select("track_id", F.when(F.col("null_rows") == 0, F.col("smallest")).alias("track_title"))
 
 
-_SPACE_RUN = re.compile(r"[ \t\n\r\f\v]+")
-
-
 def canonical_title(title: str | None) -> str | None:
     """Title with white-space runs collapsed to one space, trimmed, NFC-normalised, lower-cased."""
     if title is None:
         return None
-    collapsed = _SPACE_RUN.sub(" ", title).strip(" ")
+    collapsed = re.sub(r"[ \t\n\r\f\v]+", " ", title).strip(" ")
     return unicodedata.normalize("NFC", collapsed).lower()
 
 
-@F.pandas_udf("string")
-def canonical_title_udf(titles: pd.Series) -> pd.Series:
-    return titles.map(canonical_title, na_action="ignore")
+def _canonical_title_udf():
+    """A vectorised UDF applying ``canonical_title``.
+
+    Built inside a function so that it is shipped to Python workers by value
+    and needs only the standard library there, not this package.
+    """
+
+    def canonical(titles: pd.Series) -> pd.Series:
+        import re as re_
+        import unicodedata as ud
+
+        def one(title: str) -> str:
+            return ud.normalize("NFC", re_.sub(r"[ \t\n\r\f\v]+", " ", title).strip(" ")).lower()
+
+        return titles.map(one, na_action="ignore")
+
+    return F.pandas_udf(canonical, "string")
 
 
 def title_conflicts(titles: DataFrame) -> DataFrame:
@@ -58,7 +73,7 @@ def title_conflicts(titles: DataFrame) -> DataFrame:
     needed for Unicode NFC; everything else stays in Spark expressions.
     """
     distinct = titles.where(F.col("track_title").isNotNull()).select("track_id", "track_title").distinct()
-    counted = distinct.withColumn("canonical", canonical_title_udf("track_title")).groupBy("track_id").agg(
+    counted = distinct.withColumn("canonical", _canonical_title_udf()("track_title")).groupBy("track_id").agg(
         F.count(F.lit(1)).alias("titles"),
         F.countDistinct("canonical").alias("variants"),
     )
