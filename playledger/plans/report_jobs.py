@@ -226,3 +226,19 @@ WITH {q.ALL_STAGES}
 SELECT * FROM report
 WHERE week_start BETWEEN DATE '2024-10-28' AND DATE '2025-01-27' AND rightsholder_id = 3300000001
 """
+
+
+def backfill_restart(
+    spark: SparkSession,
+    root: str,
+    start: str = EXAMPLE_RANGE_START,
+    end: str = EXAMPLE_RANGE_END,
+    out: str | None = None,
+) -> DataFrame:
+    """Resume an interrupted backfill stored under ``out``.
+
+    Ready weeks whose five outputs are not all recorded as finished are
+    recomputed in all five outputs; finished weeks are kept.  Returns the
+    stored report over the range, with ``week_start``.
+    """
+    return runs.backfill_restart(spark, load_inputs(spark, root), start, end, output_root(spark, out))
