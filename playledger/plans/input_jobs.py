@@ -149,14 +149,14 @@ WHERE f.n IS NOT NULL OR t.created_at > TIMESTAMPTZ '2025-01-20 00:00:00+00'
 def listen_row_quarantine(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Set aside play rows that can never count, each with its reason.
 
-    Writes the flagged rows to ``<out>/listen_quarantine`` and the passed rows,
-    unchanged, to ``<out>/listen_events_checked`` (both partitioned by shard
-    day); returns the flagged rows as stored.
+    Writes the flagged rows to ``<out>/listen_quarantine`` (partitioned by
+    shard day) and returns them as stored.  The passed rows are not copied:
+    ``playledger.operators.quality.quarantine_listens`` hands them on
+    unchanged as a lazy frame for the next step.
     """
     out = output_root(spark, out)
-    passed, flagged = quality.quarantine_listens(read_table(spark, root, LISTEN_EVENTS))
+    _, flagged = quality.quarantine_listens(read_table(spark, root, LISTEN_EVENTS))
     flagged.write.mode("overwrite").partitionBy("shard_date").parquet(output_path(out, "listen_quarantine"))
-    passed.write.mode("overwrite").partitionBy("shard_date").parquet(output_path(out, "listen_events_checked"))
     stored = spark.read.parquet(output_path(out, "listen_quarantine"))
     return stored.select(*quality.LISTEN_COLUMNS, "reason")
 

@@ -17,33 +17,36 @@ from playledger import config, schemas
 from playledger.functions.calendar import RunWeek, parse_run_date, utc_instant, week_start, weeks_touching
 from playledger.plans import stages as st
 from playledger.sources.payouts import payout_table_exists, ready_weeks
-from playledger.sources.store import finished_outputs, output_root, read_output, write_weeks
+from playledger.sources.store import finished_outputs, output_root, read_output, record, write_weeks
 from playledger.sources.tables import Inputs, load_inputs
 
 
 def run_weeks(spark: SparkSession, inputs: Inputs, out: str, weeks: list[dt.date], upto: int = 5) -> None:
-    """Compute and store stages 1..``upto`` for ``weeks``, replacing those weeks only."""
+    """Compute and store stages 1..``upto`` for ``weeks``, replacing those weeks only.
+
+    The manifest marks the weeks' outputs as started before the first write
+    and as finished after the last one, so a run stopped anywhere in between
+    leaves its weeks recognisably unfinished.
+    """
     weeks = sorted(set(weeks))
     if not weeks:
         return
-    names = config.STAGE_OUTPUTS
-    write_weeks(st.weekly_plays(inputs.listens, weeks), out, names[0], weeks)
-    if upto < 2:
-        return
-    plays = read_output(spark, out, names[0], weeks)
-    write_weeks(st.plays_by_holder(plays, inputs.rights, weeks), out, names[1], weeks)
-    if upto < 3:
-        return
-    by_holder = read_output(spark, out, names[1], weeks)
-    write_weeks(st.titled_plays(by_holder, inputs.titles), out, names[2], weeks)
-    if upto < 4:
-        return
-    titled = read_output(spark, out, names[2], weeks)
-    write_weeks(st.holder_payouts(titled, inputs.payouts, weeks), out, names[3], weeks)
-    if upto < 5:
-        return
-    totals = read_output(spark, out, names[3], weeks)
-    write_weeks(st.weekly_report(titled, totals), out, names[4], weeks)
+    names = list(config.STAGE_OUTPUTS[:upto])
+    record(spark, out, names, weeks, "started")
+    write_weeks(st.weekly_plays(inputs.listens, weeks), out, names[0], weeks, manifest=False)
+    if upto >= 2:
+        plays = read_output(spark, out, names[0], weeks)
+        write_weeks(st.plays_by_holder(plays, inputs.rights, weeks), out, names[1], weeks, manifest=False)
+    if upto >= 3:
+        by_holder = read_output(spark, out, names[1], weeks)
+        write_weeks(st.titled_plays(by_holder, inputs.titles), out, names[2], weeks, manifest=False)
+    if upto >= 4:
+        titled = read_output(spark, out, names[2], weeks)
+        write_weeks(st.holder_payouts(titled, inputs.payouts, weeks), out, names[3], weeks, manifest=False)
+    if upto >= 5:
+        totals = read_output(spark, out, names[3], weeks)
+        write_weeks(st.weekly_report(titled, totals), out, names[4], weeks, manifest=False)
+    record(spark, out, names, weeks, "finished")
 
 
 def empty_report(spark: SparkSession, with_week: bool = False) -> DataFrame:
@@ -122,7 +125,7 @@ def last_refresh(spark: SparkSession, out: str) -> dt.datetime | None:
     """The input-read time of the last successful refresh recorded under ``out``."""
     from playledger.sources.store import _read_or_none, output_path
 
-    frame = _read_or_none(spark, output_path(out, REFRESH_STATE))
+    frame = _read_or_none(spark, output_path(out, REFRESH_STATE), "read_at timestamp_ntz")
     if frame is None:
         return None
     row = frame.agg(F.max("read_at").alias("t")).first()

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from playledger import schemas
 
 MANIFEST = "_manifest"
+MANIFEST_SCHEMA = "output string, week_start date, state string, stamp bigint"
 _WEEK_DIR = re.compile(r"/week_start=(\d{4}-\d{2}-\d{2})/")
 
 
@@ -57,9 +58,14 @@ def output_path(out: str, name: str) -> str:
     return f"{out.rstrip('/')}/{name}"
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+def _read_or_none(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
+    """The dataset at ``path``, or None when nothing was written there yet.
+
+    With a schema no file is opened; without one the schema is inferred.
+    """
     try:
-        return spark.read.parquet(path)
+        reader = spark.read if schema is None else spark.read.schema(schema)
+        return reader.parquet(path)
     except AnalysisException as err:
         if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
             return None
@@ -68,7 +74,7 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
 
 def stored_weeks(spark: SparkSession, out: str, name: str) -> set[dt.date]:
     """Weeks that have a folder in a stored output (from the file listing only)."""
-    frame = _read_or_none(spark, output_path(out, name))
+    frame = _read_or_none(spark, output_path(out, name), schemas.OUTPUTS[name])
     if frame is None:
         return set()
     found = set()
@@ -82,9 +88,7 @@ def stored_weeks(spark: SparkSession, out: str, name: str) -> set[dt.date]:
 def read_output(spark: SparkSession, out: str, name: str, weeks: list[dt.date] | None = None) -> DataFrame:
     """A stored output with ``week_start`` first; only ``weeks`` when given (partition-pruned)."""
     schema = schemas.OUTPUTS[name]
-    frame = None if _read_or_none(spark, output_path(out, name)) is None else (
-        spark.read.schema(schema).parquet(output_path(out, name))
-    )
+    frame = _read_or_none(spark, output_path(out, name), schema)
     if frame is None:
         frame = spark.createDataFrame([], schema)
     frame = frame.select(*schema.fieldNames())
@@ -93,10 +97,12 @@ def read_output(spark: SparkSession, out: str, name: str, weeks: list[dt.date] |
     return frame
 
 
-def write_weeks(df: DataFrame, out: str, name: str, weeks: list[dt.date]) -> None:
+def write_weeks(df: DataFrame, out: str, name: str, weeks: list[dt.date], manifest: bool = True) -> None:
     """Replace exactly ``weeks`` of stored output ``name`` with ``df``'s rows for them.
 
-    ``df`` carries ``week_start``.  If it reads the very weeks it replaces,
+    ``df`` carries ``week_start``.  With ``manifest=False`` the caller
+    records the manifest states itself (a run records all its outputs at
+    once).  If it reads the very weeks it replaces,
     it is checkpointed first (to the shared checkpoint folder) so that
     clearing a week cannot pull rows from under it.  The manifest first marks the weeks as
     being written; each target week that is already stored is overwritten
@@ -111,13 +117,15 @@ def write_weeks(df: DataFrame, out: str, name: str, weeks: list[dt.date]) -> Non
     stored = stored_weeks(spark, out, name) & set(weeks)
     if stored and _reads_weeks(df, path, stored):
         df = df.checkpoint()
-    record(spark, out, name, weeks, "started")
+    if manifest:
+        record(spark, out, [name], weeks, "started")
     empty = spark.createDataFrame([], schema).drop("week_start")
     for week in sorted(stored):
         empty.write.mode("overwrite").parquet(f"{path}/week_start={week.isoformat()}")
     target = df.where(F.col("week_start").isin(list(weeks))).select("week_start", *columns)
     target.write.mode("append").partitionBy("week_start").parquet(path)
-    record(spark, out, name, weeks, "finished")
+    if manifest:
+        record(spark, out, [name], weeks, "finished")
 
 
 def _plain(path: str) -> str:
@@ -131,14 +139,14 @@ def _reads_weeks(df: DataFrame, path: str, weeks: set[dt.date]) -> bool:
     return any(any(_plain(f).startswith(p) for p in prefixes) for f in df.inputFiles())
 
 
-def record(spark: SparkSession, out: str, name: str, weeks: list[dt.date], state: str) -> None:
-    """Append manifest rows: output ``name`` entered ``state`` for ``weeks``."""
-    if not weeks:
+def record(spark: SparkSession, out: str, names: list[str], weeks: list[dt.date], state: str) -> None:
+    """Append manifest rows: each output in ``names`` entered ``state`` for ``weeks``."""
+    if not weeks or not names:
         return
     stamp = time.time_ns()
-    rows = [(name, w, state, stamp) for w in weeks]
+    rows = [(name, w, state, stamp) for name in names for w in weeks]
     (
-        spark.createDataFrame(rows, "output string, week_start date, state string, stamp bigint")
+        spark.createDataFrame(rows, MANIFEST_SCHEMA)
         .coalesce(1)
         .write.mode("append")
         .parquet(output_path(out, MANIFEST))
@@ -147,7 +155,7 @@ def record(spark: SparkSession, out: str, name: str, weeks: list[dt.date], state
 
 def finished_outputs(spark: SparkSession, out: str) -> dict[dt.date, set[str]]:
     """For each week, the outputs whose latest write finished, from the manifest."""
-    frame = _read_or_none(spark, output_path(out, MANIFEST))
+    frame = _read_or_none(spark, output_path(out, MANIFEST), MANIFEST_SCHEMA)
     if frame is None:
         return {}
     latest = frame.groupBy("week_start", "output").agg(F.max_by("state", "stamp").alias("state"))

@@ -98,7 +98,7 @@ def test_interrupted_rewrite_is_not_taken_as_finished(spark, inputs, tmp_path):
     runs.run_weeks(spark, inputs, out, [WEEK])
     from playledger.sources.store import record
 
-    record(spark, out, config.WEEKLY_REPORTING, [WEEK], "started")
+    record(spark, out, [config.WEEKLY_REPORTING], [WEEK], "started")
     assert runs.unfinished_weeks(spark, out, [WEEK]) == [WEEK]
 
 
