@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playledger.config import PRICE_BROADCAST_ROWS
+
 WEEK_HOLDER = ["week_start", "rightsholder_id"]
 
 
@@ -44,15 +46,19 @@ def holder_totals(titled: DataFrame, payouts: DataFrame) -> DataFrame:
     )
 
 
-def price_titled(titled: DataFrame, totals: DataFrame) -> DataFrame:
+def price_titled(titled: DataFrame, totals: DataFrame, totals_bound: int | None = None) -> DataFrame:
     """Stage 5 per week: each titled row once per price of its holder, as report columns.
 
-    ``totals`` holds one row per holder and amount, a few rows per key, so
-    after adaptive execution measures it the join is usually a broadcast; a
-    holder owning a large share of tracks is otherwise split by the adaptive
-    skew-join handling of the sort-merge join.
+    ``totals`` holds one row per holder and amount.  When ``totals_bound``,
+    a proven upper bound on its rows, is at most ``PRICE_BROADCAST_ROWS``
+    it is broadcast, so the titled rows are priced where they are and a
+    holder owning a large share of tracks never gathers in one task.
+    Otherwise the join is left to Spark (sort-merge, with adaptive
+    skew-join splitting).
     """
     t = titled.alias("t")
+    if totals_bound is not None and totals_bound <= PRICE_BROADCAST_ROWS:
+        totals = F.broadcast(totals)
     p = totals.alias("p")
     joined = t.join(
         p, (F.col("t.week_start") == F.col("p.week_start")) & (F.col("t.rightsholder_id") == F.col("p.rightsholder_id"))

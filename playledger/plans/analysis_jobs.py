@@ -1,7 +1,7 @@
 """Audit and chart jobs over every week of the data.
 
 Each job takes a Spark session and the folder holding the input tables;
-reference queries (``*_SQL``) sit beside them, written play by play.
+beside each job, ``*_SQL`` states its expected rows in plain SQL, play by play.
 """
 
 from __future__ import annotations
@@ -280,3 +280,28 @@ FROM weekly w LEFT JOIN weekly p ON p.week_start = w.week_start - 7 AND p.rights
 def approx_listeners_per_track_week(spark: SparkSession, root: str) -> DataFrame:
     """Estimated distinct listeners and exact plays per week and track, in one pass."""
     return charts.approx_listeners_per_track_week(load_inputs(spark, root))
+
+
+def late_arrival_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Qualifying plays per shard week by days between event day and shard day."""
+    return charts.late_arrival_profile(load_inputs(spark, root))
+
+
+LATE_ARRIVAL_PROFILE_SQL = f"""
+WITH {q.QUALIFYING}
+SELECT week_start, CAST(shard_date - event_date AS INTEGER) AS lag_days, CAST(count(*) AS BIGINT) AS plays
+FROM qualifying GROUP BY 1, 2
+"""
+
+
+def platform_country_plays(spark: SparkSession, root: str) -> DataFrame:
+    """Qualifying plays per week, tidied platform and country."""
+    return charts.platform_country_plays(load_inputs(spark, root))
+
+
+PLATFORM_COUNTRY_PLAYS_SQL = f"""
+WITH {q.QUALIFYING}
+SELECT week_start, nullif(lower(trim(platform)), '') AS platform, nullif(upper(trim(country)), '') AS country,
+       CAST(count(*) AS BIGINT) AS plays
+FROM qualifying GROUP BY 1, 2, 3
+"""

@@ -202,14 +202,11 @@ def dropped_plays_summary(inputs: Inputs, minimum: int = MIN_DURATION_SECONDS) -
         "qualifying", F.col("shard_rows") - F.col("no_event_time") - F.col("other_week") - F.col("too_short")
     )
 
-    days = _days(inputs).alias("d")
-    r = usable_rights(inputs.rights).alias("r")
-    cond = (F.col("d.track_id") == F.col("r.track_id")) & F.col("d.event_date").between(
-        F.col("r.valid_from"), F.col("r.valid_to")
+    credited = credit_play_days(_days(inputs), inputs.rights, how="left")
+    no_owner = (
+        credited.where(~F.col("owned")).groupBy("week_start").agg(F.sum("plays").cast("bigint").alias("no_owner"))
     )
-    no_owner = days.join(r, cond, "left_anti").groupBy("week_start").agg(F.sum("plays").cast("bigint").alias("no_owner"))
-
-    pairs = credit_play_days(_days(inputs), inputs.rights)
+    pairs = credited.where(F.col("owned"))
     titled = _titled_tracks(inputs).withColumn("titled", F.lit(True))
     ready = _ready(inputs).withColumn("ready", F.lit(True))
     paid = inputs.payouts.where(F.col("rightsholder_id").isNotNull()).select(*WEEK_HOLDER).distinct().withColumn(

@@ -1,7 +1,7 @@
 """Catalogue jobs: ownership periods and track titles.
 
 Each job takes a Spark session and the folder holding the input tables;
-reference queries (``*_SQL``) sit beside them.
+beside each job, ``*_SQL`` states its expected rows in plain SQL.
 """
 
 from __future__ import annotations

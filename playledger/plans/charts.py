@@ -108,3 +108,31 @@ def restatement_diff(before: DataFrame, after: DataFrame) -> DataFrame:
         F.when(F.col("_delta") > 0, "removed").otherwise("added").alias("change"),
         F.abs("_delta").cast("bigint").alias("copies"),
     )
+
+
+def late_arrival_profile(inputs: Inputs) -> DataFrame:
+    """Qualifying plays per shard week by how many days after their UTC event day they arrived.
+
+    Shows how long after a week closes its plays keep arriving, which is how
+    long the daily refresh must keep recomputing that week.
+    """
+    plays = qualifying_plays(inputs.listens)
+    return plays.groupBy(
+        "week_start", F.datediff("shard_date", "event_date").cast("int").alias("lag_days")
+    ).agg(F.count(F.lit(1)).alias("plays"))
+
+
+def platform_country_plays(inputs: Inputs) -> DataFrame:
+    """Qualifying plays per week, client platform and country, with both free-text columns tidied.
+
+    Platform is trimmed and lower-cased, country trimmed and upper-cased;
+    empty text reads as null.
+    """
+    def tidy(column: str, case) -> F.Column:
+        text = case(F.trim(F.col(column)))
+        return F.when(text != "", text)
+
+    plays = qualifying_plays(inputs.listens)
+    return plays.groupBy(
+        "week_start", tidy("platform", F.lower).alias("platform"), tidy("country", F.upper).alias("country")
+    ).agg(F.count(F.lit(1)).alias("plays"))

@@ -2,7 +2,7 @@
 
 Each job takes a Spark session and the folder holding the input tables;
 jobs that store outputs take ``out`` (default: a fresh folder under the
-shared checkpoint folder).  Reference queries (``*_SQL``) sit beside them.
+shared checkpoint folder).  Beside each job, ``*_SQL`` states its expected rows in plain SQL.
 """
 
 from __future__ import annotations

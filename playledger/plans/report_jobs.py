@@ -3,8 +3,8 @@
 Every job takes a Spark session and the folder holding the input tables.
 Jobs that store outputs take ``out``, the root of the stored outputs; when
 it is omitted they write to a fresh folder under the shared checkpoint
-folder.  Each job has a reference query beside it (``*_SQL``), written play
-by play in plain SQL, used by the tests.
+folder.  Beside each job, ``*_SQL`` states its expected rows in plain SQL, play
+by play; the tests run it and compare.
 """
 
 from __future__ import annotations

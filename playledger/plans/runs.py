@@ -45,7 +45,8 @@ def run_weeks(spark: SparkSession, inputs: Inputs, out: str, weeks: list[dt.date
         write_weeks(st.holder_payouts(titled, inputs.payouts, weeks), out, names[3], weeks, manifest=False)
     if upto >= 5:
         totals = read_output(spark, out, names[3], weeks)
-        write_weeks(st.weekly_report(titled, totals), out, names[4], weeks, manifest=False)
+        bound = st.payout_rows_bound(inputs.payouts, weeks)
+        write_weeks(st.weekly_report(titled, totals, bound), out, names[4], weeks, manifest=False)
     record(spark, out, names, weeks, "finished")
 
 

@@ -1,6 +1,6 @@
-"""Shared SQL fragments for the reference queries kept beside each job.
+"""Shared SQL fragments for the expected-rows statements kept beside each job.
 
-The reference queries state, in plain SQL over the input tables (DuckDB
+Those statements say, in plain SQL over the input tables (DuckDB
 dialect), what a job returns; the tests run them and compare.  They compute
 everything play by play, the straightforward way, so they check the jobs'
 pre-aggregated plans independently.

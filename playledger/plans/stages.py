@@ -64,9 +64,19 @@ def holder_payouts(titled: DataFrame, payouts: DataFrame, weeks: list[dt.date] |
     return holder_totals(titled, payouts)
 
 
-def weekly_report(titled: DataFrame, totals: DataFrame) -> DataFrame:
+def payout_rows_bound(payouts: DataFrame, weeks: list[dt.date] | None = None) -> int:
+    """Payout rows of ``weeks`` (all weeks when None): an upper bound on stage 4's rows.
+
+    A count over the small payout table, filtered on its week column.
+    """
+    if weeks:
+        payouts = payouts.where(F.col("week_start").isin(list(weeks)))
+    return payouts.count()
+
+
+def weekly_report(titled: DataFrame, totals: DataFrame, totals_bound: int | None = None) -> DataFrame:
     """Stage 5: the report rows, with ``week_start`` first."""
-    return price_titled(titled, totals)
+    return price_titled(titled, totals, totals_bound)
 
 
 @dataclass(frozen=True)
@@ -86,5 +96,5 @@ def compute_stages(inputs: Inputs, weeks: list[dt.date] | None, minimum: int = M
     by_holder = plays_by_holder(plays, inputs.rights, weeks)
     titled = titled_plays(by_holder, inputs.titles)
     totals = holder_payouts(titled, inputs.payouts, weeks)
-    report = weekly_report(titled, totals)
+    report = weekly_report(titled, totals, payout_rows_bound(inputs.payouts, weeks))
     return Stages(plays, by_holder, titled, totals, report)

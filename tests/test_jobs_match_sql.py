@@ -1,4 +1,4 @@
-"""Every job that has a reference query returns exactly that query's rows."""
+"""Every job with an expected-rows SQL statement returns exactly that statement's rows."""
 
 from __future__ import annotations
 
@@ -20,7 +20,7 @@ def _pairs():
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("module, name", list(_pairs()))
-def test_job_matches_reference_sql(spark, data_dir, duck_views, folder, module, name):
+def test_job_matches_its_sql(spark, data_dir, duck_views, folder, module, name):
     root = f"{data_dir}/{folder}"
     job = getattr(module, name)
     got = job(spark, root)
@@ -28,7 +28,7 @@ def test_job_matches_reference_sql(spark, data_dir, duck_views, folder, module,
     assert rows_of(got) == expected
 
 
-def test_every_job_has_a_reference_or_a_dedicated_test():
+def test_every_job_has_sql_or_a_dedicated_test():
     without = {
         name
         for module in MODULES
