@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playledger.config import PRICE_BROADCAST_ROWS
+from playledger.functions.calendar import week_end_key, week_start_key
 
 WEEK_HOLDER = ["week_start", "rightsholder_id"]
 
@@ -63,13 +64,28 @@ def price_titled(titled: DataFrame, totals: DataFrame, totals_bound: int | None
     joined = t.join(
         p, (F.col("t.week_start") == F.col("p.week_start")) & (F.col("t.rightsholder_id") == F.col("p.rightsholder_id"))
     )
-    return joined.select(
-        F.col("t.week_start").alias("week_start"),
-        F.date_format(F.col("t.week_start"), "yyyyMMdd").alias("reporting_period_start_date"),
-        F.date_format(F.date_add(F.col("t.week_start"), 6), "yyyyMMdd").alias("reporting_period_end_date"),
-        F.col("t.track_id").alias("track_id"),
-        F.col("t.track_title").alias("track_title"),
-        F.col("t.rightsholder_id").alias("rightsholder_id"),
-        F.col("t.track_count_per_rightsholder").alias("total_plays"),
-        F.col("p.per_track_payout").alias("unit_price"),
+    return project_report(
+        joined.select(
+            F.col("t.week_start").alias("week_start"),
+            F.col("t.track_id").alias("track_id"),
+            F.col("t.track_title").alias("track_title"),
+            F.col("t.rightsholder_id").alias("rightsholder_id"),
+            F.col("t.track_count_per_rightsholder").alias("track_count_per_rightsholder"),
+            F.col("p.per_track_payout").alias("per_track_payout"),
+        )
+    )
+
+
+def project_report(priced: DataFrame) -> DataFrame:
+    """Report columns: the week's start and end (Sunday) keys as ``yyyymmdd`` text, the track,
+    its title and holder, its plays as ``total_plays`` and the price as ``unit_price``."""
+    return priced.select(
+        "week_start",
+        week_start_key("week_start").alias("reporting_period_start_date"),
+        week_end_key("week_start").alias("reporting_period_end_date"),
+        "track_id",
+        "track_title",
+        "rightsholder_id",
+        F.col("track_count_per_rightsholder").alias("total_plays"),
+        F.col("per_track_payout").alias("unit_price"),
     )

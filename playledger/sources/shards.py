@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,8 +12,8 @@ from playledger import schemas
 from playledger.functions.calendar import RunWeek
 
 # A shard folder is named ``listen_`` followed by its day as yyyymmdd.
-SHARD_FOLDER_GLOB = "listen_[0-9][0-9][0-9][0-9][0-9][0-9][0-9][0-9]"
-SHARD_FOLDER_PATTERN = r"/listen_([0-9]{8})/"
+SHARD_PREFIX = "listen_"
+_EIGHT_DIGITS = "[0-9]" * 8
 
 
 def scan_week_shards(listens: DataFrame, ds: str) -> DataFrame:
@@ -26,17 +27,18 @@ def scan_week_shards(listens: DataFrame, ds: str) -> DataFrame:
     return listens.where(F.col("shard_date").between(F.lit(week.monday), F.lit(week.sunday)))
 
 
-def read_shard_folders(spark: SparkSession, root: str) -> DataFrame:
-    """Read every ``listen_yyyymmdd`` folder under ``root`` as one relation.
+def read_shard_folders(spark: SparkSession, root: str, prefix: str = SHARD_PREFIX) -> DataFrame:
+    """Read every ``<prefix>yyyymmdd`` folder under ``root`` as one relation.
 
     Files are read with the declared shard schema (no inference, so columns
     missing from older shards read as null) and ``shard_date`` is recovered
     from each file's folder name.  Other folders are ignored; a root without
     any shard folder raises.
     """
-    pattern = f"{root.rstrip('/')}/{SHARD_FOLDER_GLOB}"
+    pattern = f"{root.rstrip('/')}/{prefix}{_EIGHT_DIGITS}"
     shards = spark.read.schema(schemas.LISTEN_SHARD).parquet(pattern)
-    day = F.to_date(F.regexp_extract(F.col("_metadata.file_path"), SHARD_FOLDER_PATTERN, 1), "yyyyMMdd")
+    name = "/" + re.escape(prefix) + "([0-9]{8})/"
+    day = F.to_date(F.regexp_extract(F.col("_metadata.file_path"), name, 1), "yyyyMMdd")
     return shards.select(*[day.alias(c) if c == "shard_date" else F.col(c) for c in schemas.LISTEN_EVENTS.fieldNames()])
 
 

@@ -135,3 +135,25 @@ def test_payout_gate(spark, inputs):
     assert gate[EMPTY_TABLE_WEEK].ready and gate[EMPTY_TABLE_WEEK].payout_rows == 0
     outside = po.payout_gate(spark, inputs.payouts, inputs.payout_tables, "2030-01-01", "2030-01-02").collect()
     assert [(r.ready, r.payout_rows) for r in outside] == [(False, 0)]
+
+
+def test_changed_dimensions_restate_a_rerun_week(spark, inputs, tmp_path):
+    """Dimensions are read as they stand: rerunning a week after a title or owner change restates it."""
+    out = str(tmp_path / "out")
+    before = rows_of(runs.daily_report_run(spark, inputs, "2024-12-11", out))
+    changed = inputs.replace(
+        titles=inputs.titles.where(F.pmod("track_id", F.lit(10)) != 3),
+        rights=inputs.rights.where(F.pmod("track_id", F.lit(10)) != 7),
+    )
+    after = rows_of(runs.daily_report_run(spark, changed, "2024-12-11", out))
+    assert after != before
+    assert after == rows_of(st.compute_stages(changed, [WEEK]).report.drop("week_start"))
+    from playledger.plans.charts import restatement_diff
+
+    diff = restatement_diff(
+        spark.createDataFrame(before, st.compute_stages(inputs, [WEEK]).report.drop("week_start").schema),
+        spark.createDataFrame(after, st.compute_stages(inputs, [WEEK]).report.drop("week_start").schema),
+    ).collect()
+    removed = sum(r.copies for r in diff if r.change == "removed")
+    added = sum(r.copies for r in diff if r.change == "added")
+    assert len(before) - removed + added == len(after)
