@@ -151,8 +151,8 @@ def quarantine_rights(rights: DataFrame) -> tuple[DataFrame, DataFrame]:
     return clean, flagged
 
 
-def expand_counts(groups: DataFrame, count: Column, chunk: int = 100_000) -> DataFrame:
-    """Repeat each row of ``groups`` ``count`` times.
+def expand_counts(groups: DataFrame, count: Column, chunk: int = 100_000, index: str | None = None) -> DataFrame:
+    """Repeat each row of ``groups`` ``count`` times (numbered 1.. in column ``index`` if given).
 
     A row is first cut into chunks of at most ``chunk`` copies, the chunks
     are spread over tasks, and each task generates its chunks' copies, so a
@@ -164,9 +164,10 @@ def expand_counts(groups: DataFrame, count: Column, chunk: int = 100_000) -> Dat
     )
     spread = chunks.repartition("_chunk", *[c for c in groups.columns])
     size = F.least(F.lit(chunk).cast("bigint"), F.col("_n") - F.col("_chunk") * F.lit(chunk))
-    return spread.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("bigint"), size))).drop(
-        "_n", "_chunk", "_copy"
-    )
+    copies = spread.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("bigint"), size)))
+    if index:
+        copies = copies.withColumn(index, F.col("_chunk") * F.lit(chunk) + F.col("_copy"))
+    return copies.drop("_n", "_chunk", "_copy")
 
 
 def ownership_overlaps(rights: DataFrame) -> DataFrame:
@@ -225,9 +226,11 @@ def ownership_gaps(rights: DataFrame) -> DataFrame:
     """Maximal runs of uncovered days between a track's first and last sound period.
 
     Gaps-and-islands in one sorted pass per track: a period starting more
-    than one day after the latest end seen so far opens a gap.
+    than one day after the latest end seen so far opens a gap.  Repeated
+    periods are collapsed first (a map-side combined distinct), so the sort
+    sees each distinct period once.
     """
-    sound = _sound(rights).select("track_id", "valid_from", "valid_to")
+    sound = _sound(rights).select("track_id", "valid_from", "valid_to").distinct()
     order = Window.partitionBy("track_id").orderBy("valid_from", "valid_to")
     seen = order.rowsBetween(Window.unboundedPreceding, -1)
     with_prev = sound.withColumn("covered_to", F.max("valid_to").over(seen))
@@ -241,8 +244,17 @@ def ownership_gaps(rights: DataFrame) -> DataFrame:
 
 
 def merge_periods(rights: DataFrame) -> DataFrame:
-    """Maximal periods per track and holder, merging rows that overlap or touch."""
-    sound = _sound(rights).where(F.col("rightsholder_id").isNotNull()).select(*RIGHTS_COLUMNS)
+    """Maximal periods per track and holder, merging rows that overlap or touch.
+
+    Repeated rows are counted first, so the per-holder sort sees each
+    distinct period once and ``source_rows`` adds the counts.
+    """
+    sound = (
+        _sound(rights)
+        .where(F.col("rightsholder_id").isNotNull())
+        .groupBy(*RIGHTS_COLUMNS)
+        .agg(F.count(F.lit(1)).alias("copies"))
+    )
     key = ["track_id", "rightsholder_id"]
     order = Window.partitionBy(*key).orderBy("valid_from", "valid_to")
     seen = order.rowsBetween(Window.unboundedPreceding, -1)
@@ -255,5 +267,5 @@ def merge_periods(rights: DataFrame) -> DataFrame:
     return grouped.groupBy(*key, "period").agg(
         F.min("valid_from").alias("valid_from"),
         F.max("valid_to").alias("valid_to"),
-        F.count(F.lit(1)).alias("source_rows"),
+        F.sum("copies").alias("source_rows"),
     ).drop("period")

@@ -14,15 +14,27 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from playledger.operators.ownership import expand_counts
+
 
 def rank_titles(titles: DataFrame) -> DataFrame:
     """Number each track's title rows 1.. in ascending title order, nulls first (``rn``).
 
     Rows with equal titles take consecutive numbers; the artist name breaks
-    such ties so that numbering is repeatable.
+    such ties so that numbering is repeatable.  Identical rows are counted
+    first (map-side combined) and the running count over each track's
+    distinct (title, artist) pairs gives every pair its first number; its
+    copies are then regenerated with consecutive numbers, in chunks spread
+    over tasks.  A row delivered very many times is thus never numbered in
+    one task.
     """
+    key = ["track_id", "track_title", "artist_name"]
+    groups = titles.groupBy(*key).agg(F.count(F.lit(1)).alias("copies"))
     order = Window.partitionBy("track_id").orderBy(F.asc_nulls_first("track_title"), F.asc_nulls_first("artist_name"))
-    return titles.select("track_id", "track_title", "artist_name", F.row_number().over(order).alias("rn"))
+    before = F.sum("copies").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    numbered = groups.withColumn("before", F.coalesce(before, F.lit(0)))
+    copies = expand_counts(numbered, F.col("copies"), index="copy")
+    return copies.select(*key, (F.col("before") + F.col("copy")).cast("int").alias("rn"))
 
 
 def chosen_titles(titles: DataFrame) -> DataFrame:
