@@ -125,12 +125,17 @@ FROM days
 """
 
 
-def weeks_to_refresh(spark: SparkSession, root: str, t: str = EXAMPLE_LAST_RUN) -> DataFrame:
+def weeks_to_refresh(
+    spark: SparkSession, root: str, t: str = EXAMPLE_LAST_RUN, out: str | None = None, refresh: bool = True
+) -> DataFrame:
     """Ready weeks whose reports may have changed since ``t`` (UTC): new shard rows or payout table.
 
-    ``playledger.plans.runs.refresh_changed_weeks`` recomputes exactly these
-    weeks in all five outputs and records the run's time for the next call.
+    By default the listed weeks are then recomputed and replaced in all five
+    outputs under ``out`` and this run's read time is recorded there for the
+    next refresh; with ``refresh=False`` the weeks are only listed.
     """
+    if refresh:
+        return runs.refresh_changed_weeks(spark, root, output_root(spark, out), since=t)
     inputs = load_inputs(spark, root)
     return runs.weeks_to_refresh(inputs.listens, inputs.payout_tables, runs.parse_instant(t))
 

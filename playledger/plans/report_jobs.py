@@ -25,24 +25,33 @@ from playledger.sources.store import output_root, read_output
 from playledger.sources.tables import load_inputs
 
 
-def _stage(spark: SparkSession, root: str, ds: str, index: int, out: str | None) -> DataFrame:
-    """Stage ``index`` (1-5) for ds's week, computed lazily or stored under ``out``."""
+def _stage(spark: SparkSession, root: str, ds: str, index: int, out: str | None, store: bool) -> DataFrame:
+    """Stage ``index`` (1-5) for ds's week.
+
+    By default stages 1..``index`` are stored as week W of their outputs
+    under ``out`` (each computed from the stored stage before it) and the
+    stored rows of stage ``index`` are returned.  With ``store=False`` the
+    stage is returned as a lazy plan and nothing is written.
+    """
     inputs = load_inputs(spark, root)
     week = RunWeek.of(ds).monday
-    if out is not None:
+    if store:
+        out = output_root(spark, out)
         runs.run_weeks(spark, inputs, out, [week], upto=index)
         return read_output(spark, out, config.STAGE_OUTPUTS[index - 1], [week]).drop("week_start")
     s = st.compute_stages(inputs, [week])
     return (s.plays, s.by_holder, s.titled, s.totals, s.report)[index - 1].drop("week_start")
 
 
-def weekly_plays(spark: SparkSession, root: str, ds: str = EXAMPLE_RUN_DATE, out: str | None = None) -> DataFrame:
+def weekly_plays(
+    spark: SparkSession, root: str, ds: str = EXAMPLE_RUN_DATE, out: str | None = None, store: bool = True
+) -> DataFrame:
     """Stage 1: the week's qualifying plays with all their columns.
 
     Reads only the week's seven shard days (a pushed-down range), keeps plays
     whose UTC event time lies in the week and that lasted at least 30 s.
     """
-    return _stage(spark, root, ds, 1, out)
+    return _stage(spark, root, ds, 1, out, store)
 
 
 WEEKLY_PLAYS_SQL = """
@@ -55,10 +64,10 @@ WHERE shard_date BETWEEN DATE '2024-12-09' AND DATE '2024-12-15'
 
 
 def weekly_plays_rightsholder(
-    spark: SparkSession, root: str, ds: str = EXAMPLE_RUN_DATE, out: str | None = None
+    spark: SparkSession, root: str, ds: str = EXAMPLE_RUN_DATE, out: str | None = None, store: bool = True
 ) -> DataFrame:
     """Stage 2: plays per track and holder, crediting every owner valid at the moment of play."""
-    return _stage(spark, root, ds, 2, out)
+    return _stage(spark, root, ds, 2, out, store)
 
 
 WEEKLY_PLAYS_RIGHTSHOLDER_SQL = f"""
@@ -70,10 +79,10 @@ GROUP BY track_id, rightsholder_id
 
 
 def weekly_plays_title_rightsholder(
-    spark: SparkSession, root: str, ds: str = EXAMPLE_RUN_DATE, out: str | None = None
+    spark: SparkSession, root: str, ds: str = EXAMPLE_RUN_DATE, out: str | None = None, store: bool = True
 ) -> DataFrame:
     """Stage 3: stage 2 with each track's display title; untitled tracks dropped."""
-    return _stage(spark, root, ds, 3, out)
+    return _stage(spark, root, ds, 3, out, store)
 
 
 WEEKLY_PLAYS_TITLE_RIGHTSHOLDER_SQL = f"""
@@ -84,10 +93,10 @@ FROM titled WHERE week_start = DATE '2024-12-09'
 
 
 def weekly_rightsholder_payout(
-    spark: SparkSession, root: str, ds: str = EXAMPLE_RUN_DATE, out: str | None = None
+    spark: SparkSession, root: str, ds: str = EXAMPLE_RUN_DATE, out: str | None = None, store: bool = True
 ) -> DataFrame:
     """Stage 4: each holder's plays, weekly payout and price per play, per payout amount."""
-    return _stage(spark, root, ds, 4, out)
+    return _stage(spark, root, ds, 4, out, store)
 
 
 WEEKLY_RIGHTSHOLDER_PAYOUT_SQL = f"""
@@ -101,9 +110,11 @@ GROUP BY p.amount, t.rightsholder_id
 """
 
 
-def weekly_reporting(spark: SparkSession, root: str, ds: str = EXAMPLE_RUN_DATE, out: str | None = None) -> DataFrame:
+def weekly_reporting(
+    spark: SparkSession, root: str, ds: str = EXAMPLE_RUN_DATE, out: str | None = None, store: bool = True
+) -> DataFrame:
     """Stage 5, the weekly report: plays and unit price per track and holder for ds's week."""
-    return _stage(spark, root, ds, 5, out)
+    return _stage(spark, root, ds, 5, out, store)
 
 
 WEEKLY_REPORTING_SQL = f"""

@@ -17,7 +17,7 @@ from playledger import config, schemas
 from playledger.functions.calendar import RunWeek, parse_run_date, utc_instant, week_start, weeks_touching
 from playledger.plans import stages as st
 from playledger.sources.payouts import payout_table_exists, ready_weeks
-from playledger.sources.store import finished_outputs, output_root, read_output, record, write_weeks
+from playledger.sources.store import finished_outputs, read_output, record, write_weeks
 from playledger.sources.tables import Inputs, load_inputs
 
 
@@ -143,14 +143,11 @@ def refresh_changed_weeks(spark: SparkSession, root: str, out: str, since: str |
     inputs = load_inputs(spark, root)
     if since is None:
         since = last_refresh(spark, out) or dt.datetime(1, 1, 1, tzinfo=dt.timezone.utc)
-    changed = weeks_to_refresh(inputs.listens, inputs.payout_tables, parse_instant(since))
-    weeks = [r.week_start for r in changed.select("week_start").collect()]
+    found = weeks_to_refresh(inputs.listens, inputs.payout_tables, parse_instant(since)).collect()
+    weeks = [r.week_start for r in found]
     run_weeks(spark, inputs, out, weeks)
     spark.createDataFrame([(read_at.replace(tzinfo=None),)], "read_at timestamp_ntz").write.mode("append").parquet(
         f"{out}/{REFRESH_STATE}"
     )
-    return changed
+    return spark.createDataFrame(found, "week_start date, new_listen_rows bigint")
 
-
-def run_root(spark: SparkSession, out: str | None) -> str:
-    return output_root(spark, out)

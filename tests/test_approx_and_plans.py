@@ -5,7 +5,6 @@ from __future__ import annotations
 import contextlib
 import io
 
-import pytest
 from pyspark.sql import functions as F
 
 from playledger.operators.plays import qualifying_plays
@@ -44,7 +43,7 @@ def _plan(frame) -> str:
 
 
 def test_week_plays_push_filters_into_the_scan(spark, data_dir):
-    plan = _plan(report_jobs.weekly_plays(spark, f"{data_dir}/sf0.01"))
+    plan = _plan(report_jobs.weekly_plays(spark, f"{data_dir}/sf0.01", store=False))
     assert "PushedFilters" in plan
     for column in ("shard_date", "event_time", "duration"):
         assert f"GreaterThanOrEqual({column}" in plan, column
@@ -53,7 +52,7 @@ def test_week_plays_push_filters_into_the_scan(spark, data_dir):
 def test_report_plan_has_no_nested_loop_or_cartesian_join(spark, data_dir):
     root = f"{data_dir}/sf0.01"
     for frame in (
-        report_jobs.weekly_reporting(spark, root),
+        report_jobs.weekly_reporting(spark, root, store=False),
         report_jobs.play_owner_attribution(spark, root),
         catalog_jobs.ownership_overlaps(spark, root),
         analysis_jobs.dropped_plays_summary(spark, root),
@@ -63,7 +62,7 @@ def test_report_plan_has_no_nested_loop_or_cartesian_join(spark, data_dir):
 
 
 def test_play_counts_are_combined_before_the_ownership_join(spark, data_dir):
-    plan = _plan(report_jobs.weekly_plays_rightsholder(spark, f"{data_dir}/sf0.01"))
+    plan = _plan(report_jobs.weekly_plays_rightsholder(spark, f"{data_dir}/sf0.01", store=False))
     assert "partial_count(1)" in plan
     schemas = [line for line in plan.splitlines() if line.startswith("ReadSchema") and "event_time" in line]
     assert schemas and all("listen_id" not in line for line in schemas)

@@ -37,3 +37,19 @@ def test_every_job_has_sql_or_a_dedicated_test():
         and not hasattr(module, name.upper() + "_SQL")
     }
     assert without == {"approx_listeners_per_track_week", "backfill_restart"}
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "weekly_plays",
+        "weekly_plays_rightsholder",
+        "weekly_plays_title_rightsholder",
+        "weekly_rightsholder_payout",
+        "weekly_reporting",
+    ],
+)
+def test_lazy_stage_matches_its_sql(spark, data_dir, duck_views, name):
+    root = f"{data_dir}/sf0.01"
+    got = getattr(report_jobs, name)(spark, root, store=False)
+    assert rows_of(got) == sql_rows(duck_views(root), getattr(report_jobs, name.upper() + "_SQL"))
