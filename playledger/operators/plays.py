@@ -53,6 +53,10 @@ def qualifying_plays(
     plays = listens.where(
         F.col("shard_date").isNotNull() & F.col("event_time").isNotNull() & (F.col("duration") >= F.lit(minimum))
     )
+    if weeks is not None and not weeks:
+        return plays.where(F.lit(False)).withColumn("week_start", week_start("shard_date")).withColumn(
+            "event_date", event_date
+        )
     if weeks is not None:
         weeks = sorted(set(weeks))
         first, last = weeks[0], weeks[-1] + dt.timedelta(days=6)

@@ -16,6 +16,7 @@ from playledger.functions.calendar import utc_date, week_start
 from playledger.operators.ownership import credit_play_days, usable_rights
 from playledger.operators.plays import play_days, qualifying_plays
 from playledger.plans import stages as st
+from playledger.sources.payouts import registered_weeks
 from playledger.sources.tables import Inputs
 
 WEEK_TRACK = ["week_start", "track_id"]
@@ -96,7 +97,7 @@ def midweek_transfers(inputs: Inputs) -> DataFrame:
 
 def unpaid_holders(inputs: Inputs) -> DataFrame:
     """Holders with titled, owned plays in a ready week but no payout row (null holder one group)."""
-    titled = st.compute_stages(inputs, None).titled.join(_ready(inputs), "week_start", "left_semi")
+    titled = st.compute_stages(inputs, registered_weeks(inputs.payout_tables)).titled
     t = titled.alias("t")
     p = inputs.payouts.select(*WEEK_HOLDER).alias("p")
     cond = (F.col("t.week_start") == F.col("p.week_start")) & (F.col("t.rightsholder_id") == F.col("p.rightsholder_id"))
@@ -132,9 +133,8 @@ def payout_reconciliation(inputs: Inputs) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("payout_rows"), F.sum("amount").cast("double").alias("paid"))
     )
     reported = (
-        st.compute_stages(inputs, None)
-        .report.join(ready, "week_start", "left_semi")
-        .groupBy(*WEEK_HOLDER)
+        st.compute_stages(inputs, registered_weeks(inputs.payout_tables))
+        .report.groupBy(*WEEK_HOLDER)
         .agg(F.sum(F.col("total_plays") * F.col("unit_price")).alias("reported"))
     )
     return paid.join(reported, WEEK_HOLDER, "left").select(

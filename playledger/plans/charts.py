@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from playledger.operators.plays import qualifying_plays
 from playledger.plans import stages as st
+from playledger.sources.payouts import registered_weeks
 from playledger.sources.tables import Inputs
 
 # Register precision of the distinct-listener sketch: 2^12 registers, about
@@ -39,9 +40,12 @@ def weekly_track_chart(inputs: Inputs, size: int = 100) -> DataFrame:
 
 
 def all_ready_reports(inputs: Inputs) -> DataFrame:
-    """The report of every week that has a payout table, with ``week_start``."""
-    ready = inputs.payout_tables.select("week_start").distinct()
-    return st.compute_stages(inputs, None).report.join(ready, "week_start", "left_semi")
+    """The report of every week that has a payout table, with ``week_start``.
+
+    The ready weeks become literal bounds on the plan, so shards of other
+    weeks are not read.
+    """
+    return st.compute_stages(inputs, registered_weeks(inputs.payout_tables)).report
 
 
 def top_tracks_per_holder(inputs: Inputs, k: int = 5) -> DataFrame:

@@ -20,7 +20,7 @@ from playledger.operators.plays import qualifying_plays
 from playledger.plans import runs
 from playledger.plans import sql as q
 from playledger.plans import stages as st
-from playledger.sources.payouts import ready_weeks
+from playledger.sources.payouts import ready_weeks, registered_weeks
 from playledger.sources.store import output_root, read_output
 from playledger.sources.tables import load_inputs
 
@@ -152,9 +152,7 @@ FROM pairs GROUP BY week_start, track_id, rightsholder_id
 def holder_weekly_totals(spark: SparkSession, root: str) -> DataFrame:
     """Stage 4 for every week with a payout table."""
     inputs = load_inputs(spark, root)
-    registered = inputs.payout_tables.select("week_start").distinct()
-    s = st.compute_stages(inputs, None)
-    return s.totals.join(registered, "week_start", "left_semi")
+    return st.compute_stages(inputs, registered_weeks(inputs.payout_tables)).totals
 
 
 HOLDER_WEEKLY_TOTALS_SQL = f"""

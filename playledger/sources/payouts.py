@@ -79,3 +79,8 @@ def ready_weeks(payout_tables: DataFrame, weeks: list[dt.date]) -> list[dt.date]
     )
     present = {r.week_start for r in found}
     return [w for w in weeks if w in present]
+
+
+def registered_weeks(payout_tables: DataFrame) -> list[dt.date]:
+    """Every week with a published payout table (the registry is one small row per week)."""
+    return sorted(r.week_start for r in payout_tables.select("week_start").distinct().collect() if r.week_start)
