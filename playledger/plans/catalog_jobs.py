@@ -29,8 +29,8 @@ def ownership_validity_bounds(spark: SparkSession, root: str) -> DataFrame:
 
 OWNERSHIP_VALIDITY_BOUNDS_SQL = """
 SELECT track_id, rightsholder_id, valid_from, valid_to,
-       CAST(valid_from AS TIMESTAMP) AT TIME ZONE 'UTC' AS valid_start,
-       CASE WHEN valid_to < DATE '9999-12-31' THEN CAST(valid_to + 1 AS TIMESTAMP) AT TIME ZONE 'UTC' END AS valid_end
+       CAST(valid_from AS TIMESTAMP) AS valid_start,
+       CASE WHEN valid_to < DATE '9999-12-31' THEN CAST(valid_to + 1 AS TIMESTAMP) END AS valid_end
 FROM track_rights
 """
 

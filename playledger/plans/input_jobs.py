@@ -36,8 +36,8 @@ def scan_week_shards(spark: SparkSession, root: str, ds: str = EXAMPLE_RUN_DATE)
     return _scan_week_shards(read_table(spark, root, LISTEN_EVENTS), ds)
 
 
-SCAN_WEEK_SHARDS_SQL = """
-SELECT * FROM listen_events WHERE shard_date BETWEEN DATE '2024-12-09' AND DATE '2024-12-15'
+SCAN_WEEK_SHARDS_SQL = f"""
+SELECT {q.LISTEN_UTC} FROM listen_events WHERE shard_date BETWEEN DATE '2024-12-09' AND DATE '2024-12-15'
 """
 
 
@@ -46,8 +46,8 @@ def filter_event_week(spark: SparkSession, root: str, ds: str = EXAMPLE_RUN_DATE
     return pl.filter_event_week(read_table(spark, root, LISTEN_EVENTS), ds)
 
 
-FILTER_EVENT_WEEK_SQL = """
-SELECT * FROM listen_events
+FILTER_EVENT_WEEK_SQL = f"""
+SELECT {q.LISTEN_UTC} FROM listen_events
 WHERE event_time >= TIMESTAMPTZ '2024-12-09 00:00:00+00' AND event_time < TIMESTAMPTZ '2024-12-16 00:00:00+00'
 """
 
@@ -57,7 +57,7 @@ def filter_min_duration(spark: SparkSession, root: str, minimum: int = MIN_DURAT
     return pl.filter_min_duration(read_table(spark, root, LISTEN_EVENTS), minimum)
 
 
-FILTER_MIN_DURATION_SQL = "SELECT * FROM listen_events WHERE duration >= 30"
+FILTER_MIN_DURATION_SQL = f"SELECT {q.LISTEN_UTC} FROM listen_events WHERE duration >= 30"
 
 
 def load_week_payouts(spark: SparkSession, root: str, ds: str = EXAMPLE_RUN_DATE) -> DataFrame:
@@ -167,7 +167,7 @@ def listen_row_quarantine(spark: SparkSession, root: str, out: str | None = None
 
 
 LISTEN_ROW_QUARANTINE_SQL = f"""
-SELECT * FROM (
+SELECT {q.LISTEN_UTC} FROM (
   SELECT *, CASE
       WHEN track_id IS NULL THEN 'no_track'
       WHEN event_time IS NULL THEN 'no_event_time'
@@ -187,7 +187,7 @@ def duplicate_listen_events(spark: SparkSession, root: str) -> DataFrame:
 
 DUPLICATE_LISTEN_EVENTS_SQL = """
 SELECT listen_id, CAST(count(*) AS BIGINT) AS copies, CAST(count(DISTINCT shard_date) AS BIGINT) AS shards,
-       min(ingested_at) AS first_ingested, max(ingested_at) AS last_ingested,
+       timezone('UTC', min(ingested_at)) AS first_ingested, timezone('UTC', max(ingested_at)) AS last_ingested,
        count(DISTINCT {'s': shard_date, 't': track_id, 'u': user_id, 'e': event_time, 'd': duration,
                        'p': platform, 'c': country, 'k': client, 'i': ingested_at}) = 1 AS identical
 FROM listen_events GROUP BY listen_id HAVING count(*) >= 2

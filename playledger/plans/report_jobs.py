@@ -54,8 +54,8 @@ def weekly_plays(
     return _stage(spark, root, ds, 1, out, store)
 
 
-WEEKLY_PLAYS_SQL = """
-SELECT * FROM listen_events
+WEEKLY_PLAYS_SQL = f"""
+SELECT {q.LISTEN_UTC} FROM listen_events
 WHERE shard_date BETWEEN DATE '2024-12-09' AND DATE '2024-12-15'
   AND event_time >= TIMESTAMPTZ '2024-12-09 00:00:00+00'
   AND event_time < TIMESTAMPTZ '2024-12-16 00:00:00+00'
@@ -171,7 +171,8 @@ def play_owner_attribution(spark: SparkSession, root: str) -> DataFrame:
 
 PLAY_OWNER_ATTRIBUTION_SQL = f"""
 WITH {q.QUALIFYING}, {q.PAIRS}
-SELECT week_start, listen_id, track_id, event_time, rightsholder_id, valid_from, valid_to FROM pairs
+SELECT week_start, listen_id, track_id, timezone('UTC', event_time) AS event_time, rightsholder_id, valid_from, valid_to
+FROM pairs
 """
 
 

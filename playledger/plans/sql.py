@@ -9,6 +9,9 @@ pre-aggregated plans independently.
 # UTC calendar day of a play's event time.
 EVENT_DAY = "CAST(event_time AT TIME ZONE 'UTC' AS DATE)"
 
+# Listen columns with the two instants as UTC wall-clock timestamps.
+LISTEN_UTC = "* REPLACE (timezone('UTC', event_time) AS event_time, timezone('UTC', ingested_at) AS ingested_at)"
+
 # Monday of a date's week.
 def monday(expr: str) -> str:
     return f"CAST(date_trunc('week', {expr}) AS DATE)"
