@@ -35,10 +35,11 @@ def check_required(name: str, found: T.StructType, required: tuple[str, ...]) ->
 
 
 def _compatible(have: T.DataType, want: T.DataType) -> bool:
-    ints = (T.IntegerType, T.LongType, T.ShortType, T.ByteType)
+    """Whether the Parquet reader widens ``have`` to the declared ``want`` on its own."""
+    ints = (T.IntegerType, T.ShortType, T.ByteType)
     if isinstance(want, T.LongType) and isinstance(have, ints):
         return True
-    if isinstance(want, T.DoubleType) and isinstance(have, (T.FloatType, T.DecimalType, *ints)):
+    if isinstance(want, T.DoubleType) and isinstance(have, (T.FloatType, *ints)):
         return True
     return False
 

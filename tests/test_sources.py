@@ -69,3 +69,19 @@ def test_title_ranking_numbers_copies_consecutively(spark):
         by_track.setdefault(r.track_id, []).append((r.rn, r.track_title))
     assert sorted(by_track[1]) == [(1, None), (2, "B"), (3, "a"), (4, "b"), (5, "b"), (6, "b"), (7, "b"), (8, "b")]
     assert by_track[2] == [(1, "z")]
+
+
+def test_inputs_are_checked_for_required_columns(spark, tmp_path):
+    from playledger.sources.tables import MissingColumnsError, read_table
+
+    root = str(tmp_path)
+    spark.createDataFrame([(dt.date(2024, 12, 9), 2)], "week_start date, rightsholder_id int").write.parquet(
+        f"{root}/rightsholder_payouts.parquet"
+    )
+    with pytest.raises(MissingColumnsError, match="amount"):
+        read_table(spark, root, "rightsholder_payouts")
+    spark.createDataFrame([(dt.date(2024, 12, 9), 2, 1.5)], "week_start date, rightsholder_id int, amount float").write.mode(
+        "overwrite"
+    ).parquet(f"{root}/rightsholder_payouts.parquet")
+    row = read_table(spark, root, "rightsholder_payouts").first()
+    assert (row.rightsholder_id, row.amount) == (2, 1.5)
