@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playledger.config import DEFAULT_SPLIT, SplitPolicy
+from playledger.operators.joins import split_hot_join
 
 RIGHTS_COLUMNS = ("track_id", "rightsholder_id", "valid_from", "valid_to")
 
@@ -65,35 +66,16 @@ def count_by_holder(credited: DataFrame) -> DataFrame:
 def attribute_plays(plays: DataFrame, rights: DataFrame, split: SplitPolicy = DEFAULT_SPLIT) -> DataFrame:
     """Pair every play with every ownership row valid at its moment, play by play.
 
-    ``plays`` holds ``track_id`` and ``event_date``.  The join key is the
-    track and UTC day.  A key with more plays than ``split.rows_per_split``
-    is a hot key: its plays get a salt in ``[0, splits)`` and its ownership
-    rows are repeated once per salt, so no task receives more than about
-    ``rows_per_split`` plays of one key.  The hot-key list is broadcast; it
-    holds at most ``total_plays / rows_per_split`` rows.
+    ``plays`` holds ``track_id`` and ``event_date``.  Ownership rows are
+    first matched to the distinct (track, day) keys of the plays, then the
+    plays are joined to them on that key with hot keys split
+    (``split_hot_join``): a key with more than ``split.rows_per_split``
+    plays is spread over several tasks.
     """
     keyed = plays.where(F.col("track_id").isNotNull())
     days = keyed.groupBy("track_id", "event_date").agg(F.count(F.lit(1)).alias("n"))
-    hot = days.where(F.col("n") > F.lit(split.rows_per_split)).select(
-        "track_id", "event_date", F.ceil(F.col("n") / F.lit(split.rows_per_split)).cast("int").alias("splits")
-    )
     owners = credit_play_days(days.select("track_id", "event_date"), rights).drop("owned")
-    owners = (
-        owners.join(F.broadcast(hot), ["track_id", "event_date"], "left")
-        .withColumn("salt", F.explode(F.sequence(F.lit(0), F.coalesce("splits", F.lit(1)) - 1)))
-        .drop("splits")
-    )
-    salted = (
-        keyed.join(F.broadcast(hot), ["track_id", "event_date"], "left")
-        .withColumn(
-            "salt",
-            F.when(F.col("splits").isNull(), F.lit(0)).otherwise(
-                F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.col("splits")).cast("int")
-            ),
-        )
-        .drop("splits")
-    )
-    return salted.join(owners, ["track_id", "event_date", "salt"], "inner").drop("salt")
+    return split_hot_join(keyed, owners, ["track_id", "event_date"], split.rows_per_split, counts=days)
 
 
 # --------------------------------------------------------------------------

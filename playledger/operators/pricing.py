@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playledger.config import PRICE_BROADCAST_ROWS
+from playledger.config import DEFAULT_SPLIT, PRICE_BROADCAST_ROWS
+from playledger.operators.joins import split_hot_join
 from playledger.functions.calendar import week_end_key, week_start_key
 
 WEEK_HOLDER = ["week_start", "rightsholder_id"]
@@ -47,33 +48,27 @@ def holder_totals(titled: DataFrame, payouts: DataFrame) -> DataFrame:
     )
 
 
-def price_titled(titled: DataFrame, totals: DataFrame, totals_bound: int | None = None) -> DataFrame:
+def price_titled(
+    titled: DataFrame,
+    totals: DataFrame,
+    totals_bound: int | None = None,
+    rows_per_split: int = DEFAULT_SPLIT.rows_per_split,
+) -> DataFrame:
     """Stage 5 per week: each titled row once per price of its holder, as report columns.
 
     ``totals`` holds one row per holder and amount.  When ``totals_bound``,
     a proven upper bound on its rows, is at most ``PRICE_BROADCAST_ROWS``
-    it is broadcast, so the titled rows are priced where they are and a
-    holder owning a large share of tracks never gathers in one task.
-    Otherwise the join is left to Spark (sort-merge, with adaptive
-    skew-join splitting).
+    it is broadcast, so the titled rows are priced where they are.
+    Otherwise the join splits holders with more than ``rows_per_split``
+    titled rows over several tasks (``split_hot_join``), so a holder owning
+    a large share of tracks never gathers in one task.
     """
-    t = titled.alias("t")
+    prices = totals.select("week_start", "rightsholder_id", "per_track_payout")
     if totals_bound is not None and totals_bound <= PRICE_BROADCAST_ROWS:
-        totals = F.broadcast(totals)
-    p = totals.alias("p")
-    joined = t.join(
-        p, (F.col("t.week_start") == F.col("p.week_start")) & (F.col("t.rightsholder_id") == F.col("p.rightsholder_id"))
-    )
-    return project_report(
-        joined.select(
-            F.col("t.week_start").alias("week_start"),
-            F.col("t.track_id").alias("track_id"),
-            F.col("t.track_title").alias("track_title"),
-            F.col("t.rightsholder_id").alias("rightsholder_id"),
-            F.col("t.track_count_per_rightsholder").alias("track_count_per_rightsholder"),
-            F.col("p.per_track_payout").alias("per_track_payout"),
-        )
-    )
+        joined = titled.join(F.broadcast(prices), WEEK_HOLDER)
+    else:
+        joined = split_hot_join(titled, prices, WEEK_HOLDER, rows_per_split)
+    return project_report(joined)
 
 
 def project_report(priced: DataFrame) -> DataFrame:

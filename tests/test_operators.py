@@ -168,3 +168,25 @@ def test_union_of_drifted_shard_tables(spark):
     rows = sorted(got.collect(), key=lambda r: r.listen_id)
     assert [r.listen_id for r in rows] == [1, 1, 2]
     assert rows[0].client is None and rows[0].country is None and rows[2].client.app_version == "2"
+
+
+def test_pricing_split_path_equals_broadcast_path(spark):
+    from playledger.operators.pricing import holder_totals, price_titled
+
+    week = D(2024, 12, 9)
+    # Holder 1 owns most tracks, holder 3 has two prices, holder 4 is unpaid, one holder is null.
+    titled = spark.createDataFrame(
+        [(week, t, 1 + t % 3, 1 if t % 5 else 2, f"t{t}") for t in range(60)]
+        + [(week, 100, 4, None, "x"), (week, 101, 3, None, None)],
+        "week_start date, track_id long, track_count_per_rightsholder long, rightsholder_id long, track_title string",
+    )
+    payouts = spark.createDataFrame(
+        [(week, 1, 10.0), (week, 2, 5.0), (week, 2, 5.0), (week, None, 1.0), (week, 3, None)],
+        schemas.RIGHTSHOLDER_PAYOUTS,
+    )
+    totals = holder_totals(titled, payouts)
+    broadcast = price_titled(titled, totals, totals_bound=5)
+    split = price_titled(titled, totals, totals_bound=None, rows_per_split=4)
+    key = lambda r: repr(tuple(r))
+    assert sorted(broadcast.collect(), key=key) == sorted(split.collect(), key=key)
+    assert broadcast.count() == 60
