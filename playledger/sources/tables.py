@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,15 +48,27 @@ def _compatible(have: T.DataType, want: T.DataType) -> bool:
 def read_table(spark: SparkSession, root: str, name: str, check: bool = True) -> DataFrame:
     """Read one input table with its declared schema.
 
-    The files' own schema is consulted only to check the required columns
-    (a footer read, no data); rows are then read with the declared schema so
-    that downstream plans never depend on what a particular file inferred.
-    Optional columns missing from the files read as null.
+    Rows are read with the declared schema, so downstream plans never depend
+    on what a particular file inferred; optional columns missing from the
+    files read as null.  For the required-column check the footer of one
+    file of the same listing is read (with partition columns taken from its
+    path), so the table's files are listed only once.
     """
     path = table_path(root, name)
+    frame = spark.read.schema(schemas.INPUTS[name]).parquet(path)
     if check:
-        check_required(name, spark.read.parquet(path).schema, schemas.REQUIRED[name])
-    return spark.read.schema(schemas.INPUTS[name]).parquet(path)
+        files = frame.inputFiles()
+        if files:
+            sample = spark.read
+            if _bare(files[0]) != _bare(path):
+                sample = sample.option("basePath", path)
+            check_required(name, sample.parquet(files[0]).schema, schemas.REQUIRED[name])
+    return frame
+
+
+def _bare(path: str) -> str:
+    """A path without scheme, repeated leading slashes or a trailing slash."""
+    return re.sub(r"^/+", "/", re.sub(r"^[A-Za-z][A-Za-z0-9+.-]*:", "", path)).rstrip("/")
 
 
 @dataclass(frozen=True)
