@@ -204,50 +204,64 @@ def ownership_overlaps(rights: DataFrame) -> DataFrame:
     )
 
 
+def _coverage_changes(periods: DataFrame, key: list[str]) -> DataFrame:
+    """Per key and day: net change of coverage (+1 at each start, -1 the day after each end)
+    and the number of periods starting that day.
+
+    A two-phase aggregation, so a key's rows collapse to at most one row per
+    calendar day before any sort: the sweeps below see a bounded number of
+    days per key however many periods it has.
+    """
+    starts = periods.select(*key, F.col("valid_from").alias("day"), F.lit(1).alias("delta"), F.lit(1).alias("starts"))
+    ends = periods.select(*key, F.date_add("valid_to", 1).alias("day"), F.lit(-1).alias("delta"), F.lit(0).alias("starts"))
+    return starts.unionByName(ends).groupBy(*key, "day").agg(
+        F.sum("delta").alias("delta"), F.sum("starts").alias("starts")
+    )
+
+
 def ownership_gaps(rights: DataFrame) -> DataFrame:
     """Maximal runs of uncovered days between a track's first and last sound period.
 
-    Gaps-and-islands in one sorted pass per track: a period starting more
-    than one day after the latest end seen so far opens a gap.  Repeated
-    periods are collapsed first (a map-side combined distinct), so the sort
-    sees each distinct period once.
+    A sweep over the track's coverage-change days: coverage is the running
+    sum of the changes, and a change day after which coverage is zero, with
+    a later change day, opens a gap that ends the day before that next
+    change.
     """
-    sound = _sound(rights).select("track_id", "valid_from", "valid_to").distinct()
-    order = Window.partitionBy("track_id").orderBy("valid_from", "valid_to")
-    seen = order.rowsBetween(Window.unboundedPreceding, -1)
-    with_prev = sound.withColumn("covered_to", F.max("valid_to").over(seen))
-    gaps = with_prev.where(F.col("valid_from") > F.date_add("covered_to", 1))
+    sound = _sound(rights).select("track_id", "valid_from", "valid_to")
+    changes = _coverage_changes(sound, ["track_id"]).where(F.col("delta") != 0)
+    order = Window.partitionBy("track_id").orderBy("day")
+    swept = changes.withColumn(
+        "covered", F.sum("delta").over(order.rowsBetween(Window.unboundedPreceding, 0))
+    ).withColumn("next_day", F.lead("day").over(order))
+    gaps = swept.where((F.col("covered") == 0) & F.col("next_day").isNotNull())
     return gaps.select(
         "track_id",
-        F.date_add("covered_to", 1).alias("gap_from"),
-        F.date_sub("valid_from", 1).alias("gap_to"),
-        (F.datediff("valid_from", "covered_to") - 1).cast("int").alias("days"),
+        F.col("day").alias("gap_from"),
+        F.date_sub("next_day", 1).alias("gap_to"),
+        F.datediff("next_day", "day").cast("int").alias("days"),
     )
 
 
 def merge_periods(rights: DataFrame) -> DataFrame:
     """Maximal periods per track and holder, merging rows that overlap or touch.
 
-    Repeated rows are counted first, so the per-holder sort sees each
-    distinct period once and ``source_rows`` adds the counts.
+    A sweep over the coverage-change days of each track and holder: a
+    merged period opens on a day where coverage rises from zero and closes
+    the day before it returns to zero.  Touching rows (one ending the day
+    before another starts) cancel out on that day and so stay in one
+    period; ``source_rows`` adds the rows starting inside the period.
     """
-    sound = (
-        _sound(rights)
-        .where(F.col("rightsholder_id").isNotNull())
-        .groupBy(*RIGHTS_COLUMNS)
-        .agg(F.count(F.lit(1)).alias("copies"))
-    )
     key = ["track_id", "rightsholder_id"]
-    order = Window.partitionBy(*key).orderBy("valid_from", "valid_to")
-    seen = order.rowsBetween(Window.unboundedPreceding, -1)
-    opens = F.when(
-        F.max("valid_to").over(seen).isNull() | (F.col("valid_from") > F.date_add(F.max("valid_to").over(seen), 1)), 1
-    ).otherwise(0)
-    grouped = sound.withColumn("opens", opens).withColumn(
-        "period", F.sum("opens").over(order.rowsBetween(Window.unboundedPreceding, 0))
+    usable = _sound(rights).where(F.col("rightsholder_id").isNotNull()).select(*RIGHTS_COLUMNS)
+    changes = _coverage_changes(usable, key)
+    order = Window.partitionBy(*key).orderBy("day")
+    covered = F.sum("delta").over(order.rowsBetween(Window.unboundedPreceding, 0))
+    swept = changes.withColumn("covered", covered).withColumn(
+        "opens", ((F.col("covered") - F.col("delta") == 0) & (F.col("covered") > 0)).cast("int")
     )
-    return grouped.groupBy(*key, "period").agg(
-        F.min("valid_from").alias("valid_from"),
-        F.max("valid_to").alias("valid_to"),
-        F.sum("copies").alias("source_rows"),
+    runs = swept.withColumn("period", F.sum("opens").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    return runs.groupBy(*key, "period").agg(
+        F.min("day").alias("valid_from"),
+        F.date_sub(F.max("day"), 1).alias("valid_to"),
+        F.sum("starts").cast("bigint").alias("source_rows"),
     ).drop("period")
