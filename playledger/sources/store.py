@@ -128,15 +128,15 @@ def write_weeks(df: DataFrame, out: str, name: str, weeks: list[dt.date], manife
         record(spark, out, [name], weeks, "finished")
 
 
-def _plain(path: str) -> str:
-    """A path without its scheme and with single leading slash, for comparing locations."""
-    return re.sub(r"^/+", "/", re.sub(r"^[A-Za-z][A-Za-z0-9+.-]*:", "", path))
+def plain_path(path: str) -> str:
+    """A path without scheme, repeated leading slashes or a trailing slash, for comparing locations."""
+    return re.sub(r"^/+", "/", re.sub(r"^[A-Za-z][A-Za-z0-9+.-]*:", "", path)).rstrip("/")
 
 
 def _reads_weeks(df: DataFrame, path: str, weeks: set[dt.date]) -> bool:
     """Whether ``df`` reads files of the weeks about to be cleared."""
-    prefixes = [_plain(f"{path}/week_start={w.isoformat()}/") for w in weeks]
-    return any(any(_plain(f).startswith(p) for p in prefixes) for f in df.inputFiles())
+    prefixes = [plain_path(f"{path}/week_start={w.isoformat()}") + "/" for w in weeks]
+    return any(any(plain_path(f).startswith(p) for p in prefixes) for f in df.inputFiles())
 
 
 def record(spark: SparkSession, out: str, names: list[str], weeks: list[dt.date], state: str) -> None:

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from playledger import config, schemas
+from playledger.sources.store import plain_path
 
 
 class MissingColumnsError(ValueError):
@@ -60,17 +60,12 @@ def read_table(spark: SparkSession, root: str, name: str, check: bool = True) ->
         files = frame.inputFiles()
         if files:
             sample = spark.read
-            if _bare(files[0]) != _bare(path):
+            if plain_path(files[0]) != plain_path(path):
                 sample = sample.option("basePath", path)
             check_required(name, sample.parquet(files[0]).schema, schemas.REQUIRED[name])
     return frame
 
 
-def _bare(path: str) -> str:
-    """A path without scheme, repeated leading slashes or a trailing slash."""
-    return re.sub(r"^/+", "/", re.sub(r"^[A-Za-z][A-Za-z0-9+.-]*:", "", path)).rstrip("/")
-
-
 @dataclass(frozen=True)
 class Inputs:
     """The five inputs of the weekly report."""
