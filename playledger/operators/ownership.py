@@ -155,19 +155,22 @@ def expand_counts(groups: DataFrame, count: Column, chunk: int = 100_000, index:
 def ownership_overlaps(rights: DataFrame) -> DataFrame:
     """Unordered pairs of sound periods of one track sharing at least one day.
 
-    Output-sensitive: periods are numbered per track by (start, end, holder
-    nulls first).  For period ``i`` the periods overlapping it later in that
-    order are exactly positions ``i+1 .. c_i``, where ``c_i`` counts the
-    track's periods starting on or before ``i``'s end.  ``c_i`` comes from a
-    running count over the track's starts and ends in one sorted pass, the
-    partner positions are generated with ``sequence`` and joined back on the
-    unique (track, position) key.  No pair that does not overlap is formed.
+    Output-sensitive and robust to repeated rows.  Identical rows are first
+    counted (a map-side combined aggregation).  The track's distinct periods
+    are numbered by (start, end, holder nulls first); for period ``g`` the
+    distinct periods overlapping it later in that order are exactly
+    positions ``g+1 .. r_g``, where ``r_g`` counts the track's periods
+    starting on or before ``g``'s end, found with one running count over
+    starts and ends.  Partner positions are generated with ``sequence`` and
+    joined back on the unique (track, position) key, so no non-overlapping
+    pair is formed.  Each pair of distinct periods stands for
+    ``copies_a * copies_b`` output rows and each period with ``k`` copies
+    for ``k(k-1)/2`` pairs among them; those rows are regenerated in chunks
+    spread over tasks.
     """
-    sound = _sound(rights).select(*RIGHTS_COLUMNS)
-    order = Window.partitionBy("track_id").orderBy(
-        "valid_from", "valid_to", F.asc_nulls_first("rightsholder_id")
-    )
-    numbered = sound.withColumn("pos", F.row_number().over(order))
+    groups = _sound(rights).groupBy(*RIGHTS_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    order = Window.partitionBy("track_id").orderBy("valid_from", "valid_to", F.asc_nulls_first("rightsholder_id"))
+    numbered = groups.withColumn("pos", F.row_number().over(order))
     # Starts and ends in one stream per track; at equal days starts sort first,
     # so a period starting on another's last day counts as overlapping it.
     events = numbered.select(
@@ -180,26 +183,43 @@ def ownership_overlaps(rights: DataFrame) -> DataFrame:
         .select("track_id", "pos", F.col("started").cast("int").alias("reach"))
     )
     a = numbered.join(reach, ["track_id", "pos"]).where(F.col("reach") > F.col("pos"))
-    pairs = a.select(
+    partners = a.select(
         "track_id",
-        F.col("pos").alias("pos_a"),
         F.col("rightsholder_id").alias("holder_a"),
         F.col("valid_to").alias("to_a"),
-        F.explode(F.sequence(F.col("pos") + 1, F.col("reach"))).alias("pos_b"),
+        F.col("copies").alias("copies_a"),
+        F.explode(F.sequence(F.col("pos") + 1, F.col("reach"))).alias("pos"),
     )
     b = numbered.select(
         "track_id",
-        F.col("pos").alias("pos_b"),
+        "pos",
         F.col("rightsholder_id").alias("holder_b"),
         F.col("valid_from").alias("from_b"),
         F.col("valid_to").alias("to_b"),
+        F.col("copies").alias("copies_b"),
     )
-    return pairs.join(b, ["track_id", "pos_b"]).select(
+    between = partners.join(b, ["track_id", "pos"]).select(
         "track_id",
         "holder_a",
         "holder_b",
         F.col("from_b").alias("overlap_from"),
         F.least("to_a", "to_b").alias("overlap_to"),
+        (F.col("copies_a") * F.col("copies_b")).alias("pairs"),
+    )
+    within = numbered.where(F.col("copies") > 1).select(
+        "track_id",
+        F.col("rightsholder_id").alias("holder_a"),
+        F.col("rightsholder_id").alias("holder_b"),
+        F.col("valid_from").alias("overlap_from"),
+        F.col("valid_to").alias("overlap_to"),
+        (F.col("copies") * (F.col("copies") - 1) / 2).cast("bigint").alias("pairs"),
+    )
+    return expand_counts(between.unionByName(within), F.col("pairs")).select(
+        "track_id",
+        "holder_a",
+        "holder_b",
+        "overlap_from",
+        "overlap_to",
         F.col("holder_a").eqNullSafe(F.col("holder_b")).alias("same_holder"),
     )
 
