@@ -24,15 +24,17 @@ from playledger.sources.tables import Inputs, load_inputs
 def run_weeks(spark: SparkSession, inputs: Inputs, out: str, weeks: list[dt.date], upto: int = 5) -> None:
     """Compute and store stages 1..``upto`` for ``weeks``, replacing those weeks only.
 
-    The manifest marks the weeks' outputs as started before the first write
-    and as finished after the last one, so a run stopped anywhere in between
-    leaves its weeks recognisably unfinished.
+    The manifest marks the weeks' outputs as finished after the last write.
+    Weeks already recorded as finished are first marked as started again,
+    so a run stopped anywhere in between leaves its weeks recognisably
+    unfinished (weeks never finished need no mark).
     """
     weeks = sorted(set(weeks))
     if not weeks:
         return
     names = list(config.STAGE_OUTPUTS[:upto])
-    record(spark, out, names, weeks, "started")
+    done = finished_outputs(spark, out)
+    record(spark, out, names, [w for w in weeks if done.get(w)], "started")
     write_weeks(st.weekly_plays(inputs.listens, weeks), out, names[0], weeks, manifest=False)
     if upto >= 2:
         plays = read_output(spark, out, names[0], weeks)
