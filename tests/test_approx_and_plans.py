@@ -88,3 +88,13 @@ def test_day_partitioned_store_prunes_shard_partitions(spark, data_dir, tmp_path
     plan = _plan(week)
     assert any(l.startswith("PartitionFilters") and "shard_date" in l for l in plan.splitlines())
     assert week.count() == scan_week_shards(listens, "2024-12-11").count()
+
+
+def test_report_reuses_the_play_count_shuffle(spark, data_dir):
+    """Stages 4 and 5 both need stage 3; the executed plan computes the play counts once."""
+    frame = report_jobs.weekly_reporting(spark, f"{data_dir}/sf0.01", store=False)
+    frame.collect()
+    text = io.StringIO()
+    with contextlib.redirect_stdout(text):
+        frame.explain()
+    assert "ReusedExchange" in text.getvalue()
