@@ -305,3 +305,28 @@ SELECT week_start, nullif(lower(trim(platform)), '') AS platform, nullif(upper(t
        CAST(count(*) AS BIGINT) AS plays
 FROM qualifying GROUP BY 1, 2, 3
 """
+
+
+def ownership_changes_in_week(spark: SparkSession, root: str) -> DataFrame:
+    """Tracks whose holder set on a data week's Monday differs from its Sunday, from ownership alone."""
+    return charts.ownership_changes_in_week(load_inputs(spark, root))
+
+
+OWNERSHIP_CHANGES_IN_WEEK_SQL = f"""
+WITH weeks AS (SELECT DISTINCT {q.monday('shard_date')} AS week_start FROM listen_events WHERE shard_date IS NOT NULL),
+pairs AS (
+  SELECT w.week_start, r.track_id, r.rightsholder_id,
+         r.valid_from <= w.week_start AND r.valid_to >= w.week_start AS on_monday,
+         r.valid_from <= w.week_start + 6 AND r.valid_to >= w.week_start + 6 AS on_sunday
+  FROM weeks w JOIN track_rights r
+    ON r.valid_from <= w.week_start + 6 AND r.valid_to >= w.week_start
+  WHERE r.track_id IS NOT NULL AND r.rightsholder_id IS NOT NULL
+),
+holders AS (
+  SELECT week_start, track_id,
+         coalesce(list(DISTINCT rightsholder_id ORDER BY rightsholder_id) FILTER (WHERE on_monday), []) AS monday_holders,
+         coalesce(list(DISTINCT rightsholder_id ORDER BY rightsholder_id) FILTER (WHERE on_sunday), []) AS sunday_holders
+  FROM pairs GROUP BY week_start, track_id
+)
+SELECT * FROM holders WHERE monday_holders <> sunday_holders
+"""

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from playledger.functions.calendar import week_start
+from playledger.operators.ownership import usable_rights
 from playledger.operators.plays import qualifying_plays
 from playledger.plans import stages as st
 from playledger.sources.payouts import registered_weeks
@@ -140,3 +144,47 @@ def platform_country_plays(inputs: Inputs) -> DataFrame:
     return plays.groupBy(
         "week_start", tidy("platform", F.lower).alias("platform"), tidy("country", F.upper).alias("country")
     ).agg(F.count(F.lit(1)).alias("plays"))
+
+
+def ownership_changes_in_week(inputs: Inputs) -> DataFrame:
+    """Tracks whose holders on a week's Monday differ from those on its Sunday.
+
+    Uses ownership periods alone, for every week holding a shard day, so a
+    mid-week transfer shows before any play is counted.  Each ownership row
+    is expanded to the weeks of that range it touches (at most the number of
+    weeks in the data), never paired with all weeks.
+    """
+    weeks = inputs.listens.where(F.col("shard_date").isNotNull()).agg(
+        F.min(week_start("shard_date")).alias("first"), F.max(week_start("shard_date")).alias("last")
+    )
+    bounds = weeks.first()
+    if bounds is None or bounds["first"] is None:
+        schema = "week_start date, track_id bigint, monday_holders array<bigint>, sunday_holders array<bigint>"
+        return inputs.listens.sparkSession.createDataFrame([], schema)
+    first, last = bounds["first"], bounds["last"]
+    present = (
+        inputs.listens.where(F.col("shard_date").isNotNull())
+        .select(week_start("shard_date").alias("week_start"))
+        .distinct()
+    )
+    rights = usable_rights(inputs.rights, first, last + dt.timedelta(days=6)).where(
+        F.col("rightsholder_id").isNotNull() & (F.col("valid_from") <= F.col("valid_to"))
+    )
+    touched = rights.withColumn(
+        "week_start",
+        F.explode(
+            F.sequence(
+                F.greatest(week_start("valid_from"), F.lit(first)),
+                F.least(week_start("valid_to"), F.lit(last)),
+                F.expr("INTERVAL 7 DAYS"),
+            )
+        ),
+    ).join(present, "week_start", "left_semi")
+    sunday = F.date_add("week_start", 6)
+    on_monday = (F.col("valid_from") <= F.col("week_start")) & (F.col("valid_to") >= F.col("week_start"))
+    on_sunday = (F.col("valid_from") <= sunday) & (F.col("valid_to") >= sunday)
+    holders = touched.groupBy("week_start", "track_id").agg(
+        F.array_sort(F.collect_set(F.when(on_monday, F.col("rightsholder_id")))).alias("monday_holders"),
+        F.array_sort(F.collect_set(F.when(on_sunday, F.col("rightsholder_id")))).alias("sunday_holders"),
+    )
+    return holders.where(F.col("monday_holders") != F.col("sunday_holders"))
