@@ -45,12 +45,18 @@ def quarantine_listens(listens: DataFrame, minimum: int = MIN_DURATION_SECONDS)
 def duplicate_listens(listens: DataFrame) -> DataFrame:
     """listen_ids delivered more than once, with copy, shard and arrival statistics.
 
-    All statistics combine map-side; ``identical`` compares the smallest and
-    largest whole row of the id (null-safe), which are equal exactly when
-    every copy is the same.
+    Copies are first counted per id from the id column alone; only rows of
+    repeated ids are then read whole (a semi-join, broadcast by adaptive
+    execution when the repeated ids are few).  All statistics combine
+    map-side; ``identical`` compares the smallest and largest whole row of
+    the id (null-safe), which are equal exactly when every copy is the same.
     """
+    repeated = (
+        listens.groupBy("listen_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= 2).select("listen_id")
+    )
+    copies = listens.join(repeated, "listen_id", "left_semi")
     row = F.struct(*[F.col(c) for c in LISTEN_COLUMNS])
-    per_id = listens.groupBy("listen_id").agg(
+    per_id = copies.groupBy("listen_id").agg(
         F.count(F.lit(1)).alias("copies"),
         F.countDistinct("shard_date").alias("shards"),
         F.min("ingested_at").alias("first_ingested"),
