@@ -50,21 +50,28 @@ def unowned_plays(inputs: Inputs) -> DataFrame:
 
 
 def multi_owner_plays(inputs: Inputs) -> DataFrame:
-    """Qualifying plays matched by two or more ownership rows, per week and track."""
+    """Qualifying plays matched by two or more ownership rows, per week and track.
+
+    One pass over credited play-days: per day the number of matching rows
+    and the set of their holders (a handful per track and day), then per
+    week and track the plays, extra credits and distinct holders of the
+    days with two or more matches.
+    """
     credited = credit_play_days(_days(inputs), inputs.rights)
-    day_key = ["week_start", "track_id", "event_date"]
-    per_day = credited.groupBy(*day_key).agg(F.max("plays").alias("plays"), F.count(F.lit(1)).alias("matches"))
-    multi = per_day.where(F.col("matches") >= 2)
-    counts = multi.groupBy(*WEEK_TRACK).agg(
-        F.sum("plays").cast("bigint").alias("plays"),
-        F.sum(F.col("plays") * (F.col("matches") - 1)).cast("bigint").alias("extra_credits"),
-    )
-    holders = (
-        credited.join(multi.select(*day_key), day_key, "left_semi")
+    per_day = credited.groupBy("week_start", "track_id", "event_date").agg(
+        F.max("plays").alias("plays"),
+        F.count(F.lit(1)).alias("matches"),
+        F.collect_set("rightsholder_id").alias("day_holders"),
+    )
+    return (
+        per_day.where(F.col("matches") >= 2)
         .groupBy(*WEEK_TRACK)
-        .agg(F.countDistinct("rightsholder_id").alias("holders"))
+        .agg(
+            F.sum("plays").cast("bigint").alias("plays"),
+            F.sum(F.col("plays") * (F.col("matches") - 1)).cast("bigint").alias("extra_credits"),
+            F.size(F.array_distinct(F.flatten(F.collect_list("day_holders")))).cast("bigint").alias("holders"),
+        )
     )
-    return counts.join(holders, WEEK_TRACK).select("week_start", "track_id", "plays", "extra_credits", "holders")
 
 
 def by_holder_all_weeks(inputs: Inputs) -> DataFrame:
