@@ -7,13 +7,16 @@ week, that the week's write finished; restarts use it to find weeks whose
 outputs are missing or were left partial.
 
 Plain Parquet folders give no isolation between concurrent writers, so a
-week must have one writer at a time.
+week must have one writer at a time: within one application writers of a
+week take turns; across applications the scheduler must keep them apart.
 """
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
 import re
+import threading
 import time
 import uuid
 
@@ -97,19 +100,47 @@ def read_output(spark: SparkSession, out: str, name: str, weeks: list[dt.date] |
     return frame
 
 
+_LOCKS_GUARD = threading.Lock()
+_WEEK_LOCKS: dict[tuple[str, dt.date], threading.Lock] = {}
+
+
+@contextlib.contextmanager
+def week_writer(path: str, weeks: list[dt.date]):
+    """Hold the in-process writer lock of each target week of an output (in date order).
+
+    Writers of the same week from threads of one application wait for each
+    other; writers in other applications must be kept apart by whatever
+    schedules them.
+    """
+    key = plain_path(path)
+    with _LOCKS_GUARD:
+        locks = [_WEEK_LOCKS.setdefault((key, w), threading.Lock()) for w in sorted(set(weeks))]
+    with contextlib.ExitStack() as stack:
+        for lock in locks:
+            stack.enter_context(lock)
+        yield
+
+
 def write_weeks(df: DataFrame, out: str, name: str, weeks: list[dt.date], manifest: bool = True) -> None:
     """Replace exactly ``weeks`` of stored output ``name`` with ``df``'s rows for them.
 
-    ``df`` carries ``week_start``.  With ``manifest=False`` the caller
-    records the manifest states itself (a run records all its outputs at
-    once).  If it reads the very weeks it replaces,
-    it is checkpointed first (to the shared checkpoint folder) so that
-    clearing a week cannot pull rows from under it.  The manifest first marks the weeks as
+    ``df`` carries ``week_start``.  The manifest first marks the weeks as
     being written; each target week that is already stored is overwritten
     with nothing; the new rows are appended in one job, partitioned by week;
     and the manifest then marks the weeks as finished.  Weeks absent from
     ``df`` end up empty; weeks not in ``weeks`` are never touched.
+
+    With ``manifest=False`` the caller records the manifest states itself (a
+    run records all its outputs at once).  If ``df`` reads the very weeks it
+    replaces, it is checkpointed first (to the shared checkpoint folder) so
+    that clearing a week cannot pull rows from under it.  Writers of the
+    same week within this application take turns (``week_writer``).
     """
+    with week_writer(output_path(out, name), weeks):
+        _replace_weeks(df, out, name, weeks, manifest)
+
+
+def _replace_weeks(df: DataFrame, out: str, name: str, weeks: list[dt.date], manifest: bool) -> None:
     spark = df.sparkSession
     path = output_path(out, name)
     schema = schemas.OUTPUTS[name]

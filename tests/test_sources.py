@@ -85,3 +85,19 @@ def test_inputs_are_checked_for_required_columns(spark, tmp_path):
     ).parquet(f"{root}/rightsholder_payouts.parquet")
     row = read_table(spark, root, "rightsholder_payouts").first()
     assert (row.rightsholder_id, row.amount) == (2, 1.5)
+
+
+def test_concurrent_writers_of_a_week_take_turns(spark, tmp_path):
+    from concurrent.futures import ThreadPoolExecutor
+
+    out = str(tmp_path / "out")
+    name = config.WEEKLY_RIGHTSHOLDER_PAYOUT
+    week = dt.date(2024, 12, 2)
+    frames = [
+        spark.createDataFrame([(week, h, 1, float(k), 1.0) for h in range(20)], schemas.OUTPUTS[name]) for k in range(4)
+    ]
+    with ThreadPoolExecutor(4) as pool:
+        list(pool.map(lambda f: write_weeks(f, out, name, [week]), frames))
+    amounts = {r.weekly_payout for r in read_output(spark, out, name).collect()}
+    assert len(amounts) == 1
+    assert read_output(spark, out, name).count() == 20
