@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from playledger.functions import calendar as cal
-from playledger.plans.charts import restatement_diff
+from playledger.operators.compare import restatement_diff
 
 
 @settings(max_examples=5, deadline=None)

@@ -148,7 +148,7 @@ def test_changed_dimensions_restate_a_rerun_week(spark, inputs, tmp_path):
     after = rows_of(runs.daily_report_run(spark, changed, "2024-12-11", out))
     assert after != before
     assert after == rows_of(st.compute_stages(changed, [WEEK]).report.drop("week_start"))
-    from playledger.plans.charts import restatement_diff
+    from playledger.operators.compare import restatement_diff
 
     diff = restatement_diff(
         spark.createDataFrame(before, st.compute_stages(inputs, [WEEK]).report.drop("week_start").schema),
