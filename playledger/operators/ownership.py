@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playledger.config import DEFAULT_SPLIT, SplitPolicy
+from playledger.operators.expand import expand_counts
 from playledger.operators.joins import split_hot_join
 
 RIGHTS_COLUMNS = ("track_id", "rightsholder_id", "valid_from", "valid_to")
@@ -133,25 +134,6 @@ def quarantine_rights(rights: DataFrame) -> tuple[DataFrame, DataFrame]:
     return clean, flagged
 
 
-def expand_counts(groups: DataFrame, count: Column, chunk: int = 100_000, index: str | None = None) -> DataFrame:
-    """Repeat each row of ``groups`` ``count`` times (numbered 1.. in column ``index`` if given).
-
-    A row is first cut into chunks of at most ``chunk`` copies, the chunks
-    are spread over tasks, and each task generates its chunks' copies, so a
-    very large count is generated by many tasks.
-    """
-    n = count.cast("bigint")
-    chunks = groups.withColumn("_n", n).where(F.col("_n") > 0).withColumn(
-        "_chunk", F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor((F.col("_n") - 1) / F.lit(chunk)).cast("bigint")))
-    )
-    spread = chunks.repartition("_chunk", *[c for c in groups.columns])
-    size = F.least(F.lit(chunk).cast("bigint"), F.col("_n") - F.col("_chunk") * F.lit(chunk))
-    copies = spread.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("bigint"), size)))
-    if index:
-        copies = copies.withColumn(index, F.col("_chunk") * F.lit(chunk) + F.col("_copy"))
-    return copies.drop("_n", "_chunk", "_copy")
-
-
 def ownership_overlaps(rights: DataFrame) -> DataFrame:
     """Unordered pairs of sound periods of one track sharing at least one day.
 

@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playledger.operators.ownership import expand_counts
+from playledger.operators.expand import expand_counts
 
 
 def rank_titles(titles: DataFrame) -> DataFrame:

@@ -109,7 +109,9 @@ def test_quarantine_splits_every_row_once(spark):
 
 def test_expand_counts_generates_exact_copies(spark):
     groups = spark.createDataFrame([("a", 0), ("b", 1), ("c", 7), ("d", 25)], "k string, n long")
-    got = own.expand_counts(groups, F.col("n"), chunk=4).groupBy("k").count().collect()
+    from playledger.operators.expand import expand_counts
+
+    got = expand_counts(groups, F.col("n"), chunk=4).groupBy("k").count().collect()
     assert sorted(map(tuple, got)) == [("b", 1), ("c", 7), ("d", 25)]
 
 
