@@ -330,3 +330,8 @@ holders AS (
 )
 SELECT * FROM holders WHERE monday_holders <> sunday_holders
 """
+
+
+def approx_listeners_per_holder_week(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct listeners per holder and week over the plays credited to the holder."""
+    return charts.approx_listeners_per_holder_week(load_inputs(spark, root))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playledger.functions.calendar import week_start
-from playledger.operators.ownership import usable_rights
+from playledger.operators.ownership import credit_play_days, usable_rights
 from playledger.operators.plays import qualifying_plays
 from playledger.plans import stages as st
 from playledger.sources.payouts import registered_weeks
@@ -170,3 +170,22 @@ def ownership_changes_in_week(inputs: Inputs) -> DataFrame:
         F.array_sort(F.collect_set(F.when(on_sunday, F.col("rightsholder_id")))).alias("sunday_holders"),
     )
     return holders.where(F.col("monday_holders") != F.col("sunday_holders"))
+
+
+def approx_listeners_per_holder_week(inputs: Inputs, lg_k: int = LISTENER_SKETCH_LG_K) -> DataFrame:
+    """Estimated distinct listeners each holder reached per week through the plays credited to it.
+
+    Plays are reduced once to a listener sketch per week, track and UTC day;
+    those sketches follow the day-grain ownership join and are merged per
+    holder, so a listener heard on several of a holder's tracks counts once
+    and no play is read twice.  ``credited_plays`` is exact.
+    """
+    plays = qualifying_plays(inputs.listens).where(F.col("track_id").isNotNull())
+    days = plays.groupBy("week_start", "track_id", "event_date").agg(
+        F.hll_sketch_agg("user_id", lg_k).alias("sketch"), F.count(F.lit(1)).alias("plays")
+    )
+    credited = credit_play_days(days, inputs.rights)
+    return credited.groupBy("week_start", "rightsholder_id").agg(
+        F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("listeners"),
+        F.sum("plays").cast("bigint").alias("credited_plays"),
+    )

@@ -34,6 +34,31 @@ def test_listener_estimates_within_bounds(spark, data_dir):
     assert max(r.exact for r in rows) > 100
 
 
+def test_holder_listener_estimates_within_bounds(spark, data_dir):
+    from playledger.functions.calendar import utc_date
+    from playledger.operators.ownership import usable_rights
+
+    root = f"{data_dir}/sf0.01"
+    got = analysis_jobs.approx_listeners_per_holder_week(spark, root)
+    plays = qualifying_plays(read_table(spark, root, "listen_events")).where(F.col("track_id").isNotNull())
+    rights = usable_rights(read_table(spark, root, "track_rights")).alias("r")
+    p = plays.withColumn("event_date", utc_date("event_time")).alias("p")
+    pairs = p.join(
+        rights,
+        (F.col("p.track_id") == F.col("r.track_id")) & F.col("p.event_date").between(F.col("r.valid_from"), F.col("r.valid_to")),
+    )
+    exact = pairs.groupBy("p.week_start", "r.rightsholder_id").agg(
+        F.countDistinct("p.user_id").alias("exact"), F.count(F.lit(1)).alias("exact_plays")
+    )
+    holder = F.col("rightsholder_id").isNotNull()
+    rows = got.where(holder).join(exact.where(holder), ["week_start", "rightsholder_id"], "full").collect()
+    assert rows and all(r.listeners is not None and r.exact is not None for r in rows)
+    assert all(r.credited_plays == r.exact_plays for r in rows)
+    within = sum(abs(r.listeners - r.exact) <= 0.05 * r.exact for r in rows)
+    assert within >= 0.95 * len(rows)
+    assert all(abs(r.listeners - r.exact) <= max(2, 0.2 * r.exact) for r in rows)
+
+
 def _plan(frame) -> str:
     """The formatted physical plan, which lists each scan's pushed filters in full."""
     text = io.StringIO()

@@ -36,7 +36,7 @@ def test_every_job_has_sql_or_a_dedicated_test():
         if callable(fn) and getattr(fn, "__module__", "") == module.__name__ and not name.startswith("_")
         and not hasattr(module, name.upper() + "_SQL")
     }
-    assert without == {"approx_listeners_per_track_week", "backfill_restart"}
+    assert without == {"approx_listeners_per_track_week", "approx_listeners_per_holder_week", "backfill_restart"}
 
 
 @pytest.mark.parametrize(
