@@ -26,7 +26,7 @@ class WeekPayouts:
 
 def payout_table_exists(payout_tables: DataFrame, week: dt.date) -> bool:
     """Whether the registry lists a payout table for the week of Monday ``week``."""
-    return bool(payout_tables.where(F.col("week_start") == F.lit(week)).limit(1).count())
+    return not payout_tables.where(F.col("week_start") == F.lit(week)).isEmpty()
 
 
 def load_week_payouts(payouts: DataFrame, payout_tables: DataFrame, ds: str) -> WeekPayouts:
