@@ -192,3 +192,18 @@ def test_pricing_split_path_equals_broadcast_path(spark):
     key = lambda r: repr(tuple(r))
     assert sorted(broadcast.collect(), key=key) == sorted(split.collect(), key=key)
     assert broadcast.count() == 60
+
+
+def test_split_join_with_null_keys_and_several_hot_keys(spark):
+    from playledger.operators.joins import split_hot_join
+
+    big = spark.createDataFrame(
+        [(k, i) for k, n in ((1, 50), (2, 30), (3, 2)) for i in range(n)] + [(None, 0), (None, 1)],
+        "k long, i long",
+    )
+    small = spark.createDataFrame([(1, "a"), (1, "b"), (2, "c"), (3, "d"), (None, "z")], "k long, v string")
+    got = split_hot_join(big, small, ["k"], rows_per_split=8)
+    plain = big.join(small, ["k"])
+    key = lambda r: (r.k, r.i, r.v)
+    assert sorted(got.select("k", "i", "v").collect(), key=key) == sorted(plain.select("k", "i", "v").collect(), key=key)
+    assert got.count() == 50 * 2 + 30 + 2
