@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playledger import config, schemas
-from playledger.functions.calendar import RunWeek, parse_run_date, utc_instant, week_start, weeks_touching
+from playledger.functions.calendar import RunWeek, parse_run_date, week_start, weeks_touching
 from playledger.plans import stages as st
 from playledger.sources.payouts import payout_table_exists, ready_weeks
 from playledger.sources.store import finished_outputs, read_output, record, write_weeks
@@ -112,13 +112,15 @@ def weeks_to_refresh(listens: DataFrame, payout_tables: DataFrame, since: dt.dat
 
 
 def parse_instant(t: str | dt.datetime) -> dt.datetime:
-    """A UTC instant from ``yyyy-mm-dd[ HH:MM:SS]`` text (or an aware/naive-UTC datetime)."""
+    """A UTC instant from ``yyyy-mm-dd[ HH:MM:SS[+hh:mm]]`` text or a datetime (naive means UTC)."""
     if isinstance(t, dt.datetime):
-        return t if t.tzinfo else t.replace(tzinfo=dt.timezone.utc)
-    text = t.strip().replace("T", " ")
-    if len(text) <= 10:
-        return utc_instant(parse_run_date(text))
-    return dt.datetime.fromisoformat(text).replace(tzinfo=dt.timezone.utc)
+        value = t
+    else:
+        text = t.strip().replace("T", " ")
+        value = dt.datetime.combine(parse_run_date(text), dt.time()) if len(text) <= 10 else dt.datetime.fromisoformat(text)
+    if value.tzinfo is None:
+        return value.replace(tzinfo=dt.timezone.utc)
+    return value.astimezone(dt.timezone.utc)
 
 
 REFRESH_STATE = "_refresh_state"

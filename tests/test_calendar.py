@@ -94,3 +94,13 @@ def test_utc_date_ignores_session_time_zone(spark):
             assert got == [t.date() for t in instants]
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_instants_are_read_as_utc():
+    from playledger.plans.runs import parse_instant
+
+    utc = dt.timezone.utc
+    expected = dt.datetime(2025, 1, 20, tzinfo=utc)
+    for text in ("2025-01-20", "2025-1-20", "2025-01-20 00:00:00", "2025-01-20T02:00:00+02:00", "2025-01-20T00:00:00Z"):
+        assert parse_instant(text) == expected
+    assert parse_instant(dt.datetime(2025, 1, 20)) == expected
