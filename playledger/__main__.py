@@ -5,8 +5,12 @@
     python -m playledger restart  --input ROOT --out OUT --start D --end D
     python -m playledger refresh  --input ROOT --out OUT [--since 'YYYY-MM-DD HH:MM:SS']
     python -m playledger ingest   --shards SHARD_ROOT --out DATASET
+    python -m playledger stream-ingest  --source FILES --out DATASET --checkpoint CKPT [--once]
+    python -m playledger stream-refresh --source FILES --input ROOT --out OUT --checkpoint CKPT [--once]
 
-``daily`` defaults to today's UTC date, the scheduled daily run.
+``daily`` defaults to today's UTC date, the scheduled daily run.  The
+stream commands run until stopped, or with ``--once`` until the files
+present at start are processed.
 """
 
 from __future__ import annotations
@@ -17,6 +21,7 @@ import datetime as dt
 from playledger.plans import report_jobs, runs
 from playledger.session import build_session
 from playledger.sources import shards
+from playledger.streaming import listens as streams
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -37,6 +42,15 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--shards", required=True, help="folder of listen_yyyymmdd shard folders")
     p.add_argument("--out", required=True, help="day-partitioned listen dataset to write")
     p.add_argument("--master", default=None)
+    for name in ("stream-ingest", "stream-refresh"):
+        p = sub.add_parser(name)
+        p.add_argument("--source", required=True, help="folder where listen shard files arrive")
+        p.add_argument("--out", required=True)
+        p.add_argument("--checkpoint", required=True, help="streaming checkpoint folder (shared storage)")
+        p.add_argument("--once", action="store_true", help="process the files present, then stop")
+        p.add_argument("--interval", default="1 minute")
+        if name == "stream-refresh":
+            p.add_argument("--input", required=True, help="folder holding the other input tables")
     args = parser.parse_args(argv)
 
     spark = build_session(master=getattr(args, "master", None))
@@ -55,6 +69,14 @@ def main(argv: list[str] | None = None) -> None:
     elif args.command == "ingest":
         rows = shards.ingest_listen_shards(spark, args.shards, args.out).count()
         print(f"{rows} listen rows stored")
+    elif args.command == "stream-ingest":
+        streams.start_listen_ingest(
+            spark, args.source, args.out, args.checkpoint, available_now=args.once, interval=args.interval
+        ).awaitTermination()
+    elif args.command == "stream-refresh":
+        streams.start_report_refresh(
+            spark, args.source, args.input, args.out, args.checkpoint, available_now=args.once, interval=args.interval
+        ).awaitTermination()
 
 
 if __name__ == "__main__":
