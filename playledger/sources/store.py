@@ -19,6 +19,7 @@ import re
 import threading
 import time
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -151,8 +152,13 @@ def _replace_weeks(df: DataFrame, out: str, name: str, weeks: list[dt.date], man
     if manifest:
         record(spark, out, [name], weeks, "started")
     empty = spark.createDataFrame([], schema).drop("week_start")
-    for week in sorted(stored):
+
+    def clear(week: dt.date) -> None:
         empty.write.mode("overwrite").parquet(f"{path}/week_start={week.isoformat()}")
+
+    # Clearing weeks are independent small jobs; run them side by side.
+    with ThreadPoolExecutor(max_workers=max(1, min(8, len(stored)))) as pool:
+        list(pool.map(clear, sorted(stored)))
     target = df.where(F.col("week_start").isin(list(weeks))).select("week_start", *columns)
     target.write.mode("append").partitionBy("week_start").parquet(path)
     if manifest:
