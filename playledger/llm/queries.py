@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playledger.llm import mixing, packing, simhash, toxicity
+from playledger.llm import html_text, language_model, licenses, mixing, neighbours, packing, perspectives, simhash, toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -45,3 +45,33 @@ def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its SimHash fingerprint (hexadecimal) and the smallest id of its near-duplicate group."""
     groups = simhash.near_duplicates(_table(spark, folder, "documents"))
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def speaker_perspectives(spark: SparkSession, folder: str) -> DataFrame:
+    """Every conversation rendered once for each of its participants."""
+    return perspectives.rotated(_table(spark, folder, "conversations"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    pages = html_text.with_main_text(_table(spark, folder, "pages"), ["page_id", "url"])
+    return pages.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty nearest vectors of every twentieth one."""
+    found = neighbours.nearest(_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
+    return found.withColumn("rank", F.col("rank").cast("int"))
+
+
+def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """The log-probability of every document, from a language model that has not seen one fifth of them."""
+    found = language_model.scored(_table(spark, folder, "documents"), _fold() != 1)
+    return found.select("doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """The licence notices of every document, and their families."""
+    documents = _table(spark, folder, "documents")
+    found = licenses.notices(documents, licenses.train(documents))
+    return found.withColumn("families", F.array_sort(F.array_distinct("notices.family")))

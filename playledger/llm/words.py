@@ -24,7 +24,7 @@ def slices(batches: Iterable[pa.RecordBatch], column: str, limit: int = SLICE_BY
         edges = [0, *(np.flatnonzero(np.diff(part)) + 1), batch.num_rows]
         for start, end in zip(edges, edges[1:]):
             if end > start:
-                yield batch.slice(start, end - start)
+                yield batch.take(pa.array(np.arange(start, end)))
 
 
 def split_words(texts: pa.Array, lower: bool = True) -> tuple[pa.Array, np.ndarray]:
@@ -32,6 +32,8 @@ def split_words(texts: pa.Array, lower: bool = True) -> tuple[pa.Array, np.ndarr
 
     ``lower`` changes A-Z only.
     """
+    if texts.offset:  # some string functions misread arrays that start inside a buffer
+        texts = texts.take(pa.array(np.arange(len(texts))))
     texts = pc.fill_null(texts.cast(pa.large_string()), "")
     lists = pc.ascii_split_whitespace(pc.ascii_lower(texts) if lower else texts)
     offsets = np.asarray(lists.offsets, dtype=np.int64)
