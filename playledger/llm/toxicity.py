@@ -108,10 +108,12 @@ class ToxicityModel:
     slope: float
 
     def word_scores(self, words: list[str]) -> np.ndarray:
-        if not words:
-            return np.zeros(0)
-        feature, owner, weight = _subsequences(words)
-        return np.bincount(owner, weight * self.weights[feature], minlength=len(words))
+        scores = [np.zeros(0)]
+        for start in range(0, len(words), 20_000):
+            part = words[start : start + 20_000]
+            feature, owner, weight = _subsequences(part)
+            scores.append(np.bincount(owner, weight * self.weights[feature], minlength=len(part)))
+        return np.concatenate(scores)
 
     def worst_words(self, texts: pa.Array) -> np.ndarray:
         words, row = _units(texts)
@@ -144,19 +146,22 @@ def _fit_words(words: list[str], code: np.ndarray, toxic: np.ndarray) -> np.ndar
     marks = np.unique(np.concatenate([order[: LANDMARKS * 2 // 3], common[: LANDMARKS // 3]]))
 
     feature, owner, weight = _subsequences([words[i] for i in marks])
-    landmarks = np.zeros((1 << FEATURE_BITS, len(marks)), np.float32)
-    np.add.at(landmarks, (feature, owner), weight)
+    used, place = np.unique(feature, return_inverse=True)
+    landmarks = np.zeros((len(used) + 1, len(marks)), np.float32)  # the last row stands for all other features
+    np.add.at(landmarks, (place, owner), weight)
+    row_of = np.full(1 << FEATURE_BITS, len(used), np.int32)
+    row_of[used] = np.arange(len(used))
     values, vectors = np.linalg.eigh(landmarks.T @ landmarks)
     useful = values > 1e-3 * values.max()
     project = landmarks @ (vectors[:, useful] / np.sqrt(values[useful])).astype(np.float32)
 
     def coordinates(chosen: np.ndarray) -> np.ndarray:
         rows = []
-        for part in np.array_split(chosen, len(chosen) // 5000 + 1):
+        for part in np.array_split(chosen, len(chosen) // 500 + 1):
             feature, owner, weight = _subsequences([words[i] for i in part])
             place = np.argsort(owner, kind="stable")
             starts = np.searchsorted(owner[place], np.arange(len(part)))
-            rows.append(np.add.reduceat(project[feature[place]] * weight[place, None], starts, axis=0))
+            rows.append(np.add.reduceat(project[row_of[feature[place]]] * weight[place, None], starts, axis=0))
         return np.concatenate(rows)
 
     harmless = np.flatnonzero(in_clean > 0)
@@ -167,7 +172,7 @@ def _fit_words(words: list[str], code: np.ndarray, toxic: np.ndarray) -> np.ndar
     # Negative words to start with; those the machine gets wrong are added as it learns.
     by_count = harmless[np.argsort(-in_clean[harmless], kind="stable")]
     negatives = np.union1d(by_count[:2000], by_count[:: len(by_count) // 6000 + 1])
-    learned, folded = np.zeros(project.shape[1] + 1), np.zeros(len(project))
+    learned, folded = np.zeros(project.shape[1] + 1), np.zeros(1 << FEATURE_BITS)
     for _ in range(5):
         if not len(insults) or not len(negatives):
             break
@@ -177,7 +182,7 @@ def _fit_words(words: list[str], code: np.ndarray, toxic: np.ndarray) -> np.ndar
         seen = np.sqrt(np.where(y > 0, in_toxic[chosen], in_clean[chosen]))
         balance = seen[y < 0].sum() / seen[y > 0].sum()
         learned = _squared_hinge(x, y, seen * np.where(y > 0, min(balance, 10.0), 1.0), learned)
-        folded = project @ learned[:-1]
+        folded = (project @ learned[:-1])[row_of]
         score = ToxicityModel(folded, 0, 1).word_scores(words) + learned[-1]
         wrong = harmless[score[harmless] > -0.8]
         negatives = np.union1d(negatives, wrong[np.argsort(-score[wrong], kind="stable")][:4000])
