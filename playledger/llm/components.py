@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from playledger.llm.storage import stored
 
+EDGES_PER_FILE = 1_000_000
+
 
 def smallest_reachable(links: DataFrame) -> DataFrame:
     """For each node of ``links`` (columns ``a`` and ``b``), the smallest node it is connected with.
@@ -19,13 +21,14 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
     low, high = F.least("a", "b"), F.greatest("a", "b")
     edges = stored(links.where("a <> b").select(high.alias("a"), low.alias("b")).distinct())
     seen = _state(edges)
+    files = seen[0] // EDGES_PER_FILE + 1  # relinking never adds edges
     while True:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         lowest = both.groupBy("a").agg(F.least("a", F.min("b")).alias("low"))
         raised = both.where("b > a").join(lowest, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
         lowest = raised.groupBy("a").agg(F.min("b").alias("low"))
         between = raised.join(lowest, "a").where("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b"))
-        edges = stored(between.union(lowest).distinct())
+        edges = stored(between.union(lowest).distinct().coalesce(files))
         now = _state(edges)
         if now == seen:
             break
