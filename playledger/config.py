@@ -53,8 +53,3 @@ class SplitPolicy:
 
 
 DEFAULT_SPLIT = SplitPolicy()
-
-# Holder prices (one row per holder and payout amount) are broadcast to the
-# pricing join only when the payout rows they come from number at most this
-# many, an upper bound on their own row count (about 50 MB at this size).
-PRICE_BROADCAST_ROWS = 1_000_000

@@ -33,9 +33,9 @@ def split_hot_join(
     ``[0, splits)`` per row and its rows in ``small`` are repeated once per
     salt, so no join task receives more than about ``rows_per_split`` rows
     of one key.  ``counts`` (rows of ``big`` per key, in column ``count``)
-    may be passed when already computed.  The salt of a row is derived from
-    its position in its input partition, so a recomputed partition gets the
-    same salts.
+    may be passed when already computed.  The salt of a row is a hash of its
+    values, so a recomputed row gets the same salt in whatever order its
+    partition arrives.
     """
     if counts is None:
         counts = big.groupBy(*keys).agg(F.count(F.lit(1)).alias(count))
@@ -45,7 +45,7 @@ def split_hot_join(
         .withColumn(
             SALT,
             F.when(F.col("_splits").isNull(), F.lit(0)).otherwise(
-                F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.col("_splits")).cast("int")
+                F.pmod(F.xxhash64(*(F.col(f"`{c}`") for c in big.columns)), F.col("_splits")).cast("int")
             ),
         )
         .drop("_splits")

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playledger.config import DEFAULT_SPLIT, PRICE_BROADCAST_ROWS
+from playledger.config import DEFAULT_SPLIT
 from playledger.operators.joins import split_hot_join
 from playledger.functions.calendar import week_end_key, week_start_key
 
@@ -51,24 +51,17 @@ def holder_totals(titled: DataFrame, payouts: DataFrame) -> DataFrame:
 def price_titled(
     titled: DataFrame,
     totals: DataFrame,
-    totals_bound: int | None = None,
     rows_per_split: int = DEFAULT_SPLIT.rows_per_split,
 ) -> DataFrame:
     """Stage 5 per week: each titled row once per price of its holder, as report columns.
 
-    ``totals`` holds one row per holder and amount.  When ``totals_bound``,
-    a proven upper bound on its rows, is at most ``PRICE_BROADCAST_ROWS``
-    it is broadcast, so the titled rows are priced where they are.
-    Otherwise the join splits holders with more than ``rows_per_split``
-    titled rows over several tasks (``split_hot_join``), so a holder owning
-    a large share of tracks never gathers in one task.
+    ``totals`` holds one row per holder and amount.  The join splits holders
+    with more than ``rows_per_split`` titled rows over several tasks
+    (``split_hot_join``), so a holder owning a large share of tracks never
+    gathers in one task.
     """
     prices = totals.select("week_start", "rightsholder_id", "per_track_payout")
-    if totals_bound is not None and totals_bound <= PRICE_BROADCAST_ROWS:
-        joined = titled.join(F.broadcast(prices), WEEK_HOLDER)
-    else:
-        joined = split_hot_join(titled, prices, WEEK_HOLDER, rows_per_split)
-    return project_report(joined)
+    return project_report(split_hot_join(titled, prices, WEEK_HOLDER, rows_per_split))
 
 
 def project_report(priced: DataFrame) -> DataFrame:

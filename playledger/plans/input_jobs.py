@@ -68,7 +68,10 @@ def load_week_payouts(spark: SparkSession, root: str, ds: str = EXAMPLE_RUN_DATE
     """
     inputs = load_inputs(spark, root)
     week = po.load_week_payouts(inputs.payouts, inputs.payout_tables, ds)
-    log.info("payout table for week %s %s", week.week_start, "exists" if week.table_exists else "is missing")
+    if week.table_exists:
+        log.info("payout table for week %s exists", week.week_start)
+    else:
+        log.warning("payout table for week %s is missing", week.week_start)
     return week.rows
 
 
@@ -155,14 +158,14 @@ def listen_row_quarantine(spark: SparkSession, root: str, out: str | None = None
     """Set aside play rows that can never count, each with its reason.
 
     Writes the flagged rows to ``<out>/listen_quarantine`` (partitioned by
-    shard day) and returns them as stored.  The passed rows are not copied:
-    ``playledger.operators.quality.quarantine_listens`` hands them on
-    unchanged as a lazy frame for the next step.
+    shard day) and returns them as stored.  The other rows pass on unchanged
+    to ``<out>/listen_passed``, partitioned alike.
     """
     out = output_root(spark, out)
-    _, flagged = quality.quarantine_listens(read_table(spark, root, LISTEN_EVENTS))
+    passed, flagged = quality.quarantine_listens(read_table(spark, root, LISTEN_EVENTS))
     flagged.write.mode("overwrite").partitionBy("shard_date").parquet(output_path(out, "listen_quarantine"))
-    stored = spark.read.parquet(output_path(out, "listen_quarantine"))
+    passed.write.mode("overwrite").partitionBy("shard_date").parquet(output_path(out, "listen_passed"))
+    stored = spark.read.schema(flagged.schema).parquet(output_path(out, "listen_quarantine"))
     return stored.select(*quality.LISTEN_COLUMNS, "reason")
 
 

@@ -17,7 +17,7 @@ from playledger import config, schemas
 from playledger.functions.calendar import RunWeek, parse_run_date, week_start, weeks_touching
 from playledger.plans import stages as st
 from playledger.sources.payouts import payout_table_exists, ready_weeks
-from playledger.sources.store import finished_outputs, read_output, record, write_weeks
+from playledger.sources.store import finished_outputs, read_output, record, week_writer, write_weeks
 from playledger.sources.tables import Inputs, load_inputs
 
 
@@ -27,11 +27,17 @@ def run_weeks(spark: SparkSession, inputs: Inputs, out: str, weeks: list[dt.date
     The manifest marks the weeks' outputs as finished after the last write.
     Weeks already recorded as finished are first marked as started again,
     so a run stopped anywhere in between leaves its weeks recognisably
-    unfinished (weeks never finished need no mark).
+    unfinished (weeks never finished need no mark).  Runs of one week within
+    an application take turns as a whole.
     """
     weeks = sorted(set(weeks))
     if not weeks:
         return
+    with week_writer(out, weeks):
+        _run_weeks(spark, inputs, out, weeks, upto)
+
+
+def _run_weeks(spark: SparkSession, inputs: Inputs, out: str, weeks: list[dt.date], upto: int) -> None:
     names = list(config.STAGE_OUTPUTS[:upto])
     done = finished_outputs(spark, out)
     record(spark, out, names, [w for w in weeks if done.get(w)], "started")
@@ -47,8 +53,7 @@ def run_weeks(spark: SparkSession, inputs: Inputs, out: str, weeks: list[dt.date
         write_weeks(st.holder_payouts(titled, inputs.payouts, weeks), out, names[3], weeks, manifest=False)
     if upto >= 5:
         totals = read_output(spark, out, names[3], weeks)
-        bound = st.payout_rows_bound(inputs.payouts, weeks)
-        write_weeks(st.weekly_report(titled, totals, bound), out, names[4], weeks, manifest=False)
+        write_weeks(st.weekly_report(titled, totals), out, names[4], weeks, manifest=False)
     record(spark, out, names, weeks, "finished")
 
 

@@ -32,14 +32,14 @@ def read_shard_folders(spark: SparkSession, root: str, prefix: str = SHARD_PREFI
 
     Files are read with the declared shard schema (no inference, so columns
     missing from older shards read as null) and ``shard_date`` is recovered
-    from each file's folder name.  Other folders are ignored; a root without
+    from each file's folder name.  Other folders, and those whose digits are no date, are ignored; a root without
     any shard folder raises.
     """
     pattern = f"{root.rstrip('/')}/{prefix}{_EIGHT_DIGITS}"
     shards = spark.read.schema(schemas.LISTEN_SHARD).parquet(pattern)
     name = "/" + re.escape(prefix) + "([0-9]{8})/"
-    day = F.to_date(F.regexp_extract(F.col("_metadata.file_path"), name, 1), "yyyyMMdd")
-    return shards.select(*[day.alias(c) if c == "shard_date" else F.col(c) for c in schemas.LISTEN_EVENTS.fieldNames()])
+    day = F.try_to_timestamp(F.regexp_extract(F.col("_metadata.file_path"), name, 1), F.lit("yyyyMMdd")).cast("date")
+    return shards.where(day.isNotNull()).select(*[day.alias(c) if c == "shard_date" else F.col(c) for c in schemas.LISTEN_EVENTS.fieldNames()])
 
 
 def write_day_partitioned(listens: DataFrame, out: str) -> None:

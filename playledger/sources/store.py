@@ -1,8 +1,8 @@
 """Stored multi-week outputs, one ``week_start=YYYY-MM-DD`` folder per week.
 
-Replacing a week is the only way outputs change: the week's folder is
-cleared and the new rows appended, so an empty result clears the week and
-every other week keeps its files.  A small manifest records, per output and
+Replacing a week is the only way outputs change: its old rows stay until the
+new ones are committed, an empty result clears the week, and every other week
+keeps its files.  A small manifest records, per output and
 week, that the week's write finished; restarts use it to find weeks whose
 outputs are missing or were left partial.
 
@@ -19,28 +19,22 @@ import re
 import threading
 import time
 import uuid
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from playledger import schemas
 
 MANIFEST = "_manifest"
 MANIFEST_SCHEMA = "output string, week_start date, state string, stamp bigint"
-_WEEK_DIR = re.compile(r"/week_start=(\d{4}-\d{2}-\d{2})/")
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared scratch folder, as named by ``spark.checkpoint.dir``.
-
-    Falls back to the catalog warehouse when no checkpoint folder is set.
-    """
+    """The cluster's shared scratch folder, as named by ``spark.checkpoint.dir``."""
     for read in (
         lambda: spark.sparkContext.getCheckpointDir(),
         lambda: spark.conf.get("spark.checkpoint.dir", None),
-        lambda: spark.conf.get("spark.sql.warehouse.dir"),
     ):
         try:
             value = read()
@@ -77,16 +71,11 @@ def _read_or_none(spark: SparkSession, path: str, schema=None) -> DataFrame | No
 
 
 def stored_weeks(spark: SparkSession, out: str, name: str) -> set[dt.date]:
-    """Weeks that have a folder in a stored output (from the file listing only)."""
+    """Weeks with rows in a stored output; only the partition column is read."""
     frame = _read_or_none(spark, output_path(out, name), schemas.OUTPUTS[name])
     if frame is None:
         return set()
-    found = set()
-    for path in frame.inputFiles():
-        m = _WEEK_DIR.search(path)
-        if m:
-            found.add(dt.date.fromisoformat(m.group(1)))
-    return found
+    return {row.week_start for row in frame.select("week_start").distinct().collect()}
 
 
 def read_output(spark: SparkSession, out: str, name: str, weeks: list[dt.date] | None = None) -> DataFrame:
@@ -102,7 +91,7 @@ def read_output(spark: SparkSession, out: str, name: str, weeks: list[dt.date] |
 
 
 _LOCKS_GUARD = threading.Lock()
-_WEEK_LOCKS: dict[tuple[str, dt.date], threading.Lock] = {}
+_WEEK_LOCKS: dict[tuple[str, dt.date], threading.RLock] = {}
 
 
 @contextlib.contextmanager
@@ -115,7 +104,7 @@ def week_writer(path: str, weeks: list[dt.date]):
     """
     key = plain_path(path)
     with _LOCKS_GUARD:
-        locks = [_WEEK_LOCKS.setdefault((key, w), threading.Lock()) for w in sorted(set(weeks))]
+        locks = [_WEEK_LOCKS.setdefault((key, w), threading.RLock()) for w in sorted(set(weeks))]
     with contextlib.ExitStack() as stack:
         for lock in locks:
             stack.enter_context(lock)
@@ -126,16 +115,15 @@ def write_weeks(df: DataFrame, out: str, name: str, weeks: list[dt.date], manife
     """Replace exactly ``weeks`` of stored output ``name`` with ``df``'s rows for them.
 
     ``df`` carries ``week_start``.  The manifest first marks the weeks as
-    being written; each target week that is already stored is overwritten
-    with nothing; the new rows are appended in one job, partitioned by week;
-    and the manifest then marks the weeks as finished.  Weeks absent from
-    ``df`` end up empty; weeks not in ``weeks`` are never touched.
+    being written; one job writes the new rows and puts them in place of the
+    old ones when it commits, so a failed write leaves the old rows; weeks
+    absent from ``df`` are then overwritten with nothing; and the manifest
+    marks the weeks as finished.  Weeks not in ``weeks`` are never touched.
 
     With ``manifest=False`` the caller records the manifest states itself (a
-    run records all its outputs at once).  If ``df`` reads the very weeks it
-    replaces, it is checkpointed first (to the shared checkpoint folder) so
-    that clearing a week cannot pull rows from under it.  Writers of the
-    same week within this application take turns (``week_writer``).
+    run records all its outputs at once).  ``df`` may read the very weeks it
+    replaces.  Writers of the same week within this application take turns
+    (``week_writer``).
     """
     with week_writer(output_path(out, name), weeks):
         _replace_weeks(df, out, name, weeks, manifest)
@@ -147,20 +135,15 @@ def _replace_weeks(df: DataFrame, out: str, name: str, weeks: list[dt.date], man
     schema = schemas.OUTPUTS[name]
     columns = [c for c in schema.fieldNames() if c != "week_start"]
     stored = stored_weeks(spark, out, name) & set(weeks)
-    if stored and _reads_weeks(df, path, stored):
-        df = df.checkpoint()
     if manifest:
         record(spark, out, [name], weeks, "started")
+    written = Observation()
+    target = df.where(F.col("week_start").isin(list(weeks))).select("week_start", *columns)
+    target = target.observe(written, F.collect_set("week_start").alias("weeks"))
+    target.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("week_start").parquet(path)
     empty = spark.createDataFrame([], schema).drop("week_start")
-
-    def clear(week: dt.date) -> None:
+    for week in sorted(stored - set(written.get["weeks"])) if stored else []:
         empty.write.mode("overwrite").parquet(f"{path}/week_start={week.isoformat()}")
-
-    # Clearing weeks are independent small jobs; run them side by side.
-    with ThreadPoolExecutor(max_workers=max(1, min(8, len(stored)))) as pool:
-        list(pool.map(clear, sorted(stored)))
-    target = df.where(F.col("week_start").isin(list(weeks))).select("week_start", *columns)
-    target.write.mode("append").partitionBy("week_start").parquet(path)
     if manifest:
         record(spark, out, [name], weeks, "finished")
 
@@ -170,12 +153,6 @@ def plain_path(path: str) -> str:
     return re.sub(r"^/+", "/", re.sub(r"^[A-Za-z][A-Za-z0-9+.-]*:", "", path)).rstrip("/")
 
 
-def _reads_weeks(df: DataFrame, path: str, weeks: set[dt.date]) -> bool:
-    """Whether ``df`` reads files of the weeks about to be cleared."""
-    prefixes = [plain_path(f"{path}/week_start={w.isoformat()}") + "/" for w in weeks]
-    return any(any(plain_path(f).startswith(p) for p in prefixes) for f in df.inputFiles())
-
-
 def record(spark: SparkSession, out: str, names: list[str], weeks: list[dt.date], state: str) -> None:
     """Append manifest rows: each output in ``names`` entered ``state`` for ``weeks``."""
     if not weeks or not names:

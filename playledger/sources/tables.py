@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from playledger import config, schemas
-from playledger.sources.store import plain_path
 
 
 class MissingColumnsError(ValueError):
@@ -50,29 +50,22 @@ def read_table(spark: SparkSession, root: str, name: str, check: bool = True) ->
 
     Rows are read with the declared schema, so downstream plans never depend
     on what a particular file inferred; optional columns missing from the
-    files read as null.  For the required-column check the footer of one
-    file of the same listing is read (with partition columns taken from its
-    path), so the table's files are listed only once, and a file that passed
-    is not read again.
+    files read as null.  The required columns are checked against one file's
+    footer on every call, so a replaced file is checked again.
     """
     path = table_path(root, name)
     frame = spark.read.schema(schemas.INPUTS[name]).parquet(path)
     if check:
-        files = frame.inputFiles()
-        if files and (name, files[0]) not in _CHECKED:
-            sample = spark.read
-            if plain_path(files[0]) != plain_path(path):
-                sample = sample.option("basePath", path)
-            check_required(name, sample.parquet(files[0]).schema, schemas.REQUIRED[name])
-            _CHECKED.add((name, files[0]))
+        try:
+            found = spark.read.parquet(path).schema
+        except AnalysisException as err:
+            if "UNABLE_TO_INFER_SCHEMA" not in str(err):
+                raise
+            return frame  # no file yet
+        check_required(name, found, schemas.REQUIRED[name])
     return frame
 
 
-# Sampled files already found to hold a table's required columns; a written
-# Parquet file never changes, so its footer is read once per process.
-_CHECKED: set[tuple[str, str]] = set()
-
-
 @dataclass(frozen=True)
 class Inputs:
     """The five inputs of the weekly report."""
