@@ -196,7 +196,7 @@ def fit(texts: pa.Array, toxic: np.ndarray) -> ToxicityModel:
     Without both labels the model calls every text clean.
     """
     toxic = np.asarray(toxic, dtype=np.int64)
-    if toxic.min(initial=1) == toxic.max(initial=0):
+    if len(np.unique(toxic)) < 2:
         return ToxicityModel(np.zeros(1 << FEATURE_BITS), 1.0, 8.0)
     words, row = _units(texts)
     code, distinct = word_codes(words)
