@@ -1,43 +1 @@
 """Column expressions: the reporting calendar and UTC day arithmetic."""
-
-from playledger.functions.calendar import (
-    DAY_NAMES,
-    RunWeek,
-    day_name_index,
-    weekday_position,
-    parse_run_date,
-    utc_date,
-    utc_instant,
-    week_bounds,
-    week_end_key,
-    week_end_timestamp,
-    week_monday,
-    week_start,
-    week_start_key,
-    week_start_timestamp,
-    weekday_date_key,
-    weekday_index,
-    weekday_name,
-    weeks_touching,
-)
-
-__all__ = [
-    "DAY_NAMES",
-    "RunWeek",
-    "day_name_index",
-    "weekday_position",
-    "parse_run_date",
-    "utc_date",
-    "utc_instant",
-    "week_bounds",
-    "week_end_key",
-    "week_end_timestamp",
-    "week_monday",
-    "week_start",
-    "week_start_key",
-    "week_start_timestamp",
-    "weekday_date_key",
-    "weekday_index",
-    "weekday_name",
-    "weeks_touching",
-]

@@ -172,7 +172,7 @@ def test_union_of_drifted_shard_tables(spark):
     assert rows[0].client is None and rows[0].country is None and rows[2].client.app_version == "2"
 
 
-def test_pricing_split_path_equals_broadcast_path(spark):
+def test_pricing_is_the_same_with_and_without_split_holders(spark):
     from playledger.operators.pricing import holder_totals, price_titled
 
     week = D(2024, 12, 9)
@@ -187,11 +187,11 @@ def test_pricing_split_path_equals_broadcast_path(spark):
         schemas.RIGHTSHOLDER_PAYOUTS,
     )
     totals = holder_totals(titled, payouts)
-    broadcast = price_titled(titled, totals, totals_bound=5)
-    split = price_titled(titled, totals, totals_bound=None, rows_per_split=4)
+    whole = price_titled(titled, totals)
+    split = price_titled(titled, totals, rows_per_split=4)
     key = lambda r: repr(tuple(r))
-    assert sorted(broadcast.collect(), key=key) == sorted(split.collect(), key=key)
-    assert broadcast.count() == 60
+    assert sorted(whole.collect(), key=key) == sorted(split.collect(), key=key)
+    assert whole.count() == 60
 
 
 def test_split_join_with_null_keys_and_several_hot_keys(spark):
