@@ -6,6 +6,7 @@ import math
 import random
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -83,6 +84,28 @@ def test_language_model_counts_and_scores(spark):
     assert sum(r["score"] for r in held_out) > sum(r["base_score"] for r in held_out)
 
 
+def test_chances_after_each_word_add_up_to_one():
+    rng = np.random.default_rng(3)
+    size = 12
+    tokens = np.append(rng.zipf(1.5, 4000) % (size - 1), size - 1)
+    before = np.concatenate([[size - 1], tokens[:-1]])
+    seen = np.bincount(tokens, minlength=size)
+    pairs, counts = np.unique(before * size + tokens, return_counts=True)
+    often = counts > 3  # the others have no restaurant
+    drawn, discount = np.full(size, 1 / size), 0.5
+    model = language_model.fit_contexts(pairs[often], counts[often], seen, drawn, len(tokens), 0.5 + discount * size, (discount, 0.7))
+    for first in range(size - 1):
+        chances = [model.token_scores(np.array([first, word]))[1] for word in range(size)]
+        assert sum(10.0**c for c in chances) == pytest.approx(1, abs=0.01)
+
+
+def test_language_model_learns_word_order(spark):
+    texts = ["red fox blue owl " * 5, "blue owl red fox " * 5] * 40 + ["fox red owl blue " * 5, "red fox blue owl " * 5]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    score = {r["doc_id"]: r["score"] for r in language_model.scored(frame, F.col("doc_id") < 80).collect()}
+    assert score[81] > score[80] + 5  # the same words, in an order that was never seen
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert language_model.scored(empty, F.lit(True)).collect() == []
