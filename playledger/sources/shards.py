@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,14 +43,37 @@ def read_shard_folders(spark: SparkSession, root: str, prefix: str = SHARD_PREFI
     return shards.where(day.isNotNull()).select(*[day.alias(c) if c == "shard_date" else F.col(c) for c in schemas.LISTEN_EVENTS.fieldNames()])
 
 
+def _exists(read: Callable[[], DataFrame]) -> DataFrame | None:
+    try:
+        return read()
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
+def written_by_stream(spark: SparkSession, path: str) -> bool:
+    """Whether a stream keeps its log of committed files under ``path``; Spark then reads only those."""
+    return _exists(lambda: spark.read.text(f"{path.rstrip('/')}/_spark_metadata")) is not None
+
+
+def holds_plays(spark: SparkSession, path: str) -> bool:
+    """Whether a dataset of plays with at least one row is stored at ``path``."""
+    plays = _exists(lambda: spark.read.schema(schemas.LISTEN_EVENTS).parquet(path))
+    return plays is not None and not plays.isEmpty()
+
+
 def write_day_partitioned(listens: DataFrame, out: str) -> None:
     """Store plays as one dataset partitioned by ``shard_date``.
 
     Days present in ``listens`` replace their stored partition; other days
     are left alone, so re-ingesting a shard is idempotent.  No shuffle is
     added: a scan task of one shard folder writes that day's files, so a day
-    holding a large share of all rows is still written by many tasks.
+    holding a large share of all rows is still written by many tasks.  A
+    folder that a stream writes is refused, since readers would not see the rows.
     """
+    if written_by_stream(listens.sparkSession, out):
+        raise ValueError(f"{out} belongs to a stream ingest, which would hide these plays; use another folder")
     (
         listens.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

@@ -21,6 +21,7 @@ from playledger import config, schemas
 from playledger.functions.calendar import utc_date, week_start
 from playledger.plans.runs import run_weeks
 from playledger.sources.payouts import ready_weeks
+from playledger.sources.shards import holds_plays, written_by_stream
 from playledger.sources.tables import load_inputs
 
 
@@ -49,8 +50,11 @@ def start_listen_ingest(
 
     Spark's file sink commits each batch in its own log under ``target``, so
     with the checkpoint a restart neither loses nor repeats rows.  Readers
-    of ``target`` see only committed batches.
+    of ``target`` see only committed batches, and no files that anything else
+    wrote there: a folder that already holds other plays is refused.
     """
+    if not written_by_stream(spark, target) and holds_plays(spark, target):
+        raise ValueError(f"{target} holds plays of a batch ingest, which a stream would hide; use another folder")
     stream = read_listen_stream(spark, source, max_files_per_trigger)
     writer = (
         stream.writeStream.format("parquet")
@@ -118,34 +122,16 @@ def read_play_counts(spark: SparkSession, target: str) -> DataFrame:
     return updates.groupBy("week_start", "track_id").agg(F.max_by("plays", "batch_id").cast("bigint").alias("plays"))
 
 
-STREAMED_LISTENS = "_streamed_listens"
+def refresh_batch(spark: SparkSession, root: str, out: str, batch: DataFrame) -> list[dt.date]:
+    """Recompute every ready week that a batch of listen rows touches, and return these weeks.
 
-
-def refresh_batch(spark: SparkSession, root: str, out: str, batch: DataFrame, batch_id: int) -> list[dt.date]:
-    """Store one batch of listen rows, then recompute every ready week it touches.
-
-    The batch is kept under ``out/_streamed_listens/batch_id=N`` (replaced if
-    the batch is replayed); the recompute reads all batches stored so far as
-    its listen table and the other inputs from ``root`` as they stand.
-    Returns the weeks recomputed.
+    The batch only says which weeks changed.  Reports are computed from the whole inputs under ``root``,
+    where the arrived shards must be stored too, so a late day never replaces the rest of its week.
     """
-    batch = batch.persist()
-    try:
-        batch.write.mode("overwrite").partitionBy("shard_date").parquet(f"{out}/{STREAMED_LISTENS}/batch_id={batch_id}")
-        touched = sorted(
-            r.week_start
-            for r in batch.where(F.col("shard_date").isNotNull())
-            .select(week_start("shard_date").alias("week_start"))
-            .distinct()
-            .collect()
-        )
-    finally:
-        batch.unpersist()
+    touched = batch.where(F.col("shard_date").isNotNull()).select(week_start("shard_date").alias("week_start")).distinct()
     inputs = load_inputs(spark, root)
-    weeks = ready_weeks(inputs.payout_tables, touched)
-    if weeks:
-        listens = read_ingested(spark, f"{out}/{STREAMED_LISTENS}")
-        run_weeks(spark, inputs.replace(listens=listens), out, weeks)
+    weeks = ready_weeks(inputs.payout_tables, sorted(r.week_start for r in touched.collect()))
+    run_weeks(spark, inputs, out, weeks)
     return weeks
 
 
@@ -159,9 +145,12 @@ def start_report_refresh(
     available_now: bool = True,
     interval: str = "1 minute",
 ) -> StreamingQuery:
-    """As listen shard files arrive, refresh the stored outputs of every ready week they touch."""
+    """As listen shard files arrive, refresh the stored outputs of every ready week they touch.
+
+    ``source`` is the listen table under ``root`` or a folder whose files are also stored there.
+    """
     stream = read_listen_stream(spark, source, max_files_per_trigger)
     writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
-        lambda frame, batch_id: refresh_batch(spark, root, out, frame, batch_id)
+        lambda frame, _: refresh_batch(spark, root, out, frame)
     )
     return _trigger(writer, available_now, interval).start()

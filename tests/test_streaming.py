@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from playledger import config
 from playledger.operators.plays import qualifying_plays
 from playledger.plans import stages as st
+from playledger.plans.runs import run_weeks
 from playledger.sources.payouts import ready_weeks
+from playledger.sources.shards import write_day_partitioned
 from playledger.sources.store import read_output
 from playledger.sources.tables import load_inputs, read_table
 from playledger.streaming import listens as streams
@@ -66,3 +68,30 @@ def test_report_refresh_ends_equal_to_a_backfill(spark, data_dir, listens, tmp_p
     weeks = ready_weeks(inputs.payout_tables, weeks_touching(first, last))
     expected = st.compute_stages(inputs, weeks).report
     assert rows_of(read_output(spark, out, config.WEEKLY_REPORTING)) == rows_of(expected)
+
+
+def test_a_late_day_keeps_the_rest_of_its_week(spark, data_dir, listens, tmp_path):
+    root, source, out = f"{data_dir}/sf0.001", str(tmp_path / "source"), str(tmp_path / "out")
+    week = dt.date(2024, 12, 9)
+    inputs = load_inputs(spark, root)
+    run_weeks(spark, inputs, out, [week])
+    before = rows_of(read_output(spark, out, config.WEEKLY_REPORTING))
+    listens.where(F.col("shard_date") == F.lit(week)).write.partitionBy("shard_date").parquet(source)
+    query = streams.start_report_refresh(spark, source, root, out, str(tmp_path / "ckpt"))
+    query.awaitTermination()
+    assert query.exception() is None
+    assert before and rows_of(read_output(spark, out, config.WEEKLY_REPORTING)) == before
+
+
+def test_batch_and_stream_ingest_refuse_each_others_folders(spark, listens, tmp_path):
+    source, by_batch, by_stream = (str(tmp_path / n) for n in ("source", "batch", "stream"))
+    some = listens.where(F.col("shard_date") == F.lit(SPLIT))
+    some.write.partitionBy("shard_date").parquet(source)
+    write_day_partitioned(some, by_batch)
+    with pytest.raises(ValueError, match="batch ingest"):
+        streams.start_listen_ingest(spark, source, by_batch, str(tmp_path / "ckpt1"))
+    streams.start_listen_ingest(spark, source, by_stream, str(tmp_path / "ckpt2")).awaitTermination()
+    with pytest.raises(ValueError, match="stream ingest"):
+        write_day_partitioned(some, by_stream)
+    for stored in (by_batch, by_stream):
+        assert rows_of(streams.read_ingested(spark, stored)) == rows_of(some)
