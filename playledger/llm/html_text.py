@@ -3,7 +3,8 @@
 The first pass decides what it can from a block's length, its share of function words and its share
 of linked text.  Short blocks and those of mixed character stay open.  In the second pass they take
 over the label of the nearest decided block, so a headline follows the article it stands above and
-a caption follows the paragraph beside it.
+a caption follows the paragraph beside it.  What a page marks as an article only helps to choose between
+neighbours, since teasers are often marked so too.
 """
 
 from __future__ import annotations
@@ -31,6 +32,7 @@ STOP_WORDS = frozenset(
 SHORT = 70  # characters
 PROSE = 0.2  # share of function words
 LINKED = 0.4  # share of linked characters
+HEADED = 200  # characters, such as a byline, that may stand between a headline and its text
 
 BLOCKS = frozenset(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 "
@@ -136,9 +138,9 @@ def main_text(page: str | None) -> str:
     """The page's main text, its blocks separated by an empty line; empty if there is none."""
     found = blocks(page or "")
     labels = [b.decided() for b in found]
-    if any(b.article and not b.beside for b in found):
-        # What a page marks up as its article has no main text outside of it.
-        labels = [label if b.article else False for b, label in zip(found, labels)]
+    if True not in labels:
+        # Where nothing reads as prose, only the page's own marks can tell.
+        labels = [True if label is None and b.article else label for b, label in zip(found, labels)]
     kept = []
     before: list[tuple[int, bool]] = []
     last = (-len(found) - 1, True)
@@ -146,15 +148,23 @@ def main_text(page: str | None) -> str:
         last = (i, label) if label is not None else last
         before.append(last)
     after = (2 * len(found) + 1, True)
+    to_prose = HEADED + 1  # characters up to the next main text
     for i in reversed(range(len(found))):
         block, label = found[i], labels[i]
+        to_prose = 0 if label else to_prose
         if label is not None:
             after = (i, label)
-        elif block.article:
-            label = True  # open blocks inside an article have only the article around them
+        elif block.heading and to_prose <= HEADED:
+            label = True
         else:
             ahead, behind = after[0] - i, i - before[i][0]
-            label = after[1] if ahead < behind or (ahead == behind and block.heading) else before[i][1]
+            forward = ahead < behind or (ahead == behind and block.heading)
+            # A neighbour in the same article tells more than one outside of it.
+            inside = [bool(block.article) and 0 <= k < len(found) and found[k].article == block.article for k in (before[i][0], after[0])]
+            forward = inside[1] if inside[0] != inside[1] else forward
+            label = after[1] if forward else before[i][1]
+        if labels[i] is not True:
+            to_prose += len(block.text)
         if label:
             kept.append(block.text)
     return "\n\n".join(reversed(kept))

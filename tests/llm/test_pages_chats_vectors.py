@@ -21,6 +21,8 @@ PROSE = "the cat of the house sat on a mat and it was as happy as it could be wi
         (f"<div class='ad'>{PROSE}</div><h2>Head</h2><p>{PROSE}</p><div id=comments><p>{PROSE}</p></div>", f"Head\n\n{PROSE}"),
         (f"<script>if (a < b) '<p>{PROSE}'</script><!-- {PROSE} --><p>{PROSE} &eacute; \n\t x", f"{PROSE} é x"),
         (f"<p><a href='x'>{PROSE}</a></p>", ""),
+        (f"<div><h1>Head</h1><p>By <a href='/ann'>Ann Other</a></p><p>{PROSE}</p></div><article><h3><a href='/x'>Teaser</a></h3><p>Read on.</p></article>", f"Head\n\n{PROSE}"),
+        ("<nav><a href='/'>Home</a></nav><article><h1>Head</h1><p>Short.</p></article><footer>Imprint</footer>", "Head\n\nShort."),
         ("", ""),
         (None, ""),
         ("<p" * 50_000, None),
