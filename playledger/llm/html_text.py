@@ -40,11 +40,13 @@ BLOCKS = frozenset(
 )
 UNSEEN = frozenset("button canvas head iframe math noscript object script select style svg template textarea title".split())
 BESIDE = frozenset("aside dialog footer form menu nav".split())
-# Words in class, id or role that mark a part of the page as no article.
+# Whole names in class, id or role, without hyphens, that speak against a part of the page.
 BESIDE_NAMES = frozenset(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies "
-    "disqus footer login menu modal nav navbar navigation newsletter notice pagination popup promo related replies share sharing sidebar "
-    "signup skip social sponsor sponsored subscribe toolbar widget".split()
+    "ad adbanner adcontainer ads adslot advert advertisement adverts adwrapper banner breadcrumb breadcrumbs comment commentlist comments "
+    "commentsarea complementary consent contentinfo cookie cookiebanner cookieconsent cookienotice cookies disqus disqusthread footer login "
+    "mainmenu mainnav menu modal nav navbar navigation newsletter newslettersignup notice pagination popup promo related relatedarticles "
+    "relatedposts replies share sharebuttons sharing sidebar signup sitefooter sitenav skip skiplink social sociallinks socialshare sponsor "
+    "sponsored subscribe toolbar widget widgetarea".split()
 )
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][\w:-]*+)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>|<(/?)([a-zA-Z][\w:-]*+)([^>]*)>",
@@ -62,6 +64,7 @@ class Block:
     beside: bool
     article: int
     heading: bool
+    part: int  # the innermost part around it whose name speaks against it
 
     def decided(self) -> bool | None:
         """True for main text, False for anything else, None if the neighbours must tell."""
@@ -73,11 +76,38 @@ class Block:
         return True if sum(w.strip(".,;:!?") in STOP_WORDS for w in words) >= PROSE * len(words) else None
 
 
-def _is_beside(tag: str, attributes: str, in_article: bool) -> bool:
-    if tag in BESIDE or (tag == "header" and not in_article):
-        return True
+def _named_beside(attributes: str) -> bool:
     names = " ".join("".join(found) for found in _NAMES.findall(attributes)).lower() if "=" in attributes else ""
-    return tag not in ("body", "html") and not BESIDE_NAMES.isdisjoint(re.split(r"[^a-z]+", names))
+    return not BESIDE_NAMES.isdisjoint(re.sub("[-_]", "", names).split())
+
+
+def _heed_names(found: list[Block], around: list[int], central: list[int]) -> None:
+    """Put blocks beside the article by the names of the parts they are in, except for a part that holds the main text.
+
+    ``around`` has the part around each part, and part 0 is the page; ``central`` has the parts of main headings and
+    of each <main>.  A part with one of them and prose holds the main text.  If there is none, it is a part with
+    prose and most of the page's text, or nearly all of it where the main heading stands outside and no prose does.
+    """
+    sizes, prose, headed = [0] * len(around), [False] * len(around), [False] * len(around)
+    for block in found:
+        label = block.decided()
+        sizes[block.part] += len(block.text) if label is not False else 0
+        prose[block.part] |= label is True
+    for part in central:
+        headed[part] = True
+    headed_outside, prose_outside = headed[0], prose[0]
+    for part in reversed(range(1, len(around))):
+        for sums in (sizes, prose, headed):
+            sums[around[part]] += sums[part]
+    holds = [bool(p and h) for p, h in zip(prose, headed)]
+    if not any(holds[1:]) and not (headed_outside and prose_outside):
+        least = (0.9 if headed_outside else 0.5) * sizes[0]
+        holds = [bool(p and size > least) for p, size in zip(prose, sizes)]
+    beside = [False] * len(around)
+    for part in range(1, len(around)):
+        beside[part] = beside[around[part]] or not holds[part]
+    for block in found:
+        block.beside = block.beside or beside[block.part]
 
 
 def blocks(page: str) -> list[Block]:
@@ -85,14 +115,16 @@ def blocks(page: str) -> list[Block]:
     found: list[Block] = []
     parts: list[str] = []
     linked = articles = links = 0
-    # Open block tags, each with whether it lies beside the article, and the article it belongs to.
-    open_tags: list[tuple[str, bool, int]] = [("", False, 0)]
+    around, central = [0], []
+    # Open block tags, each with whether it lies beside the article, the article it belongs to, and its part with a telling name.
+    open_tags: list[tuple[str, bool, int, int]] = [("", False, 0, 0)]
 
     def close_block(heading: bool = False) -> None:
         nonlocal linked
         text = " ".join("".join(parts).split())
         if text:
-            found.append(Block(text, linked, *open_tags[-1][1:], heading))
+            _, beside, article, part = open_tags[-1]
+            found.append(Block(text, linked, beside, article, heading, part))
         parts.clear()
         linked = 0
 
@@ -119,18 +151,24 @@ def blocks(page: str) -> list[Block]:
             if tag == "p" or tag == "hr":
                 continue
             if not ends:
-                _, beside, article = open_tags[-1]
+                _, beside, article, part = open_tags[-1]
                 if tag in ("article", "main") and not article:
                     articles += 1
                     article = articles
-                beside = beside or _is_beside(tag, token[3] or token[6] or "", bool(article))
-                open_tags.append((tag, beside, article))
+                beside = beside or tag in BESIDE or (tag == "header" and not article)
+                if _named_beside(token[3] or token[6] or ""):
+                    around.append(part)
+                    part = len(around) - 1
+                if tag in ("h1", "main") and not beside:
+                    central.append(part)
+                open_tags.append((tag, beside, article, part))
             elif any(name == tag for name, *_ in open_tags):
                 while open_tags.pop()[0] != tag:
                     pass
     if not unseen:
         parts.append(html.unescape(page[at:]))
         close_block()
+    _heed_names(found, around, central)
     return found
 
 

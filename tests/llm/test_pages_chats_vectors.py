@@ -23,6 +23,10 @@ PROSE = "the cat of the house sat on a mat and it was as happy as it could be wi
         (f"<p><a href='x'>{PROSE}</a></p>", ""),
         (f"<div><h1>Head</h1><p>By <a href='/ann'>Ann Other</a></p><p>{PROSE}</p></div><article><h3><a href='/x'>Teaser</a></h3><p>Read on.</p></article>", f"Head\n\n{PROSE}"),
         ("<nav><a href='/'>Home</a></nav><article><h1>Head</h1><p>Short.</p></article><footer>Imprint</footer>", "Head\n\nShort."),
+        (f"<div class='content no-sidebar'><p>{PROSE}</p></div><div class=sidebar><p>{PROSE}</p></div>", PROSE),
+        (f"<p>{PROSE}</p><div class='widget'><main class='with-sidebar'><h1>Head</h1><p>{PROSE} too</p></main><div class='comments'><p>{PROSE}</p></div></div>", f"{PROSE}\n\nHead\n\n{PROSE} too"),
+        (f"<p>{PROSE}</p><div class='widget'><p>{PROSE}</p><p>{PROSE}</p></div>", "\n\n".join([PROSE] * 3)),
+        (f"<h1>Head</h1><p>{PROSE}</p><div class='comments-area'><p>{PROSE}</p><p>{PROSE}</p></div>", f"Head\n\n{PROSE}"),
         ("", ""),
         (None, ""),
         ("<p" * 50_000, None),
