@@ -38,7 +38,9 @@ BLOCKS = frozenset(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 "
     "header hr html legend li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
-UNSEEN = frozenset("button canvas head iframe math noscript object script select style svg template textarea title".split())
+UNSEEN = frozenset("button canvas iframe math noscript object script select style svg template textarea title".split())
+# What these hold is no markup, up to the end of the page if they are never closed.
+RAW = frozenset("iframe script style textarea title".split())
 BESIDE = frozenset("aside dialog footer form menu nav".split())
 # Whole names in class, id or role, without hyphens, that speak against a part of the page.
 BESIDE_NAMES = frozenset(
@@ -52,6 +54,7 @@ _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][\w:-]*+)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>|<(/?)([a-zA-Z][\w:-]*+)([^>]*)>",
     re.S,
 )
+_CLOSING = {tag: re.compile(rf"</{tag}(?![\w:-])[^>]*(?:>|\Z)", re.I) for tag in UNSEEN}
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 
@@ -128,19 +131,25 @@ def blocks(page: str) -> list[Block]:
         parts.clear()
         linked = 0
 
-    at, unseen = 0, ""
-    for token in _TOKEN.finditer(page):
-        if not unseen and token.start() > at:
+    at = 0
+    unclosed: set[str] = set()
+    while token := _TOKEN.search(page, at):
+        if token.start() > at:
             text = html.unescape(page[at : token.start()])
             parts.append(text)
             linked += len(text.strip()) if links else 0
         at = token.end()
         tag = (token[2] or token[5] or "").lower()
         ends = bool(token[1] or token[4])
-        if unseen:
-            unseen = "" if ends and tag == unseen else unseen
-        elif tag in UNSEEN:
-            unseen = "" if ends or (token[3] or "").endswith("/") else tag
+        if tag in UNSEEN:
+            if ends or tag in unclosed or (token[3] or "").endswith("/"):
+                continue
+            if closing := _CLOSING[tag].search(page, at):
+                at = closing.end()
+            elif tag in RAW:
+                at = len(page)
+            else:
+                unclosed.add(tag)
         elif tag == "a":
             links = 0 if ends else 1
         elif tag in ("br", "img", "wbr"):
@@ -165,9 +174,8 @@ def blocks(page: str) -> list[Block]:
             elif any(name == tag for name, *_ in open_tags):
                 while open_tags.pop()[0] != tag:
                     pass
-    if not unseen:
-        parts.append(html.unescape(page[at:]))
-        close_block()
+    parts.append(html.unescape(page[at:]))
+    close_block()
     _heed_names(found, around, central)
     return found
 

@@ -27,9 +27,12 @@ PROSE = "the cat of the house sat on a mat and it was as happy as it could be wi
         (f"<p>{PROSE}</p><div class='widget'><main class='with-sidebar'><h1>Head</h1><p>{PROSE} too</p></main><div class='comments'><p>{PROSE}</p></div></div>", f"{PROSE}\n\nHead\n\n{PROSE} too"),
         (f"<p>{PROSE}</p><div class='widget'><p>{PROSE}</p><p>{PROSE}</p></div>", "\n\n".join([PROSE] * 3)),
         (f"<h1>Head</h1><p>{PROSE}</p><div class='comments-area'><p>{PROSE}</p><p>{PROSE}</p></div>", f"Head\n\n{PROSE}"),
+        (f"<script>for(i=0;i<n;i++){{f()}}</script><p>{PROSE}</p><SCRIPT>'<!--'</SCRIPT ><p>{PROSE}</p><script>x<y", f"{PROSE}\n\n{PROSE}"),
+        (f"<head><title>a <b</title><body><button>Go<p>{PROSE}</p>", f"Go\n\n{PROSE}"),
         ("", ""),
         (None, ""),
         ("<p" * 50_000, None),
+        ("<button>" * 50_000, None),
     ],
 )
 def test_main_text(page, text):
