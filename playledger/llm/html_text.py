@@ -1,7 +1,8 @@
 """Main text of web pages by two passes over their blocks.
 
 The first pass decides what it can from a block's length, its share of function words and its share
-of linked text.  Short blocks and those of mixed character stay open.  In the second pass they take
+of linked text.  On pages in a language whose function words are not known here, length and links decide.
+Short blocks and those of mixed character stay open.  In the second pass they take
 over the label of the nearest decided block, so a headline follows the article it stands above and
 a caption follows the paragraph beside it.  What a page marks as an article only helps to choose between
 neighbours, since teasers are often marked so too.
@@ -55,6 +56,8 @@ _TOKEN = re.compile(
     re.S,
 )
 _CLOSING = {tag: re.compile(rf"</{tag}(?![\w:-])[^>]*(?:>|\Z)", re.I) for tag in UNSEEN}
+# Chinese, Japanese and Korean characters, each of which says about as much as three letters.
+_WIDE = re.compile("[\u3040-\u30ff\u3400-\u9fff\uac00-\ud7af]")
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 
@@ -68,15 +71,23 @@ class Block:
     article: int
     heading: bool
     part: int  # the innermost part around it whose name speaks against it
+    known: bool = True  # whether the page is in a language whose function words are known
 
     def decided(self) -> bool | None:
         """True for main text, False for anything else, None if the neighbours must tell."""
         if self.beside or self.linked > LINKED * len(self.text):
             return False
-        if len(self.text) < SHORT or self.heading:
+        if not self.long() or self.heading:
             return None
-        words = self.text.lower().split()
-        return True if sum(w.strip(".,;:!?") in STOP_WORDS for w in words) >= PROSE * len(words) else None
+        return True if not self.known or _reads_as_prose([self.text]) else None
+
+    def long(self) -> bool:
+        return len(self.text) >= SHORT or len(self.text) + 2 * len(_WIDE.findall(self.text)) >= SHORT
+
+
+def _reads_as_prose(texts: list[str]) -> bool:
+    words = [w for text in texts for w in text.lower().split()]
+    return sum(w.strip(".,;:!?") in STOP_WORDS for w in words) >= PROSE * len(words)
 
 
 def _named_beside(attributes: str) -> bool:
@@ -176,6 +187,9 @@ def blocks(page: str) -> list[Block]:
                     pass
     parts.append(html.unescape(page[at:]))
     close_block()
+    known = _reads_as_prose([b.text for b in found if b.long() and b.decided() is not False])
+    for block in found:
+        block.known = known
     _heed_names(found, around, central)
     return found
 

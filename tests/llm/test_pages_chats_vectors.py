@@ -12,6 +12,12 @@ from playledger.llm import fingerprints, neighbours, perspectives
 from playledger.llm.html_text import main_text
 
 PROSE = "the cat of the house sat on a mat and it was as happy as it could be with that"
+FOREIGN = [
+    "Кошка сидела на коврике у дома и была так счастлива, как только может быть счастлива кошка.",
+    "Η γάτα καθόταν στο χαλάκι του σπιτιού και ήταν τόσο ευτυχισμένη όσο μπορούσε να είναι.",
+    "那只猫坐在房子门口的垫子上，它感到非常高兴，因为今天的天气很好。",
+    "Kot siedział na macie przed domem i był tak szczęśliwy, jak tylko może być szczęśliwy kot.",
+]
 
 
 @pytest.mark.parametrize(
@@ -29,6 +35,7 @@ PROSE = "the cat of the house sat on a mat and it was as happy as it could be wi
         (f"<h1>Head</h1><p>{PROSE}</p><div class='comments-area'><p>{PROSE}</p><p>{PROSE}</p></div>", f"Head\n\n{PROSE}"),
         (f"<script>for(i=0;i<n;i++){{f()}}</script><p>{PROSE}</p><SCRIPT>'<!--'</SCRIPT ><p>{PROSE}</p><script>x<y", f"{PROSE}\n\n{PROSE}"),
         (f"<head><title>a <b</title><body><button>Go<p>{PROSE}</p>", f"Go\n\n{PROSE}"),
+        *((f"<ul><li><a href='/'>x</a></ul><h1>{text[:9]}</h1><p>{text}</p><p>{text[:20]}</p><footer>x</footer>", f"{text[:9]}\n\n{text}\n\n{text[:20]}") for text in FOREIGN),
         ("", ""),
         (None, ""),
         ("<p" * 50_000, None),
