@@ -106,6 +106,12 @@ def test_language_model_learns_word_order(spark):
     assert score[81] > score[80] + 5  # the same words, in an order that was never seen
 
 
+def test_words_common_only_in_later_texts_are_shared(spark):
+    text = F.when(F.col("id") < 4500, "early words").otherwise("later words")
+    hashes, words = language_model._frequent_words(spark.range(0, 5000, 1, 1).select(text.alias("text")))
+    assert sorted(words) == ["early", "later", "words"] and len(hashes) == 3
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert language_model.scored(empty, F.lit(True)).collect() == []
