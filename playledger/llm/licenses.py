@@ -50,10 +50,14 @@ VARIANTS = 150  # training paragraphs made from each template
 SAMPLE_DOCUMENTS = 800  # whose paragraphs stand for ordinary text
 FALSE_ALARMS = 0.001
 CONFIRMED = 0.6  # share of a template's words
+# Words that name no licence, however many of them a paragraph has.
+FRAME = frozenset("a any by in is license licensed of or released terms the this to under version with".split())
 
 
 def _plain(paragraph: str) -> list[str]:
-    return re.findall(r"[^\W\d_]+(?:-[^\W\d_]+)*\d?", paragraph.lower())
+    """Words in lower case; names such as GPLv3 lose their version."""
+    words = re.findall(r"[^\W\d_]+(?:-[^\W\d_]+)*\d?", paragraph.lower())
+    return [re.sub(r"^(a?gpl|lgpl|mpl)v?\d?$", r"\1", w) if "pl" in w else w for w in words]
 
 
 def _features(paragraph: str) -> np.ndarray:
@@ -85,9 +89,31 @@ _TEMPLATE_WORDS = {family: [set(_plain(t)) for t in templates] for family, templ
 
 
 def template_likeness(paragraph: str, families: Iterable[str]) -> float:
-    """Largest share of the distinct words of one of the families' templates that the paragraph has."""
+    """Largest share of the distinct words of one of the families' templates that the paragraph has, if one of them tells of a licence."""
     words = set(_plain(paragraph))
-    return max(len(words & t) / len(t) for f in families for t in _TEMPLATE_WORDS[f])
+    return max(len(words & t) / len(t) if words & t - FRAME else 0.0 for f in families for t in _TEMPLATE_WORDS[f])
+
+
+_PLACES = {w: i for i, w in enumerate(sorted(set().union(*(t for ts in _TEMPLATE_WORDS.values() for t in ts))))}
+
+
+def _bits(words: Iterable[str]) -> list[int]:
+    """The template words among ``words``, as bits of 64-bit numbers."""
+    bits = sum(1 << place for place in {_PLACES[w] for w in words if w in _PLACES})
+    return [bits >> k & (1 << 64) - 1 for k in range(0, len(_PLACES), 64)]
+
+
+def _confirmable(codes: np.ndarray, distinct: list[str], starts: np.ndarray) -> np.ndarray:
+    """Paragraphs, as runs of word ``codes``, that have enough words of any template to be confirmed."""
+    filled = np.flatnonzero(np.diff(starts))
+    if not len(filled):
+        return filled
+    bits = np.array([_bits(_plain(w)) for w in distinct], np.uint64)
+    held = np.bitwise_or.reduceat(bits[codes], starts[filled], axis=0)
+    enough = np.zeros(len(filled), bool)
+    for template in (t for ts in _TEMPLATE_WORDS.values() for t in ts):
+        enough |= np.bitwise_count(held & np.array(_bits(template), np.uint64)).sum(axis=1) / len(template) >= CONFIRMED
+    return filled[enough]
 
 
 def fit(ordinary: list[str], seed: int = 0) -> LicenseModel:
@@ -144,24 +170,22 @@ def notices(documents: DataFrame, model: LicenseModel) -> DataFrame:
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Without one of these words no family has any evidence.
-        telling = {w for ts in TEMPLATES.values() for t in ts for w in _plain(t)} & {"license", "gpl", "lgpl", "agpl", "cc", "cc0", "permission", "redistribute", "redistribution"}
         for batch in slices(batches, "text"):
             lines = pc.split_pattern(pc.fill_null(batch["text"], ""), "\n")
             flat, owner = lines.flatten(), np.asarray(pc.list_parent_indices(lines))
             words, starts = split_words(flat)
             codes, distinct = word_codes(words)
-            hints = np.fromiter((not telling.isdisjoint(_plain(w)) or "cc" in w for w in distinct), bool, len(distinct))
-            at = np.flatnonzero(sum_runs(hints[codes].astype(np.int64), starts))
+            at = _confirmable(codes, distinct, starts)
             texts = flat.take(pa.array(at)).to_pylist()
             first = np.searchsorted(owner, np.arange(batch.num_rows))
             found: list[list[dict]] = [[] for _ in range(batch.num_rows)]
             chances = shared.value.probabilities(texts) if texts else []
             for line, text, chance in zip(at, texts, chances):
-                best = int(chance[:-1].argmax())
                 if chance[:-1].sum() < shared.value.threshold:
                     continue
-                likeness = template_likeness(text, [FAMILIES[best]])
+                alike = [template_likeness(text, [family]) for family in FAMILIES]
+                best = max(range(len(FAMILIES)), key=lambda k: (alike[k] >= CONFIRMED, chance[k]))
+                likeness = alike[best]
                 if likeness >= CONFIRMED:
                     doc = owner[line]
                     found[doc].append({"paragraph": int(line - first[doc]), "family": FAMILIES[best], "probability": float(chance[best]), "likeness": likeness})

@@ -65,6 +65,16 @@ def test_license_notices(spark):
     assert found == {i: [] for i in range(82)} | {3: [(5, "MIT")], 5: [(0, "GPL")]}
 
 
+def test_short_license_notices(spark):
+    rng = random.Random(1)
+    short = {"Licensed under MIT": "MIT", "Licensed under BSD.": "BSD", "Released under the GPLv3": "GPL", "Licensed under the Apache 2.0": "Apache", "Dedicated to the public domain": "CC0"}
+    ordinary = spark.createDataFrame([(i, sentences(rng, 12)) for i in range(400)], "doc_id long, text string")
+    frame = spark.createDataFrame([(i, f"\n{notice}") for i, notice in enumerate(short)], "doc_id long, text string")
+    found = {r["doc_id"]: [(n["paragraph"], n["family"]) for n in r["notices"]] for r in licenses.notices(frame, licenses.train(ordinary)).collect()}
+    assert found == {i: [(1, family)] for i, family in enumerate(short.values())}
+    assert licenses.template_likeness("The album was released under the name of the band.", licenses.FAMILIES) == 0
+
+
 def test_language_model_counts_and_scores(spark):
     rng = random.Random(8)
     # Long words are mostly new in a held-out text, so their spelling has to help.
