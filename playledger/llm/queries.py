@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playledger.llm import exact_duplicates as exact
 from playledger.llm import html_text, language_model, licenses, mixing, neighbours, packing, perspectives, simhash, toxicity
 
 
@@ -75,3 +76,10 @@ def license_notices(spark: SparkSession, folder: str) -> DataFrame:
     documents = _table(spark, folder, "documents")
     found = licenses.notices(documents, licenses.train(documents))
     return found.withColumn("families", F.array_sort(F.array_distinct("notices.family")))
+
+
+def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the one that stays of all documents with an equal text."""
+    found = exact.equal_texts(_table(spark, folder, "documents"))
+    kept = F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept")
+    return found.select("doc_id", "keep_id", "group_size", kept, F.col("digest").alias("text_sha256"))
