@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playledger.llm import exact_duplicates as exact
-from playledger.llm import html_text, language_model, licenses, mixing, neighbours, packing, perspectives, simhash, toxicity
+from playledger.llm import html_text, language_model, licenses, merkle, mixing, neighbours, packing, perspectives, simhash, toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -83,3 +83,21 @@ def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     found = exact.equal_texts(_table(spark, folder, "documents"))
     kept = F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept")
     return found.select("doc_id", "keep_id", "group_size", kept, F.col("digest").alias("text_sha256"))
+
+
+def manifest_proofs(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place in a Merkle tree, and whether its row still leads to the root.
+
+    One row in seven is given a wrong length first, so that its proof must fail.
+    """
+    def leaf(n_chars):
+        return merkle.row_digest(F.col("doc_id"), F.col("source"), F.col("lang"), n_chars, F.col("text"))
+
+    changed = F.crc32(F.col("doc_id").cast("string")) % 7 == 0
+    documents = _table(spark, folder, "documents")
+    leaves = documents.select("doc_id", "lang", leaf(F.col("n_chars")).alias("digest"), F.when(changed, leaf(F.col("n_chars") + 1)).alias("altered"))
+    found = merkle.manifest(leaves, "lang", "doc_id")
+    folded = merkle.fold(F.coalesce("altered", "digest"), F.col("proof"))
+    found = found.select("*", merkle.proof_digest(F.col("proof")).alias("proof_sha256"), folded.alias("folded_root"))
+    verified = F.col("folded_root") == F.col("root")
+    return found.select("doc_id", F.col("digest").alias("leaf"), "subroot", "root", "proof_sha256", "folded_root", verified.alias("verified"))
