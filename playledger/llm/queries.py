@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playledger.llm import alignment
 from playledger.llm import exact_duplicates as exact
 from playledger.llm import html_text, language_model, licenses, merkle, mixing, neighbours, packing, perspectives, simhash, toxicity
 
@@ -101,3 +104,15 @@ def manifest_proofs(spark: SparkSession, folder: str) -> DataFrame:
     found = found.select("*", merkle.proof_digest(F.col("proof")).alias("proof_sha256"), folded.alias("folded_root"))
     verified = F.col("folded_root") == F.col("root")
     return found.select("doc_id", F.col("digest").alias("leaf"), "subroot", "root", "proof_sha256", "folded_root", verified.alias("verified"))
+
+
+def tokenizer_links(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of two public tokenizers fit together in every document.
+
+    ``tokenizers`` is the folder with their files; by default the one that TOKENIZER_DIR names.
+    """
+    files = (f"{tokenizers or os.environ['TOKENIZER_DIR']}/{name}" for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    rows = alignment.aligned(_table(spark, folder, "documents"), *files)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    found = alignment.with_link_counts(rows.select("doc_id", "n_a", "n_b", "n_groups", digest.alias("groups_sha256"), "links"))
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
