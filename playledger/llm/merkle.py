@@ -156,7 +156,8 @@ def manifest(leaves: DataFrame, group: str, *order: str) -> DataFrame:
     # A prefix tells a null group from an empty name and sorts before all others.
     tree = F.coalesce(F.concat(F.lit("="), F.col(group).cast("string")), F.lit(""))
     rows = leaves.select(tree.alias("tree"), *[F.col(c).alias(f"key{i}") for i, c in enumerate(order)], "digest", row.alias("row"))
-    rows = stored(ranked(rows, *[f"key{i}" for i in range(len(order))]))
+    # Sorting in ranges reads its rows twice, so the digests are stored first.
+    rows = stored(ranked(stored(rows), *[f"key{i}" for i in range(len(order))]))
     groups = build(rows)
     names = groups.roots.select(F.lit("").alias("tree"), F.col("tree").alias("name"), "digest")
     names = stored(ranked(names, "name"))
