@@ -7,13 +7,15 @@ and how often a pair of ids is linked in the corpus tells which id stands for wh
 
 from __future__ import annotations
 
+import json
 import re
 from collections.abc import Callable, Iterable, Iterator
-from itertools import accumulate
+from itertools import accumulate, count
 
 import numpy as np
 import pyarrow as pa
 import sentencepiece
+import tiktoken
 import tokenizers
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,6 +26,10 @@ from playledger.llm.words import slices
 
 # Text tokenized at once: every token takes some hundred bytes until its ids are read.
 SLICE_BYTES = 1 << 20
+# The fast encoder gives up on a million spaces in a row, so longer texts go through a slower one with equal results.
+LONG_TEXT = 200_000
+# How byte-level vocabularies cut a text before they merge bytes.
+WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 LINK = T.StructType([T.StructField("a", T.IntegerType()), T.StructField("b", T.IntegerType())])
 
 Encode = Callable[[list[str]], list[list[int]]]
@@ -42,19 +48,26 @@ def _printed_bytes() -> dict[str, int]:
 def byte_level(definition: str) -> tuple[Encode, list[bytes]]:
     """Encoder and token bytes of a byte-level BPE (the JSON text of a ``tokenizers`` file).
 
-    It encodes the text with a space before it; names of special tokens in a text are plain text.
+    The vocabulary must be numbered in the order of its merges, and texts are cut into words by ``WORDS``.  The
+    text is encoded with a space before it; names of special tokens in a text are plain text.
     """
-    tokenizer = tokenizers.Tokenizer.from_str(definition)
-    tokenizer.encode_special_tokens = True
     codes = _printed_bytes()
-    names = {i: name for name, i in tokenizer.get_vocab(with_added_tokens=True).items()}
-    pieces = [bytes(codes[c] for c in names.get(i, "")) for i in range(max(names) + 1)]
+    vocabulary = json.loads(definition)
+    special = {token["content"] for token in vocabulary["added_tokens"]}
+    ranks = {bytes(codes[c] for c in name): i for name, i in vocabulary["model"]["vocab"].items() if name not in special}
+    encoding = tiktoken.Encoding("byte level", pat_str=WORDS, mergeable_ranks=ranks, special_tokens={})
+    pieces = [b""] * (max(ranks.values()) + 1)
+    for piece, i in ranks.items():
+        pieces[i] = piece
+    careful = tokenizers.Tokenizer.from_str(definition)
+    careful.encode_special_tokens = True
 
-    def encode(texts: list[str]) -> list[list[int]]:
-        # One text at a time: a batch would start threads beside Spark's own tasks.
-        return [tokenizer.encode(" " + text, add_special_tokens=False).ids for text in texts]
+    def encode(text: str) -> list[int]:
+        if len(text) > LONG_TEXT:
+            return careful.encode(text, add_special_tokens=False).ids
+        return encoding.encode_ordinary(text)
 
-    return encode, pieces
+    return lambda texts: [encode(" " + text) for text in texts], pieces
 
 
 def sentence_pieces(model: bytes) -> tuple[Encode, list[bytes]]:
@@ -68,17 +81,22 @@ def sentence_pieces(model: bytes) -> tuple[Encode, list[bytes]]:
     return lambda texts: processor.encode(texts, num_threads=1), [piece(i) for i in range(processor.get_piece_size())]
 
 
-def shared_ends(a: Iterable[int], b: Iterable[int]) -> list[tuple[int, int, int, int]]:
-    """Groups of tokens between the places where both texts' tokens end, given every token's length.
+def shared_ends(a: Iterable[int], b: Iterable[int]) -> tuple[list[int], list[int]]:
+    """Where both texts' tokens end together, given every token's length: the number of tokens up to there, in each."""
+    after_a = dict(zip(accumulate(a), count(1)))
+    after_b = dict(zip(accumulate(b), count(1)))
+    ends = list(filter(after_b.__contains__, after_a))  # in order, as the keys of a dictionary stay as they came
+    return list(map(after_a.__getitem__, ends)), list(map(after_b.__getitem__, ends))
 
-    A group is the range of its tokens in ``a`` and in ``b``: from, to, from, to.
-    """
-    after_a = {end: i for i, end in enumerate(accumulate(a), 1)}
-    after_b = {end: i for i, end in enumerate(accumulate(b), 1)}
+
+def write_groups(a: list[str], b: list[str], cuts_a: list[int], cuts_b: list[int]) -> str:
+    """Both sides' tokens between the cuts, as ``a1,a2|b1;a3|b2``."""
     groups, i, j = [], 0, 0
-    for end in sorted(after_a.keys() & after_b.keys()):
-        groups.append((i, i := after_a[end], j, j := after_b[end]))
-    return groups
+    for k, m in zip(cuts_a, cuts_b):
+        single = k - i == m - j == 1
+        groups.append(f"{a[i]}|{b[j]}" if single else f"{','.join(a[i:k])}|{','.join(b[j:m])}")
+        i, j = k, m
+    return ";".join(groups)
 
 
 def aligned(documents: DataFrame, byte_bpe: str, piece_model: str, columns: Iterable[str] = ("doc_id",), text: str = "text") -> DataFrame:
@@ -111,14 +129,14 @@ def aligned(documents: DataFrame, byte_bpe: str, piece_model: str, columns: Iter
             counts, written, links_a, links_b, ends = [], [], [], [], [0]
             for t, a, b in zip(texts, encode_a(texts), encode_b(texts)):
                 whole = b" " + t.encode()
-                if not t or b"".join([pieces_a[i] for i in a]) != whole or b"".join([pieces_b[i] for i in b]) != whole:
+                if not t or b"".join(map(pieces_a.__getitem__, a)) != whole or b"".join(map(pieces_b.__getitem__, b)) != whole:
                     a, b = [], []
-                groups = shared_ends([length_a[i] for i in a], [length_b[i] for i in b])
-                of_a, of_b = [name_a[i] for i in a], [name_b[i] for i in b]
-                written.append(";".join([f"{','.join(of_a[i:k])}|{','.join(of_b[j:m])}" for i, k, j, m in groups]))
-                links_a += [a[k - 1] for _, k, _, _ in groups]
-                links_b += [b[m - 1] for _, _, _, m in groups]
-                counts.append((len(a), len(b), len(groups)))
+                cuts_a, cuts_b = shared_ends(map(length_a.__getitem__, a), map(length_b.__getitem__, b))
+                written.append(write_groups(list(map(name_a.__getitem__, a)), list(map(name_b.__getitem__, b)), cuts_a, cuts_b))
+                # Within a group only the last tokens of both sides end together.
+                links_a += [a[k - 1] for k in cuts_a]
+                links_b += [b[m - 1] for m in cuts_b]
+                counts.append((len(a), len(b), len(cuts_a)))
                 ends.append(len(links_a))
             n_a, n_b, n_groups = (pa.array(c, pa.int64()) for c in zip(*counts))
             pairs = pa.StructArray.from_arrays([pa.array(np.array(links_a, np.int32)), pa.array(np.array(links_b, np.int32))], ["a", "b"])

@@ -83,8 +83,23 @@ def test_documents_match_brute_force(spark, tmp_path, folder):
 
 
 def test_groups_cover_both_sides_in_order():
-    assert alignment.shared_ends([2, 1, 3], [3, 1, 2]) == [(0, 2, 0, 1), (2, 3, 1, 3)]
-    assert alignment.shared_ends([], []) == []
+    cuts = alignment.shared_ends([2, 1, 3], [3, 1, 2])
+    assert cuts == ([2, 3], [1, 3])
+    assert alignment.write_groups(["1", "2", "3"], ["7", "8", "9"], *cuts) == "1,2|7;3|8,9"
+    assert alignment.write_groups([], [], *alignment.shared_ends([], [])) == ""
+
+
+def test_byte_level_encoder_equals_the_file_it_is_built_from(folder):
+    """Every character, alone and beside letters, digits and spaces."""
+    with open(f"{folder}/byte_bpe_50k.json", encoding="utf-8") as file:
+        definition = file.read()
+    encode, _ = alignment.byte_level(definition)
+    known = tokenizers.Tokenizer.from_str(definition)
+    known.encode_special_tokens = True
+    characters = [chr(c) for c in range(0x30000) if not 0xD800 <= c < 0xE000]
+    texts = ["".join(f"a{c}{c}1{c} {c} {c}. " for c in characters[i : i + 500]) for i in range(0, len(characters), 500)]
+    texts += [" " * 150_000, " " * 2_000_000, "\n" * 5000 + "x", "word" * 50_000]
+    assert encode(texts) == [known.encode(" " + t, add_special_tokens=False).ids for t in texts]
 
 
 def test_empty_table(spark, tmp_path, folder):
