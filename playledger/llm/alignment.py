@@ -82,21 +82,32 @@ def sentence_pieces(model: bytes) -> tuple[Encode, list[bytes]]:
 
 
 def shared_ends(a: Iterable[int], b: Iterable[int]) -> tuple[list[int], list[int]]:
-    """Where both texts' tokens end together, given every token's length: the number of tokens up to there, in each."""
-    after_a = dict(zip(accumulate(a), count(1)))
-    after_b = dict(zip(accumulate(b), count(1)))
-    ends = list(filter(after_b.__contains__, after_a))  # in order, as the keys of a dictionary stay as they came
-    return list(map(after_a.__getitem__, ends)), list(map(after_b.__getitem__, ends))
-
-
-def write_groups(a: list[str], b: list[str], cuts_a: list[int], cuts_b: list[int]) -> str:
-    """Both sides' tokens between the cuts, as ``a1,a2|b1;a3|b2``."""
-    groups, i, j = [], 0, 0
-    for k, m in zip(cuts_a, cuts_b):
-        single = k - i == m - j == 1
-        groups.append(f"{a[i]}|{b[j]}" if single else f"{','.join(a[i:k])}|{','.join(b[j:m])}")
-        i, j = k, m
-    return ";".join(groups)
+    """Positions of the tokens that end together in ``a`` and ``b``, given every token's length."""
+    end_a = dict(zip(accumulate(a), count()))
+    end_b = dict(zip(accumulate(b), count()))
+    shared = list(filter(end_b.__contains__, end_a))  # in order, as a dictionary keeps its keys as they came
+    return list(map(end_a.__getitem__, shared)), list(map(end_b.__getitem__, shared))
+
+
+class GroupWriter:
+    """Writes token groups as ``a1,a2|b1;a3|b2``; each id's text is made once, with the mark that follows it."""
+
+    def __init__(self, size_a: int, size_b: int):
+        self.within_a, self.last_a = ([f"{i}{mark}" for i in range(size_a)] for mark in ",|")
+        self.within_b, self.last_b = ([f"{i}{mark}" for i in range(size_b)] for mark in ",;")
+
+    def write(self, a: list[int], b: list[int], lasts_a: list[int], lasts_b: list[int]) -> str:
+        """All groups, each up to the next of the positions in ``lasts_a`` and ``lasts_b``."""
+        written, i, j = [], 0, 0
+        for k, m in zip(lasts_a, lasts_b):
+            if k > i:
+                written += [self.within_a[t] for t in a[i:k]]
+            written.append(self.last_a[a[k]])
+            if m > j:
+                written += [self.within_b[t] for t in b[j:m]]
+            written.append(self.last_b[b[m]])
+            i, j = k + 1, m + 1
+        return "".join(written)[:-1]
 
 
 def aligned(documents: DataFrame, byte_bpe: str, piece_model: str, columns: Iterable[str] = ("doc_id",), text: str = "text") -> DataFrame:
@@ -105,7 +116,7 @@ def aligned(documents: DataFrame, byte_bpe: str, piece_model: str, columns: Iter
     ``byte_bpe`` and ``piece_model`` are files of a byte-level BPE and a SentencePiece model, read on the
     driver only.  Adds ``n_a``, ``n_b`` (tokens), ``n_groups``, ``groups`` (``a1,a2|b1;a3|b2``: the ids of
     both sides, group by group) and ``links`` (the pairs of ids that end together).  A text that is null or
-    empty, or that a tokenizer does not give back byte for byte, has no tokens, no groups and no links.
+    empty, or that the pieces do not give back byte for byte, has no tokens, no groups and no links.
     """
     with open(byte_bpe, encoding="utf-8") as file:
         definition = file.read()
@@ -123,20 +134,20 @@ def aligned(documents: DataFrame, byte_bpe: str, piece_model: str, columns: Iter
         encode_a, pieces_a = byte_level(definition)
         encode_b, pieces_b = sentence_pieces(model)
         length_a, length_b = list(map(len, pieces_a)), list(map(len, pieces_b))
-        name_a, name_b = list(map(str, range(len(pieces_a)))), list(map(str, range(len(pieces_b))))
+        groups = GroupWriter(len(pieces_a), len(pieces_b))
         for batch in slices(batches, "text", SLICE_BYTES):
             texts = [t or "" for t in batch["text"].to_pylist()]
             counts, written, links_a, links_b, ends = [], [], [], [], [0]
             for t, a, b in zip(texts, encode_a(texts), encode_b(texts)):
-                whole = b" " + t.encode()
-                if not t or b"".join(map(pieces_a.__getitem__, a)) != whole or b"".join(map(pieces_b.__getitem__, b)) != whole:
+                # The byte-level side has a token for every byte, so only the other one can change a text.
+                if not t or b"".join(map(pieces_b.__getitem__, b)) != b" " + t.encode():
                     a, b = [], []
-                cuts_a, cuts_b = shared_ends(map(length_a.__getitem__, a), map(length_b.__getitem__, b))
-                written.append(write_groups(list(map(name_a.__getitem__, a)), list(map(name_b.__getitem__, b)), cuts_a, cuts_b))
+                lasts_a, lasts_b = shared_ends(map(length_a.__getitem__, a), map(length_b.__getitem__, b))
+                written.append(groups.write(a, b, lasts_a, lasts_b))
                 # Within a group only the last tokens of both sides end together.
-                links_a += [a[k - 1] for k in cuts_a]
-                links_b += [b[m - 1] for m in cuts_b]
-                counts.append((len(a), len(b), len(cuts_a)))
+                links_a += map(a.__getitem__, lasts_a)
+                links_b += map(b.__getitem__, lasts_b)
+                counts.append((len(a), len(b), len(lasts_a)))
                 ends.append(len(links_a))
             n_a, n_b, n_groups = (pa.array(c, pa.int64()) for c in zip(*counts))
             pairs = pa.StructArray.from_arrays([pa.array(np.array(links_a, np.int32)), pa.array(np.array(links_b, np.int32))], ["a", "b"])

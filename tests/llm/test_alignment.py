@@ -83,10 +83,11 @@ def test_documents_match_brute_force(spark, tmp_path, folder):
 
 
 def test_groups_cover_both_sides_in_order():
-    cuts = alignment.shared_ends([2, 1, 3], [3, 1, 2])
-    assert cuts == ([2, 3], [1, 3])
-    assert alignment.write_groups(["1", "2", "3"], ["7", "8", "9"], *cuts) == "1,2|7;3|8,9"
-    assert alignment.write_groups([], [], *alignment.shared_ends([], [])) == ""
+    lasts = alignment.shared_ends([2, 1, 3], [3, 1, 2])
+    assert lasts == ([1, 2], [0, 2])
+    groups = alignment.GroupWriter(9, 9)
+    assert groups.write([1, 2, 3], [7, 8, 6], *lasts) == "1,2|7;3|8,6"
+    assert groups.write([], [], *alignment.shared_ends([], [])) == ""
 
 
 def test_byte_level_encoder_equals_the_file_it_is_built_from(folder):
