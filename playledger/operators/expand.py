@@ -9,17 +9,17 @@ from pyspark.sql import functions as F
 def expand_counts(groups: DataFrame, count: Column, chunk: int = 100_000, index: str | None = None) -> DataFrame:
     """Repeat each row of ``groups`` ``count`` times (numbered 1.. in column ``index`` if given).
 
-    A row is first cut into chunks of at most ``chunk`` copies, the chunks
-    are spread over tasks, and each task generates its chunks' copies, so a
-    very large count is generated by many tasks.
+    Rows with at most ``chunk`` copies are repeated where they are.  Others are cut into chunks of that many
+    copies, which are spread over tasks, so a very large count is generated by many tasks.
     """
-    n = count.cast("bigint")
-    chunks = groups.withColumn("_n", n).where(F.col("_n") > 0).withColumn(
-        "_chunk", F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor((F.col("_n") - 1) / F.lit(chunk)).cast("bigint")))
-    )
-    spread = chunks.repartition("_chunk", *[c for c in groups.columns])
-    size = F.least(F.lit(chunk).cast("bigint"), F.col("_n") - F.col("_chunk") * F.lit(chunk))
-    copies = spread.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("bigint"), size)))
-    if index:
-        copies = copies.withColumn(index, F.col("_chunk") * F.lit(chunk) + F.col("_copy"))
-    return copies.drop("_n", "_chunk", "_copy")
+    counted = groups.withColumn("_n", count.cast("bigint"))
+    size = F.lit(chunk).cast("bigint")
+
+    def copies(rows: DataFrame, before: Column) -> DataFrame:
+        found = rows.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("bigint"), F.least(size, F.col("_n") - before))))
+        return found.select(*groups.columns, *([(before + F.col("_copy")).alias(index)] if index else []))
+
+    few = copies(counted.where((F.col("_n") > 0) & (F.col("_n") <= size)), F.lit(0).cast("bigint"))
+    chunks = F.sequence(F.lit(0).cast("bigint"), F.floor((F.col("_n") - 1) / size).cast("bigint"))
+    many = counted.where(F.col("_n") > size).withColumn("_chunk", F.explode(chunks)).repartition("_chunk", *groups.columns)
+    return few.unionByName(copies(many, F.col("_chunk") * size))

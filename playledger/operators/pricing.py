@@ -19,6 +19,15 @@ from playledger.functions.calendar import week_end_key, week_start_key
 WEEK_HOLDER = ["week_start", "rightsholder_id"]
 
 
+def holder_plays(titled: DataFrame) -> DataFrame:
+    """Titled plays per week and holder."""
+    return (
+        titled.where(F.col("rightsholder_id").isNotNull())
+        .groupBy(*WEEK_HOLDER)
+        .agg(F.sum("track_count_per_rightsholder").alias("plays"))
+    )
+
+
 def holder_totals(titled: DataFrame, payouts: DataFrame) -> DataFrame:
     """Stage 4 per week: ``rightsholder_id, total_plays, weekly_payout, per_track_payout``.
 
@@ -27,17 +36,12 @@ def holder_totals(titled: DataFrame, payouts: DataFrame) -> DataFrame:
     first (plays per holder, copies per amount), so the join is one small
     row per holder and amount on each side.
     """
-    plays = (
-        titled.where(F.col("rightsholder_id").isNotNull())
-        .groupBy(*WEEK_HOLDER)
-        .agg(F.sum("track_count_per_rightsholder").alias("plays"))
-    )
     amounts = (
         payouts.where(F.col("rightsholder_id").isNotNull())
         .groupBy("week_start", "rightsholder_id", "amount")
         .agg(F.count(F.lit(1)).alias("copies"))
     )
-    joined = plays.join(amounts, WEEK_HOLDER)
+    joined = holder_plays(titled).join(amounts, WEEK_HOLDER)
     total = (F.col("plays") * F.col("copies")).cast("bigint")
     return joined.select(
         "week_start",
@@ -56,12 +60,14 @@ def price_titled(
     """Stage 5 per week: each titled row once per price of its holder, as report columns.
 
     ``totals`` holds one row per holder and amount.  The join splits holders
-    with more than ``rows_per_split`` titled rows over several tasks
+    with more than ``rows_per_split`` plays over several tasks
     (``split_hot_join``), so a holder owning a large share of tracks never
-    gathers in one task.
+    gathers in one task.  A titled row stands for at least one play, so plays
+    bound the rows, and ``holder_totals`` has already summed them: Spark
+    reuses that shuffle instead of reading the plays again.
     """
     prices = totals.select("week_start", "rightsholder_id", "per_track_payout")
-    return project_report(split_hot_join(titled, prices, WEEK_HOLDER, rows_per_split))
+    return project_report(split_hot_join(titled, prices, WEEK_HOLDER, rows_per_split, counts=holder_plays(titled), count="plays"))
 
 
 def project_report(priced: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from playledger import schemas
 from playledger.config import MIN_DURATION_SECONDS
 from playledger.functions.calendar import (
+    DAY_NAMES,
     parse_run_date,
     utc_date,
     week_end_key,
@@ -17,9 +18,11 @@ from playledger.functions.calendar import (
     week_start,
     week_start_key,
     week_start_timestamp,
+    weekday_date_key,
     weekday_name,
     weekday_position,
 )
+from playledger.sources.shards import SHARD_PREFIX
 
 LISTEN_COLUMNS = schemas.LISTEN_EVENTS.fieldNames()
 
@@ -101,6 +104,28 @@ def reporting_calendar(listens: DataFrame) -> DataFrame:
     )
 
 
+def week_input_check(listens: DataFrame, payout_tables: DataFrame, prefix: str = SHARD_PREFIX) -> DataFrame:
+    """The seven daily play tables that each week's report expects, by name, and whether they and the payouts arrived.
+
+    Covers every week that has a play table or a payout table.
+    """
+    rows = listens.where(F.col("shard_date").isNotNull()).groupBy("shard_date").agg(F.count(F.lit(1)).alias("shard_rows"))
+    paid = payout_tables.where(weekday_position("week_start") == 0).select("week_start").distinct()
+    weeks = rows.select(week_start("shard_date").alias("week_start"), F.lit(False).alias("paid")).unionByName(paid.withColumn("paid", F.lit(True)))
+    weeks = weeks.groupBy("week_start").agg(F.max("paid").alias("payout_exists"))
+    days = weeks.withColumn("weekday", F.explode(F.array(*map(F.lit, DAY_NAMES))))
+    expected = days.withColumn("shard_name", F.concat(F.lit(prefix), weekday_date_key("week_start", "weekday")))
+    found = rows.select(F.concat(F.lit(prefix), F.date_format("shard_date", "yyyyMMdd")).alias("shard_name"), "shard_rows")
+    return expected.join(found, "shard_name", "left").select(
+        "week_start",
+        "weekday",
+        "shard_name",
+        F.col("shard_rows").isNotNull().alias("arrived"),
+        F.coalesce("shard_rows", F.lit(0).cast("bigint")).alias("shard_rows"),
+        "payout_exists",
+    )
+
+
 def late_plays_lost(listens: DataFrame, minimum: int = MIN_DURATION_SECONDS) -> DataFrame:
     """Long-enough plays whose UTC event week differs from their shard week, per week pair."""
     tagged = listens.where(

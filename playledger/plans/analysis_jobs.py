@@ -8,7 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playledger.plans import audits, charts
+from playledger.operators import listeners
+from playledger.operators.plays import qualifying_plays
+from playledger.plans import audits, charts, corrections
 from playledger.plans import sql as q
 from playledger.sources.tables import load_inputs
 
@@ -335,3 +337,103 @@ SELECT * FROM holders WHERE monday_holders <> sunday_holders
 def approx_listeners_per_holder_week(spark: SparkSession, root: str) -> DataFrame:
     """Estimated distinct listeners per holder and week over the plays credited to the holder."""
     return charts.approx_listeners_per_holder_week(load_inputs(spark, root))
+
+
+def simultaneous_plays(spark: SparkSession, root: str) -> DataFrame:
+    """Listeners with plays running at the same time in a week, a sign of shared or automated accounts."""
+    return listeners.simultaneous_plays(qualifying_plays(load_inputs(spark, root).listens))
+
+
+SIMULTANEOUS_PLAYS_SQL = f"""
+WITH {q.QUALIFYING},
+single AS (
+  SELECT DISTINCT week_start, user_id, listen_id, duration, event_time AS began, event_time + to_seconds(duration) AS ended
+  FROM qualifying WHERE user_id IS NOT NULL
+),
+met AS (
+  SELECT a.week_start, a.user_id, a.listen_id, a.began, a.duration,
+         count(*) AS touching, count(*) FILTER (WHERE b.began <= a.began) AS running
+  FROM single a JOIN single b
+    ON a.week_start = b.week_start AND a.user_id = b.user_id AND b.began < a.ended AND a.began < b.ended
+  GROUP BY ALL
+)
+SELECT week_start, user_id, CAST(count(*) AS BIGINT) AS plays,
+       CAST(count(*) FILTER (WHERE touching > 1) AS BIGINT) AS overlapping, CAST(max(running) AS BIGINT) AS peak
+FROM met GROUP BY week_start, user_id HAVING max(touching) > 1
+"""
+
+
+def user_centric_payouts(spark: SparkSession, root: str) -> DataFrame:
+    """Each week's payout money shared by plays, and by what every single listener played."""
+    inputs = load_inputs(spark, root)
+    return listeners.user_centric_payouts(qualifying_plays(inputs.listens), inputs.rights, inputs.payouts)
+
+
+USER_CENTRIC_PAYOUTS_SQL = f"""
+WITH {q.QUALIFYING},
+credits AS (
+  SELECT q.week_start, q.user_id, r.rightsholder_id
+  FROM qualifying q JOIN track_rights r ON q.track_id = r.track_id AND q.event_date BETWEEN r.valid_from AND r.valid_to
+  WHERE q.user_id IS NOT NULL AND r.rightsholder_id IS NOT NULL
+),
+parts AS (SELECT *, 1 / count(*) OVER (PARTITION BY week_start, user_id) AS part FROM credits),
+weeks AS (SELECT week_start, count(*) AS plays, count(DISTINCT user_id) AS listeners FROM credits GROUP BY week_start),
+pools AS (SELECT week_start, sum(amount) AS pool FROM rightsholder_payouts WHERE amount IS NOT NULL GROUP BY week_start)
+SELECT p.week_start, p.rightsholder_id, CAST(count(*) AS BIGINT) AS plays, CAST(count(DISTINCT p.user_id) AS BIGINT) AS listeners,
+       any_value(pool) * count(*) / any_value(w.plays) AS pro_rata, any_value(pool) * sum(part) / any_value(w.listeners) AS user_centric
+FROM parts p JOIN weeks w ON p.week_start = w.week_start JOIN pools ON p.week_start = pools.week_start
+GROUP BY p.week_start, p.rightsholder_id
+"""
+
+
+def late_play_corrections(spark: SparkSession, root: str) -> DataFrame:
+    """Lines of the holders that plays reached after their week's report, as reported and as corrected."""
+    return corrections.late_play_corrections(load_inputs(spark, root))
+
+
+LATE_PLAY_CORRECTIONS_SQL = f"""
+WITH reported AS (WITH {q.ALL_STAGES} SELECT * FROM report),
+qualifying AS (
+  SELECT *, {q.monday(q.EVENT_DAY)} AS week_start, {q.EVENT_DAY} AS event_date
+  FROM listen_events WHERE duration >= 30 AND {q.monday('shard_date')} >= {q.monday(q.EVENT_DAY)}
+),
+{",".join([q.PAIRS, q.BY_HOLDER, q.CHOSEN, q.TITLED, q.TOTALS, q.REPORT])},
+late AS (
+  SELECT DISTINCT l.week_start, r.rightsholder_id
+  FROM qualifying l
+  JOIN track_rights t ON l.track_id = t.track_id AND l.event_date BETWEEN t.valid_from AND t.valid_to
+  JOIN report r ON l.week_start = r.week_start AND l.track_id = r.track_id AND t.rightsholder_id = r.rightsholder_id
+  WHERE l.shard_date > l.week_start + 6
+),
+before AS (
+  SELECT week_start, rightsholder_id, track_id, max(total_plays) AS plays, sum(total_plays * unit_price) AS earnings
+  FROM reported GROUP BY ALL
+),
+now AS (
+  SELECT week_start, rightsholder_id, track_id, max(total_plays) AS plays, sum(total_plays * unit_price) AS earnings
+  FROM report GROUP BY ALL
+)
+SELECT n.week_start, n.rightsholder_id, n.track_id, coalesce(b.plays, 0) AS reported_plays, n.plays AS corrected_plays,
+       CASE WHEN b.plays IS NULL THEN 0 ELSE b.earnings END AS reported_earnings, n.earnings AS corrected_earnings
+FROM now n JOIN late l ON n.week_start = l.week_start AND n.rightsholder_id = l.rightsholder_id
+LEFT JOIN before b ON b.week_start = n.week_start AND b.rightsholder_id = n.rightsholder_id AND b.track_id = n.track_id
+"""
+
+
+def holder_statement_totals(spark: SparkSession, root: str) -> DataFrame:
+    """One summary row per holder and ready week: lines, plays and earnings beside the payout."""
+    return audits.holder_statement_totals(load_inputs(spark, root))
+
+
+HOLDER_STATEMENT_TOTALS_SQL = f"""
+WITH {q.ALL_STAGES},
+tracks AS (SELECT DISTINCT week_start, rightsholder_id, track_id, total_plays FROM report),
+plays AS (SELECT week_start, rightsholder_id, CAST(sum(total_plays) AS BIGINT) AS plays FROM tracks GROUP BY ALL),
+paid AS (SELECT week_start, rightsholder_id, sum(amount) AS payout FROM rightsholder_payouts GROUP BY ALL)
+SELECT r.week_start, r.rightsholder_id, CAST(count(*) AS BIGINT) AS lines, any_value(p.plays) AS plays,
+       sum(r.total_plays * r.unit_price) AS earnings, max(paid.payout) AS payout
+FROM report r
+JOIN plays p ON r.week_start = p.week_start AND r.rightsholder_id = p.rightsholder_id
+JOIN paid ON r.week_start = paid.week_start AND r.rightsholder_id = paid.rightsholder_id
+GROUP BY r.week_start, r.rightsholder_id
+"""

@@ -154,6 +154,23 @@ def payout_reconciliation(inputs: Inputs) -> DataFrame:
     )
 
 
+def holder_statement_totals(inputs: Inputs) -> DataFrame:
+    """One row per holder and ready week: report lines, plays and earnings beside the payout.
+
+    A holder has one line per track and distinct payout amount.  All sums follow from the holder's plays and
+    payout rows, so the report's lines need not be computed.
+    """
+    titled = st.compute_stages(inputs, registered_weeks(inputs.payout_tables)).titled
+    held = titled.where(F.col("rightsholder_id").isNotNull()).groupBy(*WEEK_HOLDER).agg(
+        F.count(F.lit(1)).alias("tracks"), F.sum("track_count_per_rightsholder").alias("plays")
+    )
+    amounts = inputs.payouts.groupBy(*WEEK_HOLDER, "amount").agg(F.count(F.lit(1)).alias("copies"))
+    price = F.col("amount") / (F.col("plays") * F.col("copies"))
+    return held.join(amounts, WEEK_HOLDER).groupBy(*WEEK_HOLDER, "tracks", "plays").agg(
+        F.count(F.lit(1)).alias("amounts"), F.sum(F.col("plays") * price).alias("earnings"), F.sum(F.col("amount") * F.col("copies")).alias("payout")
+    ).select(*WEEK_HOLDER, (F.col("tracks") * F.col("amounts")).alias("lines"), "plays", "earnings", "payout")
+
+
 def untitled_price_impact(inputs: Inputs) -> DataFrame:
     """How much dropping untitled tracks raised each affected holder's unit price."""
     by_holder = by_holder_all_weeks(inputs).where(F.col("rightsholder_id").isNotNull())

@@ -18,6 +18,7 @@ from playledger.config import (
     EXAMPLE_RUN_DATE,
     LISTEN_EVENTS,
     MIN_DURATION_SECONDS,
+    PAYOUT_TABLES,
 )
 from playledger.operators import plays as pl
 from playledger.operators import quality
@@ -128,6 +129,25 @@ FROM days
 """
 
 
+def week_input_check(spark: SparkSession, root: str) -> DataFrame:
+    """Each week's seven expected daily play tables, whether each arrived, and whether the week can be paid."""
+    return quality.week_input_check(read_table(spark, root, LISTEN_EVENTS), read_table(spark, root, PAYOUT_TABLES))
+
+
+WEEK_INPUT_CHECK_SQL = f"""
+WITH weeks AS (
+  SELECT {q.monday('shard_date')} AS week_start FROM listen_events WHERE shard_date IS NOT NULL
+  UNION SELECT week_start FROM payout_tables WHERE isodow(week_start) = 1
+),
+days AS (SELECT week_start, week_start + CAST(i AS INTEGER) AS day FROM weeks, range(7) t(i))
+SELECT week_start, lower(dayname(day)) AS weekday, 'listen_' || strftime(day, '%Y%m%d') AS shard_name,
+       count(l.shard_date) > 0 AS arrived, CAST(count(l.shard_date) AS BIGINT) AS shard_rows,
+       week_start IN (SELECT week_start FROM payout_tables) AS payout_exists
+FROM days LEFT JOIN listen_events l ON l.shard_date = days.day
+GROUP BY week_start, day
+"""
+
+
 def weeks_to_refresh(
     spark: SparkSession, root: str, t: str = EXAMPLE_LAST_RUN, out: str | None = None, refresh: bool = True
 ) -> DataFrame:

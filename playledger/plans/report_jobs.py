@@ -20,7 +20,8 @@ from playledger.operators.plays import qualifying_plays
 from playledger.plans import runs
 from playledger.plans import sql as q
 from playledger.plans import stages as st
-from playledger.sources.payouts import ready_weeks, registered_weeks
+from playledger.sources.payouts import payout_table_exists, ready_weeks, registered_weeks
+from playledger.sources.statements import read_statements, write_statements
 from playledger.sources.store import output_root, read_output
 from playledger.sources.tables import load_inputs
 
@@ -252,3 +253,19 @@ def backfill_restart(
     stored report over the range, with ``week_start``.
     """
     return runs.backfill_restart(spark, load_inputs(spark, root), start, end, output_root(spark, out))
+
+
+def export_holder_statements(spark: SparkSession, root: str, ds: str = EXAMPLE_RUN_DATE, out: str | None = None) -> DataFrame:
+    """Write the report of ds's week as text files per rights holder under ``<out>/statements``, and read them back.
+
+    Runs the week first.  If the week's payout table does not exist, nothing
+    is written or removed and no rows return.
+    """
+    inputs, week, out = load_inputs(spark, root), RunWeek.of(ds).monday, output_root(spark, out)
+    if not payout_table_exists(inputs.payout_tables, week):
+        return runs.empty_report(spark)
+    write_statements(runs.daily_report_run(spark, inputs, ds, out), f"{out}/statements", week)
+    return read_statements(spark, f"{out}/statements", week)
+
+
+EXPORT_HOLDER_STATEMENTS_SQL = DAILY_REPORT_RUN_SQL

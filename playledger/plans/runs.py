@@ -9,6 +9,7 @@ earlier stages - and lets stage 3 feed stages 4 and 5 without recomputation.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,45 +17,49 @@ from pyspark.sql import functions as F
 from playledger import config, schemas
 from playledger.functions.calendar import RunWeek, parse_run_date, week_start, weeks_touching
 from playledger.plans import stages as st
+from playledger.sources.catalog import InputNames, WeekTables, dated, has_table, week_inputs
 from playledger.sources.payouts import payout_table_exists, ready_weeks
 from playledger.sources.store import finished_outputs, read_output, record, week_writer, write_weeks
 from playledger.sources.tables import Inputs, load_inputs
 
 
-def run_weeks(spark: SparkSession, inputs: Inputs, out: str, weeks: list[dt.date], upto: int = 5) -> None:
-    """Compute and store stages 1..``upto`` for ``weeks``, replacing those weeks only.
+class StageNotStoredError(RuntimeError):
+    """A run cannot start at a stage, because an earlier one was never stored."""
 
-    The manifest marks the weeks' outputs as finished after the last write.
-    Weeks already recorded as finished are first marked as started again,
-    so a run stopped anywhere in between leaves its weeks recognisably
-    unfinished (weeks never finished need no mark).  Runs of one week within
-    an application take turns as a whole.
+
+def run_weeks(spark: SparkSession, inputs: Inputs, out: str, weeks: list[dt.date], upto: int = 5, first: int = 1) -> None:
+    """Compute and store stages ``first``..``upto`` for ``weeks``, replacing those weeks only.
+
+    Stages before ``first`` are read as stored; if one was never stored for a
+    week, the run fails before it writes anything.  The manifest records each
+    stage when it is stored.  Weeks on record are first marked as started
+    again from stage ``first`` on, so a run stopped anywhere leaves its weeks
+    recognisably unfinished (weeks never stored need no mark).  Runs of one
+    week within an application take turns as a whole.
     """
     weeks = sorted(set(weeks))
     if not weeks:
         return
     with week_writer(out, weeks):
-        _run_weeks(spark, inputs, out, weeks, upto)
+        _run_weeks(spark, inputs, out, weeks, upto, first)
 
 
-def _run_weeks(spark: SparkSession, inputs: Inputs, out: str, weeks: list[dt.date], upto: int) -> None:
-    names = list(config.STAGE_OUTPUTS[:upto])
+def _run_weeks(spark: SparkSession, inputs: Inputs, out: str, weeks: list[dt.date], upto: int, first: int) -> None:
     done = finished_outputs(spark, out)
-    record(spark, out, names, [w for w in weeks if done.get(w)], "started")
-    write_weeks(st.weekly_plays(inputs.listens, weeks), out, names[0], weeks, manifest=False)
-    if upto >= 2:
-        plays = read_output(spark, out, names[0], weeks)
-        write_weeks(st.plays_by_holder(plays, inputs.rights, weeks), out, names[1], weeks, manifest=False)
-    if upto >= 3:
-        by_holder = read_output(spark, out, names[1], weeks)
-        write_weeks(st.titled_plays(by_holder, inputs.titles), out, names[2], weeks, manifest=False)
-    if upto >= 4:
-        titled = read_output(spark, out, names[2], weeks)
-        write_weeks(st.holder_payouts(titled, inputs.payouts, weeks), out, names[3], weeks, manifest=False)
-    if upto >= 5:
-        totals = read_output(spark, out, names[3], weeks)
-        write_weeks(st.weekly_report(titled, totals), out, names[4], weeks, manifest=False)
-    record(spark, out, names, weeks, "finished")
+    earlier, later = config.STAGE_OUTPUTS[: first - 1], config.STAGE_OUTPUTS[first - 1 :]
+    missing = [f"{name} of {week}" for week in weeks for name in earlier if name not in done.get(week, ())]
+    if missing:
+        raise StageNotStoredError(f"cannot start at stage {first}: {', '.join(missing)} not stored under {out}")
+    record(spark, out, list(later), [w for w in weeks if done.get(w)], "started")
+    # Each record is written while the next stage runs.
+    with ThreadPoolExecutor(1) as recorder:
+        records = []
+        for name in config.STAGE_OUTPUTS[first - 1 : upto]:
+            rows = st.stage_rows(name, lambda stage: read_output(spark, out, stage, weeks), inputs, weeks)
+            write_weeks(rows, out, name, weeks, manifest=False)
+            records.append(recorder.submit(record, spark, out, [name], weeks, "finished"))
+        for written in records:
+            written.result()
 
 
 def empty_report(spark: SparkSession, with_week: bool = False) -> DataFrame:
@@ -76,6 +81,37 @@ def daily_report_run(spark: SparkSession, inputs: Inputs, ds: str, out: str) ->
     return read_output(spark, out, config.WEEKLY_REPORTING, [week]).drop("week_start")
 
 
+def resume_report_stage(spark: SparkSession, inputs: Inputs, ds: str, stage: int, out: str) -> DataFrame:
+    """Continue the run of ds's week at ``stage`` (1-5) and return the week's stored report.
+
+    Earlier stages stay as they are stored, even if their inputs have changed
+    since.  Raises ``StageNotStoredError`` if one of them was never stored; a
+    stage that was stored without rows counts as stored.
+    """
+    if not 1 <= stage <= len(config.STAGE_OUTPUTS):
+        raise ValueError(f"stage must be from 1 to {len(config.STAGE_OUTPUTS)}, not {stage}")
+    week = RunWeek.of(ds).monday
+    run_weeks(spark, inputs, out, [week], first=stage)
+    return read_output(spark, out, config.WEEKLY_REPORTING, [week]).drop("week_start")
+
+
+def named_table_report(spark: SparkSession, source: str, target: str, ds: str, names: InputNames = InputNames()) -> DataFrame:
+    """The report of ds's week on named tables, from dataset ``source`` into dataset ``target``.
+
+    Gates on the week's payout table: without it nothing is written and no
+    rows return.  Otherwise the five stages are stored as one table each,
+    named by the week's Monday, and the stored report returns.
+    """
+    week = RunWeek.of(ds).monday
+    if not has_table(spark, source, dated(names.payouts, week)):
+        return empty_report(spark)
+    inputs = week_inputs(spark, source, week, names)
+    tables = WeekTables(spark, target, week)
+    for name in config.STAGE_OUTPUTS:
+        tables.write(st.stage_rows(name, tables.read, inputs, [week]), name)
+    return tables.read(config.WEEKLY_REPORTING).drop("week_start")
+
+
 def report_backfill(spark: SparkSession, inputs: Inputs, start: str, end: str, out: str) -> DataFrame:
     """Compute and store every ready week touching start..end once; return their stored reports."""
     weeks = ready_weeks(inputs.payout_tables, weeks_touching(start, end))

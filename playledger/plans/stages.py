@@ -9,12 +9,13 @@ the only step that touches individual plays is a map-side-combined count.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playledger import schemas
+from playledger import config, schemas
 from playledger.config import MIN_DURATION_SECONDS
 from playledger.functions.calendar import utc_date
 from playledger.operators.ownership import count_by_holder, credit_play_days, usable_rights
@@ -69,6 +70,20 @@ def weekly_report(titled: DataFrame, totals: DataFrame) -> DataFrame:
     return price_titled(titled, totals)
 
 
+def stage_rows(name: str, read: Callable[[str], DataFrame], inputs: Inputs, weeks: list[dt.date]) -> DataFrame:
+    """The rows of one stage for ``weeks``, from the inputs and from earlier stages as ``read`` gives them."""
+    if name == config.WEEKLY_PLAYS:
+        return weekly_plays(inputs.listens, weeks)
+    if name == config.WEEKLY_PLAYS_RIGHTSHOLDER:
+        return plays_by_holder(read(config.WEEKLY_PLAYS), inputs.rights, weeks)
+    if name == config.WEEKLY_PLAYS_TITLE_RIGHTSHOLDER:
+        return titled_plays(read(config.WEEKLY_PLAYS_RIGHTSHOLDER), inputs.titles)
+    titled = read(config.WEEKLY_PLAYS_TITLE_RIGHTSHOLDER)
+    if name == config.WEEKLY_RIGHTSHOLDER_PAYOUT:
+        return holder_payouts(titled, inputs.payouts, weeks)
+    return weekly_report(titled, read(config.WEEKLY_RIGHTSHOLDER_PAYOUT))
+
+
 @dataclass(frozen=True)
 class Stages:
     """All five stages of a set of weeks, as lazy frames with ``week_start``."""

@@ -6,7 +6,7 @@ import re
 from collections.abc import Callable, Iterable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playledger import schemas
@@ -28,6 +28,17 @@ def scan_week_shards(listens: DataFrame, ds: str) -> DataFrame:
     return listens.where(F.col("shard_date").between(F.lit(week.monday), F.lit(week.sunday)))
 
 
+def dated_folders(root: str, prefix: str) -> str:
+    """A path pattern for the folders under ``root`` whose name is ``prefix`` and eight digits."""
+    return f"{root.rstrip('/')}/{prefix}{_EIGHT_DIGITS}"
+
+
+def folder_day(path: Column, prefix: str) -> Column:
+    """The date in the name of such a folder, from the path of a file in it; null if its digits are no date."""
+    digits = F.regexp_extract(path, "/" + re.escape(prefix) + "([0-9]{8})/", 1)
+    return F.try_to_timestamp(digits, F.lit("yyyyMMdd")).cast("date")
+
+
 def read_shard_folders(spark: SparkSession, root: str, prefix: str = SHARD_PREFIX) -> DataFrame:
     """Read every ``<prefix>yyyymmdd`` folder under ``root`` as one relation.
 
@@ -36,10 +47,8 @@ def read_shard_folders(spark: SparkSession, root: str, prefix: str = SHARD_PREFI
     from each file's folder name.  Other folders, and those whose digits are no date, are ignored; a root without
     any shard folder raises.
     """
-    pattern = f"{root.rstrip('/')}/{prefix}{_EIGHT_DIGITS}"
-    shards = spark.read.schema(schemas.LISTEN_SHARD).parquet(pattern)
-    name = "/" + re.escape(prefix) + "([0-9]{8})/"
-    day = F.try_to_timestamp(F.regexp_extract(F.col("_metadata.file_path"), name, 1), F.lit("yyyyMMdd")).cast("date")
+    shards = spark.read.schema(schemas.LISTEN_SHARD).parquet(dated_folders(root, prefix))
+    day = folder_day(F.col("_metadata.file_path"), prefix)
     return shards.where(day.isNotNull()).select(*[day.alias(c) if c == "shard_date" else F.col(c) for c in schemas.LISTEN_EVENTS.fieldNames()])
 
 

@@ -23,8 +23,9 @@ import uuid
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from playledger import schemas
+from playledger import config, schemas
 
 MANIFEST = "_manifest"
 MANIFEST_SCHEMA = "output string, week_start date, state string, stamp bigint"
@@ -131,21 +132,33 @@ def write_weeks(df: DataFrame, out: str, name: str, weeks: list[dt.date], manife
 
 def _replace_weeks(df: DataFrame, out: str, name: str, weeks: list[dt.date], manifest: bool) -> None:
     spark = df.sparkSession
-    path = output_path(out, name)
-    schema = schemas.OUTPUTS[name]
-    columns = [c for c in schema.fieldNames() if c != "week_start"]
-    stored = stored_weeks(spark, out, name) & set(weeks)
     if manifest:
         record(spark, out, [name], weeks, "started")
-    written = Observation()
+    # Stage 1 is written as it is scanned; all later stages have been shuffled anyway.
+    replace_weeks(df, output_path(out, name), schemas.OUTPUTS[name], weeks, gather=name != config.WEEKLY_PLAYS)
+    if manifest:
+        record(spark, out, [name], weeks, "finished")
+
+
+def replace_weeks(df: DataFrame, path: str, schema: T.StructType, weeks: list[dt.date], gather: bool = True) -> None:
+    """Replace ``weeks`` of a dataset partitioned by ``week_start`` with ``df``'s rows for them, also with none.
+
+    With ``gather`` the rows of several weeks are first brought together by week, which gives a few files per week instead
+    of one per task and week; Spark splits a large week over several tasks.
+    """
+    spark = df.sparkSession
+    columns = [c for c in schema.fieldNames() if c != "week_start"]
+    before = _read_or_none(spark, path, schema)
+    stored = set() if before is None else {r.week_start for r in before.select("week_start").distinct().collect()} & set(weeks)
     target = df.where(F.col("week_start").isin(list(weeks))).select("week_start", *columns)
+    if gather and len(weeks) > 1:
+        target = target.hint("rebalance", "week_start")
+    written = Observation()
     target = target.observe(written, F.collect_set("week_start").alias("weeks"))
     target.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("week_start").parquet(path)
     empty = spark.createDataFrame([], schema).drop("week_start")
     for week in sorted(stored - set(written.get["weeks"])) if stored else []:
         empty.write.mode("overwrite").parquet(f"{path}/week_start={week.isoformat()}")
-    if manifest:
-        record(spark, out, [name], weeks, "finished")
 
 
 def plain_path(path: str) -> str:
@@ -157,19 +170,17 @@ def record(spark: SparkSession, out: str, names: list[str], weeks: list[dt.date]
     """Append manifest rows: each output in ``names`` entered ``state`` for ``weeks``."""
     if not weeks or not names:
         return
-    stamp = time.time_ns()
-    rows = [(name, w, state, stamp) for name in names for w in weeks]
-    (
-        spark.createDataFrame(rows, MANIFEST_SCHEMA)
-        .coalesce(1)
-        .write.mode("append")
-        .parquet(output_path(out, MANIFEST))
+    # Every record has a folder of its own, so writers at the same time do not disturb each other.
+    rows = spark.sql(
+        "SELECT output, explode(:weeks) AS week_start, :state AS state, :stamp AS stamp FROM (SELECT explode(:names) AS output)",
+        args={"names": F.array(*map(F.lit, names)), "weeks": F.array(*map(F.lit, weeks)), "state": state, "stamp": F.lit(time.time_ns())},
     )
+    rows.coalesce(1).write.parquet(f"{output_path(out, MANIFEST)}/entry={uuid.uuid4().hex}")
 
 
 def finished_outputs(spark: SparkSession, out: str) -> dict[dt.date, set[str]]:
     """For each week, the outputs whose latest write finished, from the manifest."""
-    frame = _read_or_none(spark, output_path(out, MANIFEST), MANIFEST_SCHEMA)
+    frame = _read_or_none(spark, output_path(out, MANIFEST), f"{MANIFEST_SCHEMA}, entry string")
     if frame is None:
         return {}
     latest = frame.groupBy("week_start", "output").agg(F.max_by("state", "stamp").alias("state"))

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -66,28 +67,56 @@ def read_table(spark: SparkSession, root: str, name: str, check: bool = True) ->
     return frame
 
 
-@dataclass(frozen=True)
 class Inputs:
-    """The five inputs of the weekly report."""
+    """The five inputs of the weekly report.
 
-    listens: DataFrame
-    rights: DataFrame
-    titles: DataFrame
-    payouts: DataFrame
-    payout_tables: DataFrame
+    Each is a DataFrame or a function that gives one; the function is called when the input is first used, so
+    a job opens only the tables it needs.
+    """
+
+    NAMES = ("listens", "rights", "titles", "payouts", "payout_tables")
+
+    def __init__(self, **tables: DataFrame | Callable[[], DataFrame]):
+        if set(tables) != set(self.NAMES):
+            raise TypeError(f"inputs are {', '.join(self.NAMES)}; got {', '.join(sorted(tables))}")
+        self._tables = tables
+
+    def _table(self, name: str) -> DataFrame:
+        if callable(self._tables[name]):
+            self._tables[name] = self._tables[name]()
+        return self._tables[name]
+
+    @property
+    def listens(self) -> DataFrame:
+        return self._table("listens")
+
+    @property
+    def rights(self) -> DataFrame:
+        return self._table("rights")
+
+    @property
+    def titles(self) -> DataFrame:
+        return self._table("titles")
+
+    @property
+    def payouts(self) -> DataFrame:
+        return self._table("payouts")
+
+    @property
+    def payout_tables(self) -> DataFrame:
+        return self._table("payout_tables")
 
-    def replace(self, **frames: DataFrame) -> "Inputs":
-        values = {k: getattr(self, k) for k in ("listens", "rights", "titles", "payouts", "payout_tables")}
-        values.update(frames)
-        return Inputs(**values)
+    def replace(self, **frames: DataFrame) -> Inputs:
+        return Inputs(**{**self._tables, **frames})
 
 
 def load_inputs(spark: SparkSession, root: str, check: bool = True) -> Inputs:
-    """Read all five inputs under ``root`` with declared schemas."""
-    return Inputs(
-        listens=read_table(spark, root, config.LISTEN_EVENTS, check),
-        rights=read_table(spark, root, config.TRACK_RIGHTS, check),
-        titles=read_table(spark, root, config.TRACK_INFORMATION, check),
-        payouts=read_table(spark, root, config.RIGHTSHOLDER_PAYOUTS, check),
-        payout_tables=read_table(spark, root, config.PAYOUT_TABLES, check),
-    )
+    """The five inputs under ``root`` with declared schemas."""
+    names = {
+        "listens": config.LISTEN_EVENTS,
+        "rights": config.TRACK_RIGHTS,
+        "titles": config.TRACK_INFORMATION,
+        "payouts": config.RIGHTSHOLDER_PAYOUTS,
+        "payout_tables": config.PAYOUT_TABLES,
+    }
+    return Inputs(**{field: partial(read_table, spark, root, name, check) for field, name in names.items()})

@@ -123,3 +123,34 @@ def test_report_reuses_the_play_count_shuffle(spark, data_dir):
     with contextlib.redirect_stdout(text):
         frame.explain()
     assert "ReusedExchange" in text.getvalue()
+
+
+def test_lazy_reports_read_the_plays_once(spark, data_dir):
+    """Without adaptive execution, the plan shows which shuffles are reused before anything runs."""
+    root = f"{data_dir}/sf0.01"
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        for job in (
+            lambda: report_jobs.weekly_reporting(spark, root, store=False),
+            lambda: report_jobs.holder_statement(spark, root),
+            lambda: analysis_jobs.track_weekly_earnings(spark, root),
+            lambda: analysis_jobs.late_play_corrections(spark, root),
+            lambda: analysis_jobs.user_centric_payouts(spark, root),
+        ):
+            frame = job()
+            scans = [line for line in _plan(frame).splitlines() if line.startswith("ReadSchema") and "event_time" in line]
+            assert len(scans) == 1, frame.columns
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
+def test_jobs_open_only_the_tables_they_use(spark, data_dir, tmp_path):
+    (tmp_path / "listen_events.parquet").symlink_to(f"{data_dir}/sf0.001/listen_events.parquet")
+    assert analysis_jobs.weekly_track_chart(spark, str(tmp_path)).count() > 0
+
+
+def test_backfill_stores_few_files_per_week(spark, data_dir, tmp_path):
+    report_jobs.report_backfill(spark, f"{data_dir}/sf0.01", out=str(tmp_path))
+    for stage in ("weekly_plays_rightsholder", "weekly_reporting"):
+        for week in (tmp_path / stage).glob("week_start=*"):
+            assert len(list(week.glob("*.parquet"))) <= 2
