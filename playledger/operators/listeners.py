@@ -78,7 +78,8 @@ def user_centric_payouts(plays: DataFrame, rights: DataFrame, payouts: DataFrame
         .agg(F.count(F.lit(1)).alias("plays"))
     )
     days = heard.groupBy("track_id", "event_date").agg(F.sum("plays").alias("n"))
-    owners = credit_play_days(days.select("track_id", "event_date"), rights.where(F.col("rightsholder_id").isNotNull()))
+    # The test keeps this shuffle equal to the one that counts the days, so Spark computes it once.
+    owners = credit_play_days(days.where(F.col("n") > 0).select("track_id", "event_date"), rights.where(F.col("rightsholder_id").isNotNull()))
     owners = owners.select("track_id", "event_date", "rightsholder_id")
     credited = split_hot_join(heard, owners, ["track_id", "event_date"], split.rows_per_split, counts=days)
 

@@ -75,7 +75,8 @@ def attribute_plays(plays: DataFrame, rights: DataFrame, split: SplitPolicy = DE
     """
     keyed = plays.where(F.col("track_id").isNotNull())
     days = keyed.groupBy("track_id", "event_date").agg(F.count(F.lit(1)).alias("n"))
-    owners = credit_play_days(days.select("track_id", "event_date"), rights).drop("owned")
+    # The test keeps this shuffle equal to the one that counts the days, so Spark computes it once.
+    owners = credit_play_days(days.where(F.col("n") > 0).select("track_id", "event_date"), rights).drop("owned")
     return split_hot_join(keyed, owners, ["track_id", "event_date"], split.rows_per_split, counts=days)
 
 

@@ -81,16 +81,16 @@ def _canonical_title_udf():
 def title_conflicts(titles: DataFrame) -> DataFrame:
     """Tracks with two or more distinct stored titles, and how many survive normalisation.
 
-    Only distinct (track, title) pairs reach the Python normaliser, which is
-    needed for Unicode NFC; everything else stays in Spark expressions.
+    Only the distinct titles of tracks with several of them reach the Python
+    normaliser, which is needed for Unicode NFC; everything else stays in
+    Spark expressions.
     """
     distinct = titles.where(F.col("track_title").isNotNull()).select("track_id", "track_title").distinct()
-    counted = distinct.withColumn("canonical", _canonical_title_udf()("track_title")).groupBy("track_id").agg(
+    per_track = F.count(F.lit(1)).over(Window.partitionBy("track_id"))
+    several = distinct.withColumn("stored", per_track).where(F.col("stored") >= 2)
+    counted = several.withColumn("canonical", _canonical_title_udf()("track_title")).groupBy("track_id").agg(
         F.count(F.lit(1)).alias("titles"),
         F.countDistinct("canonical").alias("variants"),
     )
-    return (
-        counted.where(F.col("titles") >= 2)
-        .join(chosen_titles(titles).withColumnRenamed("track_title", "chosen"), "track_id", "left")
-        .select("track_id", "titles", "variants", "chosen")
-    )
+    chosen = chosen_titles(titles).withColumnRenamed("track_title", "chosen")
+    return counted.join(chosen, "track_id", "left").select("track_id", "titles", "variants", "chosen")

@@ -103,19 +103,17 @@ def midweek_transfers(inputs: Inputs) -> DataFrame:
 
 
 def unpaid_holders(inputs: Inputs) -> DataFrame:
-    """Holders with titled, owned plays in a ready week but no payout row (null holder one group)."""
+    """Holders with titled, owned plays in a ready week but no payout row (null holder one group).
+
+    Plays are summed per holder first, so a holder of very many tracks is one row when payouts are looked up.
+    """
     titled = st.compute_stages(inputs, registered_weeks(inputs.payout_tables)).titled
-    t = titled.alias("t")
+    h = titled.groupBy(*WEEK_HOLDER).agg(
+        F.count(F.lit(1)).alias("tracks"), F.sum("track_count_per_rightsholder").cast("bigint").alias("plays")
+    ).alias("h")
     p = inputs.payouts.select(*WEEK_HOLDER).alias("p")
-    cond = (F.col("t.week_start") == F.col("p.week_start")) & (F.col("t.rightsholder_id") == F.col("p.rightsholder_id"))
-    return (
-        t.join(p, cond, "left_anti")
-        .groupBy(*WEEK_HOLDER)
-        .agg(
-            F.count(F.lit(1)).alias("tracks"),
-            F.sum("track_count_per_rightsholder").cast("bigint").alias("plays"),
-        )
-    )
+    cond = (F.col("h.week_start") == F.col("p.week_start")) & (F.col("h.rightsholder_id") == F.col("p.rightsholder_id"))
+    return h.join(p, cond, "left_anti")
 
 
 def payouts_without_plays(inputs: Inputs) -> DataFrame:
@@ -173,101 +171,91 @@ def holder_statement_totals(inputs: Inputs) -> DataFrame:
 
 def untitled_price_impact(inputs: Inputs) -> DataFrame:
     """How much dropping untitled tracks raised each affected holder's unit price."""
-    by_holder = by_holder_all_weeks(inputs).where(F.col("rightsholder_id").isNotNull())
-    untitled = (
-        by_holder.join(_titled_tracks(inputs), "track_id", "left_anti")
+    titled = _titled_tracks(inputs).withColumn("titled", F.lit(True))
+    plays = F.col("track_count_per_rightsholder")
+    holders = (
+        by_holder_all_weeks(inputs)
+        .where(F.col("rightsholder_id").isNotNull())
+        .join(titled, "track_id", "left")
         .groupBy(*WEEK_HOLDER)
-        .agg(F.sum("track_count_per_rightsholder").cast("bigint").alias("untitled_plays"))
+        .agg(
+            F.sum(F.when(F.col("titled").isNull(), plays)).cast("bigint").alias("untitled_plays"),
+            F.sum(F.when(F.col("titled"), plays)).alias("titled_plays"),
+            F.sum(plays).alias("all_plays"),
+        )
+        .where(F.col("untitled_plays").isNotNull())
     )
-    all_plays = by_holder.groupBy(*WEEK_HOLDER).agg(F.sum("track_count_per_rightsholder").alias("all_plays"))
     amounts = (
         inputs.payouts.where(F.col("rightsholder_id").isNotNull())
         .join(_ready(inputs), "week_start", "left_semi")
         .groupBy("week_start", "rightsholder_id", "amount")
         .agg(F.count(F.lit(1)).alias("copies"))
     )
-    base = amounts.join(untitled, WEEK_HOLDER).join(all_plays, WEEK_HOLDER)
-    totals = st.compute_stages(inputs, None).totals.alias("s")
-    b = base.alias("b")
-    cond = (
-        (F.col("b.week_start") == F.col("s.week_start"))
-        & (F.col("b.rightsholder_id") == F.col("s.rightsholder_id"))
-        & F.col("b.amount").cast("double").eqNullSafe(F.col("s.weekly_payout"))
-    )
-    return b.join(totals, cond, "left").select(
-        F.col("b.week_start").alias("week_start"),
-        F.col("b.rightsholder_id").alias("rightsholder_id"),
-        F.col("b.amount").cast("double").alias("weekly_payout"),
-        F.col("b.untitled_plays").alias("untitled_plays"),
-        F.col("s.per_track_payout").alias("reported_price"),
-        (F.col("b.amount").cast("double") / (F.col("b.all_plays") * F.col("b.copies"))).alias("price_with_untitled"),
+    amount = F.col("amount").cast("double")
+    return holders.join(amounts, WEEK_HOLDER).select(
+        *WEEK_HOLDER,
+        amount.alias("weekly_payout"),
+        "untitled_plays",
+        (amount / (F.col("titled_plays") * F.col("copies"))).alias("reported_price"),
+        (amount / (F.col("all_plays") * F.col("copies"))).alias("price_with_untitled"),
     )
 
 
 def dropped_plays_summary(inputs: Inputs, minimum: int = MIN_DURATION_SECONDS) -> DataFrame:
-    """Per shard week, where every delivered play goes: each rule's losses and what is reported."""
-    listens = inputs.listens.where(F.col("shard_date").isNotNull())
-    w = week_start("shard_date")
-    event_week = week_start(utc_date("event_time"))
-    no_time = F.col("event_time").isNull()
-    other = ~no_time & (event_week != w)
-    short = ~no_time & (event_week == w) & (F.col("duration").isNull() | (F.col("duration") < F.lit(minimum)))
-
-    def n(cond):
-        return F.sum(F.when(cond, 1).otherwise(0)).cast("bigint")
-
-    rows = listens.groupBy(w.alias("week_start")).agg(
-        F.count(F.lit(1)).alias("shard_rows"),
-        n(no_time).alias("no_event_time"),
-        n(other).alias("other_week"),
-        n(short).alias("too_short"),
-    )
-    rows = rows.withColumn(
-        "qualifying", F.col("shard_rows") - F.col("no_event_time") - F.col("other_week") - F.col("too_short")
-    )
+    """Per shard week, where every delivered play goes: each rule's losses and what is reported.
 
-    credited = credit_play_days(_days(inputs), inputs.rights, how="left")
-    no_owner = (
-        credited.where(~F.col("owned")).groupBy("week_start").agg(F.sum("plays").cast("bigint").alias("no_owner"))
-    )
-    pairs = credited.where(F.col("owned"))
-    titled = _titled_tracks(inputs).withColumn("titled", F.lit(True))
-    ready = _ready(inputs).withColumn("ready", F.lit(True))
-    paid = inputs.payouts.where(F.col("rightsholder_id").isNotNull()).select(*WEEK_HOLDER).distinct().withColumn(
-        "paid", F.lit(True)
+    One pass counts all plays by outcome; qualifying ones keep their track and day.  Their owners are looked up
+    once, and what reaches each holder is summed before payouts are.
+    """
+    day = utc_date("event_time")
+    outcome = (
+        F.when(F.col("event_time").isNull(), "no_event_time")
+        .when(week_start(day) != week_start("shard_date"), "other_week")
+        .when(F.col("duration").isNull() | (F.col("duration") < F.lit(minimum)), "too_short")
+        .otherwise("qualifying")
     )
-    flagged = (
-        pairs.join(titled, "track_id", "left")
-        .join(ready, "week_start", "left")
-        .join(paid, WEEK_HOLDER, "left")
+    qualifies = F.col("outcome") == "qualifying"
+    tagged = inputs.listens.where(F.col("shard_date").isNotNull()).withColumn("outcome", outcome)
+    days = (
+        tagged.groupBy(
+            week_start("shard_date").alias("week_start"),
+            "outcome",
+            F.when(qualifies, F.col("track_id")).alias("track_id"),
+            F.when(qualifies, day).alias("event_date"),
+        )
+        .agg(F.count(F.lit(1)).alias("plays"))
     )
-    is_titled = F.col("titled").isNotNull()
-    is_paid = F.col("ready").isNotNull() & F.col("paid").isNotNull()
 
     def s(cond):
         return F.sum(F.when(cond, F.col("plays")).otherwise(0)).cast("bigint")
 
-    pair_counts = flagged.groupBy("week_start").agg(
-        F.sum("plays").cast("bigint").alias("owner_pairs"),
-        s(~is_titled).alias("untitled_pairs"),
-        s(is_titled & ~is_paid).alias("unpaid_pairs"),
-        s(is_titled & is_paid).alias("reported_pairs"),
+    rows = days.groupBy("week_start").agg(
+        F.sum("plays").cast("bigint").alias("shard_rows"),
+        *[s(F.col("outcome") == name).alias(name) for name in ("no_event_time", "other_week", "too_short", "qualifying")],
     )
-    zero = F.lit(0).cast("bigint")
-    return (
-        rows.join(no_owner, "week_start", "left")
-        .join(pair_counts, "week_start", "left")
-        .select(
-            "week_start",
-            "shard_rows",
-            "no_event_time",
-            "other_week",
-            "too_short",
-            "qualifying",
-            F.coalesce("no_owner", zero).alias("no_owner"),
-            F.coalesce("owner_pairs", zero).alias("owner_pairs"),
-            F.coalesce("untitled_pairs", zero).alias("untitled_pairs"),
-            F.coalesce("unpaid_pairs", zero).alias("unpaid_pairs"),
-            F.coalesce("reported_pairs", zero).alias("reported_pairs"),
-        )
+
+    # Plays that do not qualify have no day here, so they find no owner.
+    credited = credit_play_days(days, inputs.rights, how="left")
+    titled = _titled_tracks(inputs).withColumn("titled", F.lit(True))
+    holders = (
+        credited.join(titled, "track_id", "left")
+        .groupBy(*WEEK_HOLDER, "outcome", "owned", F.col("titled").isNotNull().alias("titled"))
+        .agg(F.sum("plays").alias("plays"))
+    )
+    paid = (
+        inputs.payouts.where(F.col("rightsholder_id").isNotNull())
+        .select(*WEEK_HOLDER)
+        .distinct()
+        .join(_ready(inputs), "week_start", "left_semi")
+        .withColumn("paid", F.lit(True))
+    )
+    is_paid = F.col("paid").isNotNull()
+    owned = F.col("owned")
+    pairs = holders.join(paid, WEEK_HOLDER, "left").groupBy("week_start").agg(
+        s(~owned & qualifies).alias("no_owner"),
+        s(owned).alias("owner_pairs"),
+        s(owned & ~F.col("titled")).alias("untitled_pairs"),
+        s(owned & F.col("titled") & ~is_paid).alias("unpaid_pairs"),
+        s(owned & F.col("titled") & is_paid).alias("reported_pairs"),
     )
+    return rows.join(pairs, "week_start")

@@ -169,9 +169,9 @@ REFRESH_STATE = "_refresh_state"
 
 def last_refresh(spark: SparkSession, out: str) -> dt.datetime | None:
     """The input-read time of the last successful refresh recorded under ``out``."""
-    from playledger.sources.store import _read_or_none, output_path
+    from playledger.sources.store import read_or_none, output_path
 
-    frame = _read_or_none(spark, output_path(out, REFRESH_STATE), "read_at timestamp_ntz")
+    frame = read_or_none(spark, output_path(out, REFRESH_STATE), "read_at timestamp_ntz")
     if frame is None:
         return None
     row = frame.agg(F.max("read_at").alias("t")).first()

@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from playledger import schemas
 from playledger.config import PAYOUT_TABLES, RIGHTSHOLDER_PAYOUTS
 from playledger.sources.shards import dated_folders, folder_day
-from playledger.sources.store import replace_weeks
+from playledger.sources.store import replace_parts
 from playledger.sources.tables import read_table, table_path
 
 # A payout folder is named ``payout_`` followed by the Monday of its week as yyyymmdd.
@@ -46,7 +46,7 @@ def ingest_payout_tables(spark: SparkSession, root: str, out: str, prefix: str =
     """
     tables = delivered_payout_tables(spark, root, prefix)
     weeks = [row.week_start for row in tables.select("week_start").collect()]  # one small row per week
-    replace_weeks(read_payout_folders(spark, root, prefix), table_path(out, RIGHTSHOLDER_PAYOUTS), schemas.RIGHTSHOLDER_PAYOUTS, weeks)
+    replace_parts(read_payout_folders(spark, root, prefix), table_path(out, RIGHTSHOLDER_PAYOUTS), schemas.RIGHTSHOLDER_PAYOUTS, "week_start", weeks)
     # Last, so that a week is never on record before its rows are stored.
-    replace_weeks(tables, table_path(out, PAYOUT_TABLES), schemas.PAYOUT_TABLES, weeks)
+    replace_parts(tables, table_path(out, PAYOUT_TABLES), schemas.PAYOUT_TABLES, "week_start", weeks)
     return read_table(spark, out, RIGHTSHOLDER_PAYOUTS, check=False).select(*schemas.RIGHTSHOLDER_PAYOUTS.fieldNames())

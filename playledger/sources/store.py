@@ -57,7 +57,7 @@ def output_path(out: str, name: str) -> str:
     return f"{out.rstrip('/')}/{name}"
 
 
-def _read_or_none(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
+def read_or_none(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
     """The dataset at ``path``, or None when nothing was written there yet.
 
     With a schema no file is opened; without one the schema is inferred.
@@ -73,7 +73,7 @@ def _read_or_none(spark: SparkSession, path: str, schema=None) -> DataFrame | No
 
 def stored_weeks(spark: SparkSession, out: str, name: str) -> set[dt.date]:
     """Weeks with rows in a stored output; only the partition column is read."""
-    frame = _read_or_none(spark, output_path(out, name), schemas.OUTPUTS[name])
+    frame = read_or_none(spark, output_path(out, name), schemas.OUTPUTS[name])
     if frame is None:
         return set()
     return {row.week_start for row in frame.select("week_start").distinct().collect()}
@@ -82,7 +82,7 @@ def stored_weeks(spark: SparkSession, out: str, name: str) -> set[dt.date]:
 def read_output(spark: SparkSession, out: str, name: str, weeks: list[dt.date] | None = None) -> DataFrame:
     """A stored output with ``week_start`` first; only ``weeks`` when given (partition-pruned)."""
     schema = schemas.OUTPUTS[name]
-    frame = _read_or_none(spark, output_path(out, name), schema)
+    frame = read_or_none(spark, output_path(out, name), schema)
     if frame is None:
         frame = spark.createDataFrame([], schema)
     frame = frame.select(*schema.fieldNames())
@@ -135,30 +135,31 @@ def _replace_weeks(df: DataFrame, out: str, name: str, weeks: list[dt.date], man
     if manifest:
         record(spark, out, [name], weeks, "started")
     # Stage 1 is written as it is scanned; all later stages have been shuffled anyway.
-    replace_weeks(df, output_path(out, name), schemas.OUTPUTS[name], weeks, gather=name != config.WEEKLY_PLAYS)
+    replace_parts(df, output_path(out, name), schemas.OUTPUTS[name], "week_start", weeks, gather=name != config.WEEKLY_PLAYS)
     if manifest:
         record(spark, out, [name], weeks, "finished")
 
 
-def replace_weeks(df: DataFrame, path: str, schema: T.StructType, weeks: list[dt.date], gather: bool = True) -> None:
-    """Replace ``weeks`` of a dataset partitioned by ``week_start`` with ``df``'s rows for them, also with none.
+def replace_parts(df: DataFrame, path: str, schema: T.StructType, key: str, days: list[dt.date], gather: bool = True) -> None:
+    """Replace the partitions ``days`` of a dataset partitioned by the date ``key`` with ``df``'s rows for them, also with none.
 
-    With ``gather`` the rows of several weeks are first brought together by week, which gives a few files per week instead
-    of one per task and week; Spark splits a large week over several tasks.
+    With ``gather`` the rows of several partitions are first brought together by partition, which gives a few
+    files for each instead of one per task; Spark splits a large partition over several tasks.
     """
     spark = df.sparkSession
-    columns = [c for c in schema.fieldNames() if c != "week_start"]
-    before = _read_or_none(spark, path, schema)
-    stored = set() if before is None else {r.week_start for r in before.select("week_start").distinct().collect()} & set(weeks)
-    target = df.where(F.col("week_start").isin(list(weeks))).select("week_start", *columns)
-    if gather and len(weeks) > 1:
-        target = target.hint("rebalance", "week_start")
+    target = df.where(F.col(key).isin(list(days))).select(*schema.fieldNames())
+    if gather and len(days) > 1:
+        target = target.hint("rebalance", key)
     written = Observation()
-    target = target.observe(written, F.collect_set("week_start").alias("weeks"))
-    target.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("week_start").parquet(path)
-    empty = spark.createDataFrame([], schema).drop("week_start")
-    for week in sorted(stored - set(written.get["weeks"])) if stored else []:
-        empty.write.mode("overwrite").parquet(f"{path}/week_start={week.isoformat()}")
+    target = target.observe(written, F.collect_set(key).alias("days"))
+    target.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(key).parquet(path)
+    without_rows = set(days) - set(written.get["days"])
+    if not without_rows:
+        return
+    stored = {row[0] for row in spark.read.schema(schema).parquet(path).select(key).distinct().collect()}
+    empty = spark.createDataFrame([], schema).drop(key)
+    for day in sorted(stored & without_rows):
+        empty.write.mode("overwrite").parquet(f"{path}/{key}={day.isoformat()}")
 
 
 def plain_path(path: str) -> str:
@@ -180,7 +181,7 @@ def record(spark: SparkSession, out: str, names: list[str], weeks: list[dt.date]
 
 def finished_outputs(spark: SparkSession, out: str) -> dict[dt.date, set[str]]:
     """For each week, the outputs whose latest write finished, from the manifest."""
-    frame = _read_or_none(spark, output_path(out, MANIFEST), f"{MANIFEST_SCHEMA}, entry string")
+    frame = read_or_none(spark, output_path(out, MANIFEST), f"{MANIFEST_SCHEMA}, entry string")
     if frame is None:
         return {}
     latest = frame.groupBy("week_start", "output").agg(F.max_by("state", "stamp").alias("state"))

@@ -136,6 +136,10 @@ def test_lazy_reports_read_the_plays_once(spark, data_dir):
             lambda: analysis_jobs.track_weekly_earnings(spark, root),
             lambda: analysis_jobs.late_play_corrections(spark, root),
             lambda: analysis_jobs.user_centric_payouts(spark, root),
+            lambda: analysis_jobs.dropped_plays_summary(spark, root),
+            lambda: analysis_jobs.untitled_price_impact(spark, root),
+            lambda: analysis_jobs.unpaid_holders(spark, root),
+            lambda: analysis_jobs.payout_reconciliation(spark, root),
         ):
             frame = job()
             scans = [line for line in _plan(frame).splitlines() if line.startswith("ReadSchema") and "event_time" in line]
