@@ -12,6 +12,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from playledger import schemas
 from playledger.plans.runs import run_weeks
@@ -66,6 +67,11 @@ def read_versions(spark: SparkSession, out: str, name: str, version: int | None
     chosen = spark.createDataFrame(rows, "week_start date, version int, latest boolean, run string")
     if not rows:
         return spark.createDataFrame([], schema).join(chosen, "week_start").select(*columns)
-    stored = spark.read.schema(schema).parquet(*sorted({output_path(_run_folder(out, r.run), name) for r in rows}))
-    run = F.regexp_extract(F.col("_metadata.file_path"), "/runs/([0-9a-f]+)/", 1)
-    return stored.withColumn("run", run).join(chosen, ["week_start", "run"]).select(*columns)
+    # Each run is a partitioned dataset of its own, which Spark does not read as one, so weeks come from the folder names.
+    folders = sorted({output_path(_run_folder(out, r.run), name) for r in rows})
+    files = spark.read.schema(T.StructType([f for f in schema.fields if f.name != "week_start"])).option("recursiveFileLookup", "true")
+    path = F.col("_metadata.file_path")
+    stored = files.parquet(*folders).withColumns(
+        {"week_start": F.regexp_extract(path, "/week_start=([0-9-]+)/", 1).cast("date"), "run": F.regexp_extract(path, "/runs/([0-9a-f]+)/", 1)}
+    )
+    return stored.join(chosen, ["week_start", "run"]).select(*columns)
