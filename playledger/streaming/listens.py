@@ -12,6 +12,8 @@ duplicate.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -82,9 +84,10 @@ def qualifying_stream(stream: DataFrame, minimum: int = config.MIN_DURATION_SECO
     ).withColumn("week_start", w)
 
 
-def _write_batch(frame: DataFrame, target: str, batch_id: int) -> None:
-    """Replace batch ``batch_id``'s own folder, so a replayed batch overwrites itself."""
-    frame.write.mode("overwrite").parquet(f"{target}/batch_id={batch_id}")
+def _write_batch(frame: DataFrame, target: str, run: str, batch_id: int) -> None:
+    """Replace batch ``batch_id``'s own folder, so a replayed batch overwrites itself but no other run's."""
+    stamped = frame.withColumn("written", F.lit(time.time_ns()))
+    stamped.write.mode("overwrite").parquet(f"{target}/run={run}/batch_id={batch_id}")
 
 
 def start_weekly_play_counts(
@@ -100,9 +103,11 @@ def start_weekly_play_counts(
 
     A stateful aggregation without watermark (late rows always count; the
     state holds one counter per week and track).  After each batch the
-    changed counters are written to ``target/batch_id=N``; the current count
-    of a key is its value in the latest batch (``read_play_counts``).
+    changed counters are written to ``target``; the current count of a key is
+    the one written last (``read_play_counts``).  A new checkpoint counts from
+    the start again, in folders of its own, and its counts replace the older ones.
     """
+    run = hashlib.sha256(checkpoint.encode()).hexdigest()[:16]
     counts = (
         qualifying_stream(read_listen_stream(spark, source, max_files_per_trigger))
         .groupBy("week_start", "track_id")
@@ -111,15 +116,15 @@ def start_weekly_play_counts(
     writer = (
         counts.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda frame, batch_id: _write_batch(frame, target, batch_id))
+        .foreachBatch(lambda frame, batch_id: _write_batch(frame, target, run, batch_id))
     )
     return _trigger(writer, available_now, interval).start()
 
 
 def read_play_counts(spark: SparkSession, target: str) -> DataFrame:
-    """Current counts: for each week and track, the value written by the latest batch."""
+    """Current counts: for each week and track, the value written last."""
     updates = spark.read.parquet(target)
-    return updates.groupBy("week_start", "track_id").agg(F.max_by("plays", "batch_id").cast("bigint").alias("plays"))
+    return updates.groupBy("week_start", "track_id").agg(F.max_by("plays", "written").cast("bigint").alias("plays"))
 
 
 def refresh_batch(spark: SparkSession, root: str, out: str, batch: DataFrame) -> list[dt.date]:

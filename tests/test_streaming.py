@@ -95,3 +95,15 @@ def test_batch_and_stream_ingest_refuse_each_others_folders(spark, listens, tmp_
         write_day_partitioned(some, by_stream)
     for stored in (by_batch, by_stream):
         assert rows_of(streams.read_ingested(spark, stored)) == rows_of(some)
+
+
+def test_a_new_checkpoint_does_not_spoil_the_counts(spark, data_dir, tmp_path):
+    """The first stream counts in many batches; the second, with its own checkpoint, in one."""
+    plays = read_table(spark, f"{data_dir}/sf0.001", config.LISTEN_EVENTS)
+    source, target = str(tmp_path / "source"), str(tmp_path / "counts")
+    plays.repartition(4).write.parquet(source)
+    found = []
+    for name, files in (("first", 1), ("second", 100)):
+        streams.start_weekly_play_counts(spark, source, target, str(tmp_path / name), max_files_per_trigger=files).awaitTermination()
+        found.append(sorted(tuple(r) for r in streams.read_play_counts(spark, target).collect()))
+    assert found[0] == found[1] and found[0]
