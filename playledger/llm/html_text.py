@@ -6,6 +6,10 @@ Short blocks and those of mixed character stay open.  In the second pass they ta
 over the label of the nearest decided block, so a headline follows the article it stands above and
 a caption follows the paragraph beside it.  What a page marks as an article only helps to choose between
 neighbours, since teasers are often marked so too.
+
+Mostly linked text is no main text, unless it is a single block between paragraphs of the article or the
+main heading above them.  Reader comments are also known by their heading, and notices about cookies by
+their words and their place at either end of the page.
 """
 
 from __future__ import annotations
@@ -51,6 +55,15 @@ BESIDE_NAMES = frozenset(
     "relatedposts replies share sharebuttons sharing sidebar signup sitefooter sitenav skip skiplink social sociallinks socialshare sponsor "
     "sponsored subscribe toolbar widget widgetarea".split()
 )
+# Headings of reader comments, with or without a number, and what a notice about cookies asks for.
+COMMENTS = re.compile(
+    r"(?:(?:\d+|all|reader|user|leave a|post a|add a) )?(?:comments?|replies|responses|kommentare?|commentaires?|comentarios?|commenti|comentários?)(?: \(?\d+\)?)?:?",
+    re.I,
+)
+CONSENT = re.compile(
+    r"accept|agree|consent|continu|\buses? cookies|akzeptier|zustimm|verwende|einverstanden|utilis|acept|utiliza|usamos|accett|utilizz|aceit", re.I
+)
+HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][\w:-]*+)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>|<(/?)([a-zA-Z][\w:-]*+)([^>]*)>",
     re.S,
@@ -69,18 +82,21 @@ class Block:
     linked: int
     beside: bool
     article: int
-    heading: bool
+    heading: int  # 1 for a main heading up to 6, 0 for other text
     part: int  # the innermost part around it whose name speaks against it
     known: bool = True  # whether the page is in a language whose function words are known
 
     def decided(self) -> bool | None:
         """True for main text, False for anything else, None if the neighbours must tell."""
-        if self.beside or self.linked > LINKED * len(self.text):
+        if self.beside or self.mostly_linked():
             return False
         if not self.long() or self.heading:
             return None
         return True if not self.known or _reads_as_prose([self.text]) else None
 
+    def mostly_linked(self) -> bool:
+        return self.linked > LINKED * len(self.text)
+
     def long(self) -> bool:
         return len(self.text) >= SHORT or len(self.text) + 2 * len(_WIDE.findall(self.text)) >= SHORT
 
@@ -124,6 +140,25 @@ def _heed_names(found: list[Block], around: list[int], central: list[int]) -> No
         block.beside = block.beside or beside[block.part]
 
 
+def _heed_texts(found: list[Block]) -> None:
+    """Put reader comments and notices about cookies beside the article, by what they say and where they stand.
+
+    Comments reach from their heading, which must follow some text, to the next heading of its rank or the end of the article.
+    """
+    comments: Block | None = None
+    prose = [i for i, b in enumerate(found) if b.decided()]
+    headings = [i for i, b in enumerate(found) if b.heading]
+    marked = any(found[i].article for i in prose)
+    for i, block in enumerate(found):
+        if block.heading and prose and i > prose[0] and COMMENTS.fullmatch(block.text):
+            comments = block
+        elif comments and (block.article != comments.article or 0 < block.heading <= comments.heading):
+            comments = None
+        at_an_end = i < (headings[0] if headings else 1) or i >= prose[-1] if prose else True
+        notice = at_an_end and not (marked and block.article) and len(prose) > 1 and "cookie" in block.text.lower() and CONSENT.search(block.text)
+        block.beside = block.beside or comments is not None or bool(notice)
+
+
 def blocks(page: str) -> list[Block]:
     """The page's blocks with text, in order.  Unclosed and misplaced tags are tolerated."""
     found: list[Block] = []
@@ -133,7 +168,7 @@ def blocks(page: str) -> list[Block]:
     # Open block tags, each with whether it lies beside the article, the article it belongs to, and its part with a telling name.
     open_tags: list[tuple[str, bool, int, int]] = [("", False, 0, 0)]
 
-    def close_block(heading: bool = False) -> None:
+    def close_block(heading: int = 0) -> None:
         nonlocal linked
         text = " ".join("".join(parts).split())
         if text:
@@ -166,7 +201,7 @@ def blocks(page: str) -> list[Block]:
         elif tag in ("br", "img", "wbr"):
             parts.append(" ")
         elif tag in BLOCKS:
-            close_block(heading=ends and tag in ("h1", "h2", "h3", "h4", "h5", "h6"))
+            close_block(heading=int(tag[1]) if ends and tag in HEADINGS else 0)
             links = 0
             if tag == "p" or tag == "hr":
                 continue
@@ -190,6 +225,7 @@ def blocks(page: str) -> list[Block]:
     known = _reads_as_prose([b.text for b in found if b.long() and b.decided() is not False])
     for block in found:
         block.known = known
+    _heed_texts(found)
     _heed_names(found, around, central)
     return found
 
@@ -201,6 +237,10 @@ def main_text(page: str | None) -> str:
     if True not in labels:
         # Where nothing reads as prose, only the page's own marks can tell.
         labels = [True if label is None and b.article else label for b, label in zip(found, labels)]
+    for i in range(1, len(found) - 1):
+        # A link within the article's text; a byline below a heading or a list of links is none.
+        if found[i].mostly_linked() and not found[i].beside and not found[i].heading and labels[i - 1] and labels[i + 1]:
+            labels[i] = found[i - 1].article == found[i].article == found[i + 1].article
     kept = []
     before: list[tuple[int, bool]] = []
     last = (-len(found) - 1, True)
@@ -212,7 +252,9 @@ def main_text(page: str | None) -> str:
     for i in reversed(range(len(found))):
         block, label = found[i], labels[i]
         to_prose = 0 if label else to_prose
-        if label is not None:
+        if block.heading == 1 and block.mostly_linked() and not block.beside:
+            label = to_prose <= HEADED
+        elif label is not None:
             after = (i, label)
         elif block.heading and to_prose <= HEADED:
             label = True

@@ -36,6 +36,13 @@ FOREIGN = [
         (f"<script>for(i=0;i<n;i++){{f()}}</script><p>{PROSE}</p><SCRIPT>'<!--'</SCRIPT ><p>{PROSE}</p><script>x<y", f"{PROSE}\n\n{PROSE}"),
         (f"<head><title>a <b</title><body><button>Go<p>{PROSE}</p>", f"Go\n\n{PROSE}"),
         *((f"<ul><li><a href='/'>x</a></ul><h1>{text[:9]}</h1><p>{text}</p><p>{text[:20]}</p><footer>x</footer>", f"{text[:9]}\n\n{text}\n\n{text[:20]}") for text in FOREIGN),
+        (f"<nav><a href='/'>Home</a></nav><article><h1><a href='/p'>My Title</a></h1><p>{PROSE}</p></article>", f"My Title\n\n{PROSE}"),
+        (f"<article><p>{PROSE}</p><p>Read <a href='/r'>the full report of the committee</a> here.</p><p>{PROSE}</p></article>", f"{PROSE}\n\nRead the full report of the committee here.\n\n{PROSE}"),
+        (f"<p>{PROSE}</p><ul><li><a href='/1'>One story</a><li><a href='/2'>Another story</a></ul><p>{PROSE}</p>", f"{PROSE}\n\n{PROSE}"),
+        (f"<div><p>We use cookies so that the site is as good as it can be for you. By reading on you agree to this.</p></div><h1>Head</h1><p>{PROSE}</p>", f"Head\n\n{PROSE}"),
+        (f"<h1>Cookies</h1><p>{PROSE}</p><p>Sites that use cookies have to ask for it and you have to agree to that.</p><p>{PROSE}</p>", f"Cookies\n\n{PROSE}\n\nSites that use cookies have to ask for it and you have to agree to that.\n\n{PROSE}"),
+        (f"<article><h1>Head</h1><p>{PROSE}</p><h2>3 Comments</h2><h4>Ann</h4><p>{PROSE}</p><p>{PROSE}</p></article>", f"Head\n\n{PROSE}"),
+        (f"<h1>Head</h1><p>{PROSE}</p><h2>Comments</h2><p>{PROSE}</p><h2>More</h2><p>{PROSE}</p>", f"Head\n\n{PROSE}\n\nMore\n\n{PROSE}"),
         ("", ""),
         (None, ""),
         ("<p" * 50_000, None),
