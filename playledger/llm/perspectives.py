@@ -7,11 +7,11 @@ trained on: ``mask`` lists the character ranges of its turns.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>\n"
-# Turns of one sample; longer dialogues continue in further parts.
+# Turns of one sample; longer dialogues continue in further parts under the same system message.
 PART_TURNS = 256
 
 
@@ -21,20 +21,31 @@ def _plain(text: Column) -> Column:
 
 
 def rotated(conversations: DataFrame, narrators: tuple[str, ...] = ("system",), part_turns: int = PART_TURNS) -> DataFrame:
-    """One row per conversation, participant and part: ``conv_id``, ``speaker``, ``part``, ``n_turns``, ``text``, ``mask``.
+    """One row per conversation, participant and part: ``conv_id``, ``speaker``, ``part``, ``piece``, ``n_turns``, ``text``, ``mask``.
 
     Participants are the distinct values of ``role`` apart from ``narrators``, whose turns stay system
     messages in every sample.  A turn without a role belongs to a user called ``unknown``, who gets
     no sample.  Turns are ordered by ``turn`` (null first), then role and text.  Exactly repeated
-    rows count once.  A part ends where ``turn`` reaches the next multiple of ``part_turns``; parts without a turn
+    rows count once, other columns are not read, and an empty table gives no rows.
+
+    A part ends where ``turn`` reaches the next multiple of ``part_turns``.  Where many rows share one
+    ``turn`` or have none, a part has several pieces of at most ``part_turns`` rows.  Each further part or piece starts with the
+    conversation's first narrator message, which counts among its ``n_turns``.  Those without a turn
     of the participant have an empty ``mask``.
     """
     turns = conversations.select("conv_id", "turn", "role", "text").distinct()
     turns = turns.withColumn("part", F.coalesce(F.floor(F.col("turn") / part_turns), F.lit(0)))
-    speakers = turns.where(F.col("role").isNotNull() & ~F.col("role").isin(*narrators))
-    speakers = speakers.select(F.col("conv_id").alias("conv"), F.col("role").alias("speaker")).distinct()
-    parts = turns.groupBy("conv_id", "part").agg(F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("turns"))
+    message = F.struct("turn", "role", "text")
+    narrated, speaks = F.col("role").isin(*narrators), F.col("role").isNotNull() & ~F.col("role").isin(*narrators)
+    speakers = turns.where(speaks).select(F.col("conv_id").alias("conv"), F.col("role").alias("speaker")).distinct()
+    openings = turns.where(narrated).groupBy(F.col("conv_id").alias("opened")).agg(F.min(message).alias("opening"))
+    speakers = speakers.join(openings, F.col("conv").eqNullSafe(F.col("opened")), "left")
+    place = F.row_number().over(Window.partitionBy("conv_id", "part").orderBy("turn", "role", "text"))
+    turns = turns.withColumn("piece", F.floor((place - 1) / part_turns))
+    parts = turns.groupBy("conv_id", "part", "piece").agg(F.sort_array(F.collect_list(message)).alias("turns"))
     samples = parts.join(speakers, F.col("conv_id").eqNullSafe(F.col("conv")))
+    later = F.col("opening").isNotNull() & (F.col("opening") < F.element_at("turns", 1))
+    samples = samples.withColumn("turns", F.when(later, F.concat(F.array("opening"), "turns")).otherwise(F.col("turns")))
 
     def header(turn: Column) -> Column:
         name = F.regexp_replace(F.coalesce(turn["role"], F.lit("unknown")), r"[\s<>|]+", "_")
@@ -62,6 +73,7 @@ def rotated(conversations: DataFrame, narrators: tuple[str, ...] = ("system",),
         "conv_id",
         "speaker",
         "part",
+        "piece",
         F.size("turns").alias("n_turns"),
         F.array_join(F.transform("pieces", lambda p: F.concat(p["head"], p["said"])), "").alias("text"),
         F.aggregate("pieces", start, advance, lambda s: s["mask"]).alias("mask"),

@@ -68,6 +68,19 @@ def test_every_participant_gets_the_dialogue(spark):
     assert [got["bob"]["text"][m["start"] : m["end"]] for m in got["bob"]["mask"]] == ["<|im_end|>\n"]
 
 
+def test_long_dialogues_keep_their_system_message(spark):
+    # An invented dialogue: ten numbered turns, then seven without a number.
+    rows = [(1, 0, "system", "Rules", "x")] + [(1, i, "ab"[i % 2], f"t{i}", "x") for i in range(1, 10)] + [(2, None, "a", f"n{i}", "x") for i in range(7)]
+    frame = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string, speaker string")
+    got = [r for r in perspectives.rotated(frame, part_turns=4).orderBy("part", "piece").collect() if r["speaker"] == "a"]
+    first, second = ([r for r in got if r["conv_id"] == k] for k in (1, 2))
+    assert [r["n_turns"] for r in first] == [4, 5, 3] and [r["n_turns"] for r in second] == [4, 3]
+    assert all(r["text"].startswith("<|im_start|>system\nRules<|im_end|>\n") for r in first)
+    said = [r["text"][m["start"] : m["end"]] for r in first for m in r["mask"]]
+    assert said == [f"t{i}<|im_end|>\n" for i in (2, 4, 6, 8)]
+    assert perspectives.rotated(frame.limit(0)).collect() == []
+
+
 def test_nearest_vectors_match_brute_force(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "VECTOR_BLOCK", 300)
     rng = np.random.default_rng(2)
