@@ -21,6 +21,8 @@ from playledger.llm.words import WORD
 
 WEIGHTS = (5.0, 2.0, 1.0)
 MAX_COPIES = 3
+# Texts of fewer characters are expected in the mix half as often as others of their source.
+SHORT_TEXT = 500
 # Ranks are whole numbers of RANK_DIGITS digits in base 2**DIGIT_BITS.
 DIGIT_BITS = 16
 RANK_DIGITS = 3
@@ -93,8 +95,13 @@ def _cuts(ranked: DataFrame, wanted: DataFrame) -> DataFrame:
     return bounds.select("of", (F.col("cell") + nearer.cast("long")).alias("cut"))
 
 
+def _weight(weight: Column | None) -> Column:
+    by_length = F.when(F.length("text") >= SHORT_TEXT, 1.0).otherwise(0.5)
+    return (by_length if weight is None else weight).cast("double").alias("weight")
+
+
 def _sized(documents: DataFrame, weight: Column | None) -> DataFrame:
-    chosen = documents.select("doc_id", "text", "source", (F.lit(1.0) if weight is None else weight).cast("double").alias("weight"))
+    chosen = documents.select("doc_id", "text", "source", _weight(weight))
     return chosen.withColumn("size", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long"))
 
 
@@ -136,8 +143,8 @@ def mixture(
     """How often the mix takes each document: ``doc_id``, ``source``, ``size``, ``source_size``, ``target``, ``copies``.
 
     ``size`` counts words (0 for a null text).  Within a source, expected copies follow the optional
-    ``weight`` of a document, which should take few distinct values; by default all are
-    equal.  The random part is a hash of id and text, so reruns agree and exactly repeated rows are
+    ``weight`` of a document, which should take few distinct values; by default those under
+    ``SHORT_TEXT`` characters weigh half.  The random part is a hash of id and text, so reruns agree and exactly repeated rows are
     taken alike.
     """
     sized, plan = _mix(documents, weight, weights, max_copies)
@@ -155,7 +162,7 @@ def mixed_documents(
     _, plan = _mix(documents, weight, weights, max_copies)
     rows = documents.select(
         F.struct("*").alias("row"), "doc_id", "source", F.xxhash64("text").alias("text"),
-        (F.lit(1.0) if weight is None else weight).cast("double").alias("weight"),
+        _weight(weight),
     )
     times = F.array_repeat(F.lit(0), _copies(F.col("text")).cast("int"))
     return _places(rows, plan).select("row", F.explode(times)).select(*columns)
