@@ -72,9 +72,39 @@ def test_short_license_notices(spark):
     frame = spark.createDataFrame([(i, f"\n{notice}") for i, notice in enumerate(short)], "doc_id long, text string")
     found = {r["doc_id"]: [(n["paragraph"], n["family"]) for n in r["notices"]] for r in licenses.notices(frame, licenses.train(ordinary)).collect()}
     assert found == {i: [(1, family)] for i, family in enumerate(short.values())}
+    assert licenses.train(ordinary).threshold == licenses.train(ordinary.repartition(3).orderBy(F.desc("doc_id"))).threshold
     assert licenses.template_likeness("The album was released under the name of the band.", licenses.FAMILIES) == 0
 
 
+def test_license_families_and_unknown_licenses():
+    rng = random.Random(5)
+    model = licenses.fit([sentences(rng, 12) for _ in range(2000)])
+    notices = {
+        "Licensed under the Eclipse Public License 2.0": "EPL",
+        "SPDX-License-Identifier: MIT": "MIT",
+        "// SPDX-License-Identifier: GPL-3.0-or-later": "GPL",
+        "License: Apache-2.0": "Apache",
+        "License: BSD-3-Clause": "BSD",
+        "Text is available under CC BY-SA 3.0": "CC-BY-SA",
+        "This page is licensed under a Creative Commons Attribution-ShareAlike 3.0 Unported License.": "CC-BY-SA",
+        "Licensed under CC BY-NC 4.0": "CC-BY-NC",
+        "Licensed under the GNU Lesser General Public License, version 2.1": "LGPL",
+        "Licensed under the GNU General Public License, version 2": "GPL",
+        "Released under the AGPLv3.": "AGPL",
+        "Licensed under the ISC License": "ISC",
+        # Invented licences.
+        "Licensed under the Walrus Public License 2.0": None,
+        "License: Frobnicate-1.1": None,
+        "Released under the QPLX license": None,
+    }
+    found = {}
+    for text, chance in zip(notices, model.probabilities(list(notices))):
+        family = licenses.FAMILIES[chance[:-1].argmax()]
+        counts = chance[:-1].sum() >= model.threshold and licenses.template_likeness(text, [family]) >= licenses.CONFIRMED
+        found[text] = family if counts else None
+    assert found == notices
+
+
 def test_language_model_counts_and_scores(spark):
     rng = random.Random(8)
     # Long words are mostly new in a held-out text, so their spelling has to help.
