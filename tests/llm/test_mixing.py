@@ -67,6 +67,14 @@ def test_weights_tilt_the_choice(spark):
     assert mean[True] == pytest.approx(3 * mean[False], rel=0.2)
 
 
+def test_short_texts_are_taken_half_as_often(spark):
+    text = F.when(F.col("id") % 2 == 0, F.repeat(F.lit("word "), 100)).otherwise("one word")
+    frame = spark.range(4000).select(F.col("id").alias("doc_id"), text.alias("text"), F.when(F.col("id") % 8 < 4, "s").otherwise("t").alias("source"))
+    rows = mixing.mixture(frame, weights=(1.0, 3.0)).where("source = 's'")
+    mean = {r["long"]: r["n"] for r in rows.groupBy((F.col("size") > 2).alias("long")).agg(F.avg("copies").alias("n")).collect()}
+    assert mean[True] == pytest.approx(2 * mean[False], rel=0.2)
+
+
 def test_empty_table(spark):
     empty = spark.createDataFrame([], "doc_id long, text string, source string")
     assert mixing.mixture(empty).collect() == [] == mixing.mixed_documents(empty).collect()
