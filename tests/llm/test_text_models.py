@@ -146,6 +146,32 @@ def test_language_model_learns_word_order(spark):
     assert score[81] > score[80] + 5  # the same words, in an order that was never seen
 
 
+def test_rare_pairs_are_seated_like_shared_ones(spark):
+    """How many pairs are shared with all tasks changes where they are looked up, not what they say."""
+    rng = random.Random(6)
+    texts = [sentences(rng, 30, 2) for _ in range(200)]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    hashes, words = language_model._frequent_words(frame)
+    size, learned = len(words) + 1, frame.where("doc_id % 4 > 0")
+    table = language_model._pair_counts(learned, hashes, 5)
+    seen = np.bincount(np.concatenate([language_model._tokens(pa.array([t]), hashes)[0] for i, t in enumerate(texts) if i % 4]), minlength=size)
+    means = []
+    for capacity in (10**6, 300, 0):
+        pairs, counts, discount, rare = language_model._frequent_pairs(table, capacity, size)
+        assert len(pairs) <= capacity and (rare is None) == (capacity == 10**6)
+        model = language_model.fit_contexts(pairs, counts, seen, np.full(size, 1 / size), seen.sum(), 9.0, (0.5, discount), rare)
+        means.append((model.passing[:-1].mean(), model.words[:-1].mean()))
+    assert means[1] == pytest.approx(means[0], abs=0.02) and means[2] == pytest.approx(means[0], abs=0.02)
+
+
+def test_word_order_counts_for_pairs_that_are_not_shared(spark):
+    texts = ["red fox blue owl " * 5, "blue owl red fox " * 5] * 40 + ["fox red owl blue " * 5, "red fox blue owl " * 5]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    whole, few = ({r["doc_id"]: r["score"] for r in language_model.scored(frame, F.col("doc_id") < 80, n).collect()} for n in (1000, 2))
+    assert few[81] == pytest.approx(whole[81], abs=0.5)
+    assert few[81] > few[80] + 5
+
+
 def test_words_common_only_in_later_texts_are_shared(spark):
     text = F.when(F.col("id") < 4500, "early words").otherwise("later words")
     hashes, words = language_model._frequent_words(spark.range(0, 5000, 1, 1).select(text.alias("text")))
