@@ -10,7 +10,7 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Callable, Iterable, Iterator
-from itertools import accumulate, count
+from itertools import accumulate, chain, count
 
 import numpy as np
 import pyarrow as pa
@@ -22,14 +22,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from playledger.llm.storage import stored
-from playledger.llm.words import slices
+from playledger.llm.words import slices, sum_runs
 
 # Text tokenized at once: every token takes some hundred bytes until its ids are read.
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 2 << 20
 # The fast encoder gives up on a million spaces in a row, so longer texts go through a slower one with equal results.
 LONG_TEXT = 200_000
 # How byte-level vocabularies cut a text before they merge bytes.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# Where both tokenizers start a new token: at a single space between plain characters.
+BREAK = re.compile(r"(?<=[!-~]) (?=[!-~])")
 LINK = T.StructType([T.StructField("a", T.IntegerType()), T.StructField("b", T.IntegerType())])
 
 Encode = Callable[[list[str]], list[list[int]]]
@@ -135,25 +137,38 @@ def aligned(documents: DataFrame, byte_bpe: str, piece_model: str, columns: Iter
         encode_b, pieces_b = sentence_pieces(model)
         length_a, length_b = list(map(len, pieces_a)), list(map(len, pieces_b))
         groups = GroupWriter(len(pieces_a), len(pieces_b))
+        breaks = not any(re.search(b"[^ ] ", piece) for piece in pieces_b)  # no piece goes on after a word's end
         for batch in slices(batches, "text", SLICE_BYTES):
-            texts = [t or "" for t in batch["text"].to_pylist()]
-            counts, written, links_a, links_b, ends = [], [], [], [], [0]
-            for t, a, b in zip(texts, encode_a(texts), encode_b(texts)):
+            texts = [BREAK.split(t or "") if breaks else [t or ""] for t in batch["text"].to_pylist()]
+            starts = np.concatenate([[0], np.cumsum(list(map(len, texts)))])
+            place = {unit: i for i, unit in enumerate(dict.fromkeys(chain.from_iterable(texts)))}
+            codes = np.fromiter(map(place.__getitem__, chain.from_iterable(texts)), np.int64, starts[-1])
+            # Most units are words that come again and again, so each different one is aligned once.
+            counts, written, links_a, links_b = [], {}, [], []
+            units = list(place)
+            for unit, a, b in zip(units, encode_a(units), encode_b(units)):
                 # The byte-level side has a token for every byte, so only the other one can change a text.
-                if not t or b"".join(map(pieces_b.__getitem__, b)) != b" " + t.encode():
+                if not unit or b"".join(map(pieces_b.__getitem__, b)) != b" " + unit.encode():
                     a, b = [], []
                 lasts_a, lasts_b = shared_ends(map(length_a.__getitem__, a), map(length_b.__getitem__, b))
-                written.append(groups.write(a, b, lasts_a, lasts_b))
+                written[unit] = groups.write(a, b, lasts_a, lasts_b)
                 # Within a group only the last tokens of both sides end together.
                 links_a += map(a.__getitem__, lasts_a)
                 links_b += map(b.__getitem__, lasts_b)
                 counts.append((len(a), len(b), len(lasts_a)))
-                ends.append(len(links_a))
-            n_a, n_b, n_groups = (pa.array(c, pa.int64()) for c in zip(*counts))
-            pairs = pa.StructArray.from_arrays([pa.array(np.array(links_a, np.int32)), pa.array(np.array(links_b, np.int32))], ["a", "b"])
-            links = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pairs)
+            sizes = np.array(counts, np.int64)
+            whole = sum_runs((sizes[codes, 0] == 0).astype(np.int64), starts) == 0
+            n_a, n_b, n_groups = map(pa.array, (sum_runs(sizes[codes], starts) * whole[:, None]).T.copy())
+            text_groups = [";".join(map(written.__getitem__, t)) if w else "" for t, w in zip(texts, whole.tolist())]
+            codes = codes[np.repeat(whole, np.diff(starts))]
+            lengths = sizes[codes, 2]
+            firsts = (np.cumsum(sizes[:, 2]) - sizes[:, 2])[codes]
+            at = np.repeat(firsts - (np.cumsum(lengths) - lengths), lengths) + np.arange(lengths.sum())
+            pairs = pa.StructArray.from_arrays([pa.array(np.array(x, np.int32)[at]) for x in (links_a, links_b)], ["a", "b"])
+            ends = np.concatenate([[0], np.cumsum(n_groups.to_numpy())])
+            links = pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pairs)
             yield pa.RecordBatch.from_arrays(
-                [*[batch[c] for c in names], n_a, n_b, n_groups, pa.array(written, pa.string()), links],
+                [*[batch[c] for c in names], n_a, n_b, n_groups, pa.array(text_groups, pa.string()), links],
                 [*names, *[f.name for f in added]],
             )
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 from collections import Counter
 from hashlib import sha256
 
@@ -82,6 +83,20 @@ def test_documents_match_brute_force(spark, tmp_path, folder):
     assert {3, 4, 6, 7, 9, 10, 11, 12, 13} <= with_tokens and not with_tokens & {0, 1, 8}
 
 
+def test_texts_break_where_both_tokenizers_start_a_new_token(folder):
+    """Texts made up of words, marks and spaces: their units give the same ids as the whole."""
+    with open(f"{folder}/byte_bpe_50k.json", encoding="utf-8") as file:
+        encode_a, _ = alignment.byte_level(file.read())
+    with open(f"{folder}/piece_bpe_32k.model", "rb") as file:
+        encode_b, _ = alignment.sentence_pieces(file.read())
+    rng = random.Random(2)
+    parts = ["the", "it's", "'s", "12", "3.5", "(a)", "--", "<s>", "</s>", "\u2581", "caf\u00e9", "e\u0301", "\u0301", "\n", "\t", "", " ", "x.\nNew", "\u00a0", "\U0001f600"]
+    texts = [" ".join(rng.choices(parts, k=rng.randrange(1, 30))) for _ in range(3000)]
+    for encode in (encode_a, encode_b):
+        for text, ids in zip(texts, encode(texts)):
+            assert [i for unit in encode(alignment.BREAK.split(text)) for i in unit] == ids
+
+
 def test_groups_cover_both_sides_in_order():
     lasts = alignment.shared_ends([2, 1, 3], [3, 1, 2])
     assert lasts == ([1, 2], [0, 2])
