@@ -152,9 +152,9 @@ def test_rare_pairs_are_seated_like_shared_ones(spark):
     texts = [sentences(rng, 30, 2) for _ in range(200)]
     frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     hashes, words = language_model._frequent_words(frame)
-    size, learned = len(words) + 1, frame.where("doc_id % 4 > 0")
-    table = language_model._pair_counts(learned, hashes, 5)
-    seen = np.bincount(np.concatenate([language_model._tokens(pa.array([t]), hashes)[0] for i, t in enumerate(texts) if i % 4]), minlength=size)
+    size, coded = len(words) + 1, language_model._coded(frame, hashes).where("doc_id % 4 > 0")
+    table = language_model._pair_counts(coded, size, 5)
+    seen = np.bincount([t for r in coded.collect() for t in r["tokens"]], minlength=size)
     means = []
     for capacity in (10**6, 300, 0):
         pairs, counts, discount, rare = language_model._frequent_pairs(table, capacity, size)
