@@ -10,10 +10,11 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Callable, Iterable, Iterator
-from itertools import accumulate, chain, count
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 import tiktoken
 import tokenizers
@@ -24,8 +25,10 @@ from pyspark.sql import types as T
 from playledger.llm.storage import stored
 from playledger.llm.words import slices, sum_runs
 
-# Text tokenized at once: every token takes some hundred bytes until its ids are read.
+# Text aligned at once.  Its groups and links take about seven times as much.
 SLICE_BYTES = 2 << 20
+# Different words given to a tokenizer in one call.
+RUN_BYTES = 4 << 10
 # The fast encoder gives up on a million spaces in a row, so longer texts go through a slower one with equal results.
 LONG_TEXT = 200_000
 # How byte-level vocabularies cut a text before they merge bytes.
@@ -61,12 +64,17 @@ def byte_level(definition: str) -> tuple[Encode, list[bytes]]:
     pieces = [b""] * (max(ranks.values()) + 1)
     for piece, i in ranks.items():
         pieces[i] = piece
-    careful = tokenizers.Tokenizer.from_str(definition)
-    careful.encode_special_tokens = True
+
+    @cache
+    def careful() -> tokenizers.Tokenizer:
+        """Takes tens of megabytes, so it is only built for the first long text."""
+        tokenizer = tokenizers.Tokenizer.from_str(definition)
+        tokenizer.encode_special_tokens = True
+        return tokenizer
 
     def encode(text: str) -> list[int]:
         if len(text) > LONG_TEXT:
-            return careful.encode(text, add_special_tokens=False).ids
+            return careful().encode(text, add_special_tokens=False).ids
         return encoding.encode_ordinary(text)
 
     return lambda texts: [encode(" " + text) for text in texts], pieces
@@ -85,31 +93,132 @@ def sentence_pieces(model: bytes) -> tuple[Encode, list[bytes]]:
 
 def shared_ends(a: Iterable[int], b: Iterable[int]) -> tuple[list[int], list[int]]:
     """Positions of the tokens that end together in ``a`` and ``b``, given every token's length."""
-    end_a = dict(zip(accumulate(a), count()))
-    end_b = dict(zip(accumulate(b), count()))
-    shared = list(filter(end_b.__contains__, end_a))  # in order, as a dictionary keeps its keys as they came
-    return list(map(end_a.__getitem__, shared)), list(map(end_b.__getitem__, shared))
+    end_a, end_b = (np.cumsum(np.asarray(lengths, np.int64)) for lengths in (a, b))
+    _, at_a, at_b = np.intersect1d(end_a, end_b, assume_unique=True, return_indices=True)
+    return at_a.tolist(), at_b.tolist()
 
 
 class GroupWriter:
     """Writes token groups as ``a1,a2|b1;a3|b2``; each id's text is made once, with the mark that follows it."""
 
     def __init__(self, size_a: int, size_b: int):
-        self.within_a, self.last_a = ([f"{i}{mark}" for i in range(size_a)] for mark in ",|")
-        self.within_b, self.last_b = ([f"{i}{mark}" for i in range(size_b)] for mark in ",;")
+        self.size_a, self.size_b = size_a, size_b
+        marked = ((size_a, ","), (size_a, "|"), (size_b, ","), (size_b, ";"))
+        self.texts = pa.array([f"{i}{mark}" for size, mark in marked for i in range(size)], pa.large_string())
 
-    def write(self, a: list[int], b: list[int], lasts_a: list[int], lasts_b: list[int]) -> str:
+    def write(self, a: Iterable[int], b: Iterable[int], lasts_a: list[int], lasts_b: list[int]) -> str:
         """All groups, each up to the next of the positions in ``lasts_a`` and ``lasts_b``."""
-        written, i, j = [], 0, 0
-        for k, m in zip(lasts_a, lasts_b):
-            if k > i:
-                written += [self.within_a[t] for t in a[i:k]]
-            written.append(self.last_a[a[k]])
-            if m > j:
-                written += [self.within_b[t] for t in b[j:m]]
-            written.append(self.last_b[b[m]])
-            i, j = k + 1, m + 1
-        return "".join(written)[:-1]
+        a, b, lasts_a, lasts_b = (np.array(x, np.int64) for x in (a, b, lasts_a, lasts_b))
+        if not len(lasts_a):
+            return ""
+        sizes_a, sizes_b = np.diff(lasts_a, prepend=-1), np.diff(lasts_b, prepend=-1)
+        b += 2 * self.size_a
+        a[lasts_a] += self.size_a
+        b[lasts_b] += self.size_b
+        written = np.empty(len(a) + len(b), np.int64)
+        # A token comes after those of its own side and the groups that the other side has finished by then.
+        written[np.arange(len(a)) + np.repeat(lasts_b + 1 - sizes_b, sizes_a)] = a
+        written[np.arange(len(b)) + np.repeat(lasts_a + 1, sizes_b)] = b
+        return str(self.texts.take(pa.array(written)).buffers()[2], "ascii")[:-1]
+
+
+def cut(texts: pa.Array, breaks: bool = True) -> tuple[pa.Array, np.ndarray]:
+    """Texts, each with a space before it, as units that both tokenizers can encode by themselves.
+
+    A unit starts with the text or, with ``breaks``, as ``BREAK`` says.  Also gives the place of every text's
+    first unit (one more entry at the end).
+    """
+    empty, space = (pa.scalar(t, pa.large_string()) for t in ("", " "))
+    spaced = pc.binary_join_element_wise(empty, pc.fill_null(texts.cast(pa.large_string()), empty), space)
+    edges = np.frombuffer(spaced.buffers()[1], np.int64)[: len(texts) + 1]
+    data = np.frombuffer(spaced.buffers()[2], np.uint8)[: edges[-1]]
+    first = np.zeros(len(data), bool)
+    if breaks:
+        plain = (data >= ord("!")) & (data <= ord("~"))
+        first[1:-1] = plain[:-2] & (data[1:-1] == ord(" ")) & plain[2:]
+    first[edges[:-1]] = True
+    starts = np.append(np.flatnonzero(first), len(data))
+    units = pa.Array.from_buffers(pa.large_binary(), len(starts) - 1, [None, pa.py_buffer(starts), spaced.buffers()[2]])
+    return units, np.searchsorted(starts, edges)
+
+
+def encoded(units: pa.Array, encode_a: Encode, encode_b: Encode, pieces_b: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Ids of all ``units`` on both sides, and which units have any.
+
+    Units that may follow each other in a text are encoded together.  Where that does not give back their bytes,
+    halves are tried, down to the units that are to blame.
+    """
+    starts = np.frombuffer(units.buffers()[1], np.int64)[: len(units) + 1]
+    data = units.buffers()[2].to_pybytes()[: starts[-1]]
+    codes = np.frombuffer(data, np.uint8)
+    plain = (codes >= ord("!")) & (codes <= ord("~"))
+    inner = starts[1:-1]
+    apart = ~(plain[inner - 1] & plain[np.minimum(inner + 1, len(codes) - 1)])
+    runs = [0, *(np.flatnonzero(apart | (np.diff(starts[:-1] // RUN_BYTES) > 0)) + 1).tolist(), len(units)]
+    left = list(zip(runs, runs[1:]))[::-1]
+    ids_a, ids_b, known = [], [], np.ones(len(units), bool)
+    while left:
+        i, j = left.pop()
+        text = data[starts[i] : starts[j]]
+        rest = [text[1:].decode()]  # both encoders put the space there themselves
+        (b,) = encode_b(rest)
+        # The byte-level side has a token for every byte, so only the other one can change a text.
+        if rest[0] and b"".join(map(pieces_b.__getitem__, b)) == text:
+            ids_a.append(np.array(encode_a(rest)[0], np.int32))
+            ids_b.append(np.array(b, np.int32))
+        elif j - i > 1:
+            left += [((i + j) // 2, j), (i, (i + j) // 2)]
+        else:
+            known[i] = False
+    none = np.empty(0, np.int32)
+    return np.concatenate([none, *ids_a]), np.concatenate([none, *ids_b]), known
+
+
+class Aligner:
+    """Aligns the tokens of a byte-level BPE and a SentencePiece model, given as the contents of their files."""
+
+    def __init__(self, definition: str, model: bytes):
+        self.encode_a, pieces_a = byte_level(definition)
+        self.encode_b, self.pieces_b = sentence_pieces(model)
+        self.length_a, self.length_b = (np.array(list(map(len, pieces))) for pieces in (pieces_a, self.pieces_b))
+        self.groups = GroupWriter(len(pieces_a), len(self.pieces_b))
+        self.breaks = not any(re.search(b"[^ ] ", piece) for piece in self.pieces_b)  # no piece goes on after a word's end
+
+    def align(self, texts: pa.Array) -> list[pa.Array]:
+        """Per text the numbers of tokens on both sides and of groups, the groups' text, and the links."""
+        units, starts = cut(texts, self.breaks)
+        # Most units are words that come again and again, so each different one is aligned once.
+        units = units.dictionary_encode()
+        codes, units = np.asarray(units.indices), units.dictionary
+        a, b, known = encoded(units, self.encode_a, self.encode_b, self.pieces_b)
+        lasts_a, lasts_b = shared_ends(self.length_a[a], self.length_b[b])
+
+        # Every unit ends with a token of both sides, and so with a group.
+        ends = np.cumsum(np.asarray(pc.binary_length(units)) * known)
+        ends_a, ends_b = np.cumsum(self.length_a[a]), np.cumsum(self.length_b[b])
+        upto = np.stack([np.searchsorted(e, ends, "right") for e in (ends_a, ends_b, ends_a[lasts_a])], axis=1)
+        sizes = np.diff(upto, axis=0, prepend=0)
+        whole = sum_runs((~known[codes]).astype(np.int64), starts) == 0
+        n_a, n_b, n_groups = (sum_runs(sizes[codes], starts) * whole[:, None]).T.copy()
+        codes = codes[np.repeat(whole, np.diff(starts))]
+        starts = np.append(0, np.cumsum(np.diff(starts) * whole))
+
+        written = f"{self.groups.write(a, b, lasts_a, lasts_b)};".encode()
+        marks = np.append(0, np.flatnonzero(np.frombuffer(written, np.uint8) == ord(";")) + 1)
+        groups = _strings(np.append(0, marks[upto[:, 2]]), pa.py_buffer(written)).take(pa.array(codes))
+        groups = _strings(np.frombuffer(groups.buffers()[1], np.int64)[starts], groups.buffers()[2])
+
+        # Within a group only the last tokens of both sides end together.
+        lengths = sizes[codes, 2]
+        at = np.repeat(upto[codes, 2] - np.cumsum(lengths), lengths) + np.arange(lengths.sum())
+        pairs = pa.StructArray.from_arrays([pa.array(ids[lasts][at]) for ids, lasts in ((a, lasts_a), (b, lasts_b))], ["a", "b"])
+        links = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(n_groups)).astype(np.int32)), pairs)
+        return [*map(pa.array, (n_a, n_b, n_groups)), pc.ascii_rtrim(groups, ";").cast(pa.string()), links]
+
+
+def _strings(edges: np.ndarray, data: pa.Buffer) -> pa.Array:
+    """The parts of ``data`` between consecutive ``edges``."""
+    return pa.Array.from_buffers(pa.large_string(), len(edges) - 1, [None, pa.py_buffer(edges), data])
 
 
 def aligned(documents: DataFrame, byte_bpe: str, piece_model: str, columns: Iterable[str] = ("doc_id",), text: str = "text") -> DataFrame:
@@ -133,44 +242,9 @@ def aligned(documents: DataFrame, byte_bpe: str, piece_model: str, columns: Iter
     ]
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode_a, pieces_a = byte_level(definition)
-        encode_b, pieces_b = sentence_pieces(model)
-        length_a, length_b = list(map(len, pieces_a)), list(map(len, pieces_b))
-        groups = GroupWriter(len(pieces_a), len(pieces_b))
-        breaks = not any(re.search(b"[^ ] ", piece) for piece in pieces_b)  # no piece goes on after a word's end
+        aligner = Aligner(definition, model)
         for batch in slices(batches, "text", SLICE_BYTES):
-            texts = [BREAK.split(t or "") if breaks else [t or ""] for t in batch["text"].to_pylist()]
-            starts = np.concatenate([[0], np.cumsum(list(map(len, texts)))])
-            place = {unit: i for i, unit in enumerate(dict.fromkeys(chain.from_iterable(texts)))}
-            codes = np.fromiter(map(place.__getitem__, chain.from_iterable(texts)), np.int64, starts[-1])
-            # Most units are words that come again and again, so each different one is aligned once.
-            counts, written, links_a, links_b = [], {}, [], []
-            units = list(place)
-            for unit, a, b in zip(units, encode_a(units), encode_b(units)):
-                # The byte-level side has a token for every byte, so only the other one can change a text.
-                if not unit or b"".join(map(pieces_b.__getitem__, b)) != b" " + unit.encode():
-                    a, b = [], []
-                lasts_a, lasts_b = shared_ends(map(length_a.__getitem__, a), map(length_b.__getitem__, b))
-                written[unit] = groups.write(a, b, lasts_a, lasts_b)
-                # Within a group only the last tokens of both sides end together.
-                links_a += map(a.__getitem__, lasts_a)
-                links_b += map(b.__getitem__, lasts_b)
-                counts.append((len(a), len(b), len(lasts_a)))
-            sizes = np.array(counts, np.int64)
-            whole = sum_runs((sizes[codes, 0] == 0).astype(np.int64), starts) == 0
-            n_a, n_b, n_groups = map(pa.array, (sum_runs(sizes[codes], starts) * whole[:, None]).T.copy())
-            text_groups = [";".join(map(written.__getitem__, t)) if w else "" for t, w in zip(texts, whole.tolist())]
-            codes = codes[np.repeat(whole, np.diff(starts))]
-            lengths = sizes[codes, 2]
-            firsts = (np.cumsum(sizes[:, 2]) - sizes[:, 2])[codes]
-            at = np.repeat(firsts - (np.cumsum(lengths) - lengths), lengths) + np.arange(lengths.sum())
-            pairs = pa.StructArray.from_arrays([pa.array(np.array(x, np.int32)[at]) for x in (links_a, links_b)], ["a", "b"])
-            ends = np.concatenate([[0], np.cumsum(n_groups.to_numpy())])
-            links = pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pairs)
-            yield pa.RecordBatch.from_arrays(
-                [*[batch[c] for c in names], n_a, n_b, n_groups, pa.array(text_groups, pa.string()), links],
-                [*names, *[f.name for f in added]],
-            )
+            yield pa.RecordBatch.from_arrays([*[batch[c] for c in names], *aligner.align(batch["text"])], [*names, *[f.name for f in added]])
 
     schema = T.StructType([kept.schema[c] for c in names] + added)
     found = kept.mapInArrow(run, schema)

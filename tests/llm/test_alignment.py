@@ -7,6 +7,7 @@ import random
 from collections import Counter
 from hashlib import sha256
 
+import pyarrow as pa
 import pytest
 import sentencepiece
 import tokenizers
@@ -97,6 +98,34 @@ def test_texts_break_where_both_tokenizers_start_a_new_token(folder):
             assert [i for unit in encode(alignment.BREAK.split(text)) for i in unit] == ids
 
 
+def test_texts_aligned_together_equal_texts_aligned_alone(folder):
+    """Made-up texts, some with marks that the pieces do not give back; their neighbours keep their tokens."""
+    with open(f"{folder}/byte_bpe_50k.json", encoding="utf-8") as file:
+        definition = file.read()
+    with open(f"{folder}/piece_bpe_32k.model", "rb") as file:
+        aligner = alignment.Aligner(definition, file.read())
+    rng = random.Random(3)
+    parts = ["the", "cat's", "12", "(a)", "caf\u00e9", "\n", "", "x.\nNew", "\U0001f600", *(f"word{i}" for i in range(300))]
+    texts = [" ".join(rng.choices(parts + ["a\u2581b"] * (i % 3), k=rng.randrange(60))) for i in range(200)] + [None, "", " "]
+    together = list(zip(*(column.to_pylist() for column in aligner.align(pa.array(texts)))))
+    assert together == [tuple(column[0].as_py() for column in aligner.align(pa.array([t], pa.string()))) for t in texts]
+    assert [n_a == 0 for n_a, *_ in together] == [not t or "\u2581" in t for t in texts]
+    units, starts = alignment.cut(pa.array(texts))
+    cut = [[u.decode()[1:] for u in units[i:j].to_pylist()] for i, j in zip(starts, starts[1:])]
+    assert cut == [alignment.BREAK.split(t or "") for t in texts]
+
+
+def test_short_texts_do_not_load_the_slow_encoder(folder, monkeypatch):
+    """It takes much of a worker's memory, and only very long texts need it."""
+    with open(f"{folder}/byte_bpe_50k.json", encoding="utf-8") as file:
+        definition = file.read()
+    monkeypatch.setattr(alignment, "tokenizers", None)
+    encode, pieces = alignment.byte_level(definition)
+    assert b"".join(pieces[i] for i in encode(["short text"])[0]) == b" short text"
+    with pytest.raises(AttributeError):
+        encode(["x" * (alignment.LONG_TEXT + 1)])
+
+
 def test_groups_cover_both_sides_in_order():
     lasts = alignment.shared_ends([2, 1, 3], [3, 1, 2])
     assert lasts == ([1, 2], [0, 2])
